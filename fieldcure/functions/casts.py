@@ -26,6 +26,7 @@ SPARK_TYPES = {
     "bigint": T.LongType(),
     "double": T.DoubleType(),
     "date": T.DateType(),
+    "date_exact": T.DateType(),
     "timestamp_ntz": T.TimestampNTZType(),
 }
 
@@ -102,6 +103,8 @@ def cast_value(c: str | Column, spark_type: str, strict: bool = True) -> tuple[C
         v = to_double(c, plain_only=False)
     elif spark_type == "date":
         v = to_date(c, first_ten=True)
+    elif spark_type == "date_exact":
+        v = to_date(c, first_ten=False)
     elif spark_type == "timestamp_ntz":
         v = local_timestamp(c)
     else:
