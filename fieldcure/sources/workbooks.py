@@ -1,0 +1,179 @@
+"""Landed survey workbooks (.xlsx) read as per-sheet text rows, one task per file.
+
+``scan_workbooks`` lists the files with Spark's ``binaryFile`` source and
+parses each one inside a task with ``zipfile`` and ``xml.etree``: shared and
+inline strings, sparse cells, and date-formatted serial numbers (written as
+ISO dates). Every cell comes back as text, blank cells as ''. The result has
+one row per data row: (source_file, sheet, row, cells) where ``cells`` maps
+each header of the sheet to its text.
+
+``classify_sheets`` gives every scanned sheet a role from its headers and
+fails when a file lacks a role or holds one twice.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+      "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+      "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+# Built-in number formats that show dates.
+DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+SCAN_SCHEMA = "source_file string, sheet string, row int, cells map<string,string>"
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+    return ["".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")) for si in root.findall("m:si", NS)]
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    custom = {int(f.get("numFmtId")) for f in root.iter(f"{{{NS['m']}}}numFmt")
+              if re.search(r"[dy]", (f.get("formatCode") or "").lower())}
+    xfs = root.find("m:cellXfs", NS)
+    if xfs is None:
+        return set()
+    return {i for i, xf in enumerate(xfs.findall("m:xf", NS))
+            if int(xf.get("numFmtId", "0")) in DATE_FORMAT_IDS | custom}
+
+
+def _serial_to_text(value: str) -> str:
+    days = float(value)
+    stamp = dt.datetime(1899, 12, 30) + dt.timedelta(days=days)
+    return stamp.date().isoformat() if days == int(days) else stamp.isoformat(sep=" ", timespec="seconds")
+
+
+def _sheet_paths(z: zipfile.ZipFile) -> list[tuple[str, str]]:
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", NS)}
+    out = []
+    for s in wb.find("m:sheets", NS).findall("m:sheet", NS):
+        target = targets[s.get(f"{{{NS['r']}}}id")].lstrip("/")
+        out.append((s.get("name"), target if target.startswith("xl/") else f"xl/{target}"))
+    return out
+
+
+def read_workbook(content: bytes) -> Iterator[tuple[str, int, dict[str, str]]]:
+    """(sheet, data row number, header -> text) for every data row of every sheet."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        strings = _shared_strings(z)
+        dates = _date_styles(z)
+        for name, path in _sheet_paths(z):
+            root = ET.fromstring(z.read(path))
+            headers: list[str] | None = None
+            for row in root.iter(f"{{{NS['m']}}}row"):
+                values: dict[int, str] = {}
+                for c in row.findall("m:c", NS):
+                    idx = _column_index(c.get("r"))
+                    kind = c.get("t")
+                    v = c.find("m:v", NS)
+                    if kind == "inlineStr":
+                        text = "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
+                    elif v is None:
+                        text = ""
+                    elif kind == "s":
+                        text = strings[int(v.text)]
+                    elif kind in ("str", "e"):
+                        text = v.text or ""
+                    elif kind == "b":
+                        text = "TRUE" if v.text == "1" else "FALSE"
+                    elif int(c.get("s", "0")) in dates:
+                        text = _serial_to_text(v.text)
+                    else:
+                        text = v.text or ""
+                    values[idx] = text
+                if headers is None:
+                    width = max(values) + 1 if values else 0
+                    headers = [values.get(i, "") for i in range(width)]
+                    continue
+                if not any(values.values()):
+                    continue
+                yield name, int(row.get("r")) - 1, {h: values.get(i, "") for i, h in enumerate(headers) if h}
+
+
+def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            rows = list(read_workbook(bytes(content)))
+            yield pd.DataFrame({"source_file": [path] * len(rows), "sheet": [r[0] for r in rows],
+                                "row": [r[1] for r in rows], "cells": [r[2] for r in rows]})
+
+
+def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Every data row of every sheet of the workbooks under ``path``.
+
+    Each file is parsed whole by the task that reads it; files are packed
+    into tasks by size like any file source (a deployment that wants exactly
+    one file per task raises ``spark.sql.files.openCostInBytes`` to the
+    partition size). File bytes are never shuffled.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path))
+    return files.select("path", "content").mapInPandas(_parse_files, SCAN_SCHEMA)
+
+
+def sheet_table(scanned: DataFrame, sheet: str, headers: Sequence[str]) -> DataFrame:
+    """One sheet as a text table with ``source_file`` and ``row``; absent headers give ''."""
+    rows = scanned.filter(F.col("sheet") == sheet)
+    return rows.select("source_file", "row", *[F.coalesce(F.col("cells")[h], F.lit("")).alias(h) for h in headers])
+
+
+def sheet_headers(scanned: DataFrame) -> DataFrame:
+    """(source_file, sheet, headers): the header list of each scanned sheet."""
+    return (scanned.groupBy("source_file", "sheet")
+            .agg(F.min(F.struct("row", F.map_keys("cells").alias("headers"))).alias("f"))
+            .select("source_file", "sheet", F.array_sort("f.headers").alias("headers")))
+
+
+def classify_sheets(scanned: DataFrame, repeat_markers: dict[str, str], root_marker: str = "_uuid",
+                    child_marker: str = "_parent_index") -> DataFrame:
+    """(source_file, sheet, role): the root has ``root_marker`` and no ``child_marker``; a repeat is
+    named by the first of ``repeat_markers`` (role -> marker header) its headers contain.
+
+    Raises when a file has no sheet for a role or two sheets for one.
+    """
+    heads = sheet_headers(scanned)
+
+    def has(header: str):
+        return F.array_contains("headers", header)
+
+    role = F.when(has(root_marker) & ~has(child_marker), F.lit("root"))
+    for name, marker in repeat_markers.items():
+        role = role.when(has(marker), F.lit(name))
+    roles = heads.select("source_file", "sheet", role.alias("role"))
+    wanted = ["root", *repeat_markers]
+    per_file = roles.filter(F.col("role").isNotNull()).groupBy("source_file", "role").agg(F.count("sheet").alias("n"))
+    files = roles.select("source_file").distinct()
+    expected = files.select("source_file", F.explode(F.array(*[F.lit(r) for r in wanted])).alias("role"))
+    problems = (expected.join(per_file, ["source_file", "role"], "left")
+                .filter(F.col("n").isNull() | (F.col("n") > 1))
+                .select("source_file", "role", F.coalesce("n", F.lit(0)).alias("sheets")))
+    found = problems.limit(20).collect()
+    if found:
+        detail = "; ".join(f"{r['source_file']}: {r['sheets']} sheets for {r['role']}" for r in found)
+        raise ValueError(f"sheet roles missing or doubled: {detail}")
+    return roles
