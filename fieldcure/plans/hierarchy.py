@@ -63,6 +63,8 @@ def flatten_repeat(spark: SparkSession, folder: str) -> DataFrame:
     """Partner extract: approved children with their approved household's code and district."""
     kids = _t(spark, folder, "children")
     hh = _t(spark, folder, "households")
+    if kids.isEmpty() or hh.isEmpty():
+        raise ValueError("partner extract needs household and child rows; an input is empty")
     out = H.flatten_repeat(kids, hh, ["unique_code", "lgas"])
     return out.select(*ROW, "unique_code", "lgas", "child_id", "child_name")
 
