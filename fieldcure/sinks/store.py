@@ -59,10 +59,12 @@ class TableStore:
         rows = df.withColumn("_run_id", F.lit(run_id))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_run_id").parquet(self.path(table)))
+        written = self.read_run(table, run_id, rows.schema)
         if csv_copy:
-            (rows.write.mode("overwrite").option("header", True)
+            # The text copy is made from the written rows, not by recomputing them.
+            (written.drop("_run_id").write.mode("overwrite").option("header", True)
              .csv(f"{self.path(table)}_csv/_run_id={run_id}"))
-        return self.read_run(table, run_id, rows.schema)
+        return written
 
     def read_run(self, table: str, run_id: str, schema=None) -> DataFrame:
         """The rows one run appended (the run may have appended none)."""
