@@ -1,4 +1,4 @@
-"""Profiles and counts that reviewers read before a load.
+"""Profiles and counts read by the people who check exports before a load.
 
 Everything is a partial aggregate: values are counted where they sit and only
 the per-task summaries cross the network. Top-k lists use ``row_number`` with
@@ -27,9 +27,15 @@ def answer_columns(df: DataFrame, skip: Sequence[str]) -> list[str]:
 
 
 def long_answers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column, value) per non-blank stripped answer: an unpivot in one projection."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), clean(F.col(f"`{c}`")).alias("value")) for c in columns])
-    return (df.select(F.explode(pairs).alias("p")).select("p.*")
+    """(column, value) per non-blank stripped answer.
+
+    Values are cleaned in a projection first, then unpivoted with ``stack``
+    (no per-row array of structs), and blanks dropped.
+    """
+    names = [f"_v{i}" for i in range(len(columns))]
+    cleaned = df.select(*[clean(F.col(f"`{c}`")).alias(n) for c, n in zip(columns, names)])
+    pairs = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', {n}" for c, n in zip(columns, names))
+    return (cleaned.selectExpr(f"stack({len(columns)}, {pairs}) AS (column, value)")
             .filter(F.col("value").isNotNull()))
 
 

@@ -72,8 +72,8 @@ def _number(x: Column) -> Column:
     return F.when(s.rlike(DOUBLE_TEXT), s).try_cast("double")
 
 
-def condition(rule: Rule, df: DataFrame) -> Column:
-    x = F.col(f"`{rule.cond_column}`") if rule.cond_column in df.columns else F.lit("")
+def condition(rule: Rule, x: Column) -> Column:
+    """The rule's condition on the value ``x`` of its condition column."""
     op = rule.cond_op
     if op == "eq":
         out = F.lit(False)
@@ -87,41 +87,83 @@ def condition(rule: Rule, df: DataFrame) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
-def failure(rule: Rule, df: DataFrame, target: str) -> Column:
-    """True when the row breaks the rule for this target."""
-    y = F.col(f"`{target}`")
-    blank = is_blank(y, "rule")
-    kind = rule.kind
-    if kind == "required":
-        return blank
-    if kind == "not_integer":
-        return blank | F.coalesce(strip(y).rlike("^[0-9]+$"), F.lit(False))
-    cond = condition(rule, df)
-    if kind in ("required_if", "required_if_any", "required_if_number", "required_if_present"):
-        return cond & blank
-    if kind == "blank_if":
-        return cond & ~blank
-    if kind == "blank_unless":
-        return ~cond & ~blank
-    raise ValueError(f"rule {rule.rule_id}: {kind} is not a row check")
+def _prepared(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict, dict]:
+    """Adds, once per row, everything the rules share: the blank flag of each target,
+    and each distinct condition (built from the condition column's normalised text or
+    number). Referenced more than once, these stay materialised columns instead of
+    being recomputed inside every rule's branch.
+    """
+    targets = sorted({t for r in rules for t in r.targets if t in df.columns})
+    blank = {t: f"_blank_{i}" for i, t in enumerate(targets)}
+    digits = {t: f"_digits_{i}" for i, t in enumerate(targets)}
+    cond_cols = sorted({r.cond_column for r in rules if r.cond_op and r.cond_column in df.columns})
+    norm = {c: f"_norm_{i}" for i, c in enumerate(cond_cols)}
+    base = df.select("*",
+                     *[is_blank(F.col(f"`{t}`"), "rule").alias(blank[t]) for t in targets],
+                     *[F.coalesce(strip(F.col(f"`{t}`")).rlike("^[0-9]+$"), F.lit(False)).alias(digits[t])
+                       for t in targets],
+                     *[_unquote_lower(F.col(f"`{c}`")).alias(norm[c]) for c in cond_cols])
+    conds: dict[tuple, str] = {}
+    exprs = []
+    for r in rules:
+        if not r.cond_op:
+            continue
+        key = (r.cond_column, r.cond_op, r.cond_values)
+        if key in conds:
+            continue
+        conds[key] = f"_cond_{len(conds)}"
+        if r.cond_column not in df.columns:
+            exprs.append(condition(r, F.lit("")).alias(conds[key]))
+            continue
+        a = F.col(norm[r.cond_column])
+        if r.cond_op == "eq":
+            choices = F.split(strip(a), r"\s+")
+            test = F.lit(False)
+            for v in r.cond_values:
+                e = v.strip().strip('"').lower()
+                test = test | F.coalesce((a == F.lit(e)) | F.array_contains(choices, F.lit(e)), F.lit(False))
+        elif r.cond_op == "filled":
+            test = ~is_blank(F.col(f"`{r.cond_column}`"), "rule")
+        else:
+            n = _number(F.col(f"`{r.cond_column}`"))
+            test = F.coalesce({"gt0": n > 0, "eq0": n == 0, "eq1": n == 1}[r.cond_op], F.lit(False))
+        exprs.append(test.alias(conds[key]))
+    prepared = base.select("*", *exprs) if exprs else base
+    return prepared, {"blank": blank, "digits": digits}, conds
 
 
 def evaluate_rules(df: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> DataFrame:
     """One row per failing (rule, row, target): ``keep`` columns, rule_id, column."""
+    rules = [r for r in rules if r.kind != "standardize"]
+    prepared, flags, conds = _prepared(df, rules)
     checks = []
     for rule in rules:
-        if rule.kind == "standardize":
-            continue
+        cond = F.col(conds[(rule.cond_column, rule.cond_op, rule.cond_values)]) if rule.cond_op else None
         for target in rule.targets:
             if target not in df.columns:
                 continue
-            checks.append(F.when(failure(rule, df, target),
-                                 F.struct(F.lit(rule.rule_id).cast("bigint").alias("rule_id"),
-                                          F.lit(target).alias("column"))))
+            blank = F.col(flags["blank"][target])
+            kind = rule.kind
+            if kind == "required":
+                bad = blank
+            elif kind == "not_integer":
+                bad = blank | F.col(flags["digits"][target])
+            elif cond is None:
+                raise ValueError(f"rule {rule.rule_id}: {kind} needs a condition")
+            elif kind in ("required_if", "required_if_any", "required_if_number", "required_if_present"):
+                bad = cond & blank
+            elif kind == "blank_if":
+                bad = cond & ~blank
+            elif kind == "blank_unless":
+                bad = ~cond & ~blank
+            else:
+                raise ValueError(f"rule {rule.rule_id}: {kind} is not a row check")
+            checks.append(F.when(bad, F.struct(F.lit(rule.rule_id).cast("bigint").alias("rule_id"),
+                                               F.lit(target).alias("column"))))
     if not checks:
         return df.select(*keep, F.lit(None).cast("bigint").alias("rule_id"),
                          F.lit(None).cast("string").alias("column")).limit(0)
-    hits = df.select(*keep, F.explode(F.array_compact(F.array(*checks))).alias("hit"))
+    hits = prepared.select(*keep, F.explode(F.array_compact(F.array(*checks))).alias("hit"))
     return hits.select(*keep, "hit.rule_id", "hit.column")
 
 

@@ -1,4 +1,4 @@
-"""Profiling and summary jobs for reviewers."""
+"""Profiling and summary jobs for the people who check each export."""
 
 from __future__ import annotations
 
@@ -112,7 +112,7 @@ def export_by_round(spark: SparkSession, folder: str, out_dir: str | None = None
     return names
 
 
-# Reference SQL.
+# The same results restated as SQL (DuckDB dialect), for the tests.
 VALUE_FREQUENCIES_SQL = f"""
 WITH long AS (UNPIVOT (SELECT * EXCLUDE ({", ".join(PROFILE_SKIP)}) FROM households) ON COLUMNS(* EXCLUDE (_id, export_id, row_no))
          INTO NAME "column" VALUE raw),

@@ -66,7 +66,7 @@ def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     return failures_of(hh, HOUSEHOLD_TYPES, ROW)
 
 
-# Reference SQL.
+# The same results restated as SQL (DuckDB dialect), for the tests.
 _FITS_INT = (f"(regexp_matches({{v}}, '{Q.PLAIN_DECIMAL}') "
              f"AND regexp_replace(regexp_extract({{v}}, '\\.([0-9]*)$', 1), '0', '', 'g') = '' "
              f"AND try_cast({Q.int_part('{v}')} AS INTEGER) IS NOT NULL)")

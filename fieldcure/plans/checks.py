@@ -95,7 +95,7 @@ def union_issues(spark: SparkSession, folder: str, run: Run = Run()) -> DataFram
     return K.mask_issues(K.union_issues([layered, ruled]))
 
 
-# Reference SQL.
+# The same results restated as SQL (DuckDB dialect), for the tests.
 BLANK_KEYS_SQL = f"""
 SELECT export_id, count(*) AS rows FROM children
 WHERE coalesce({Q.strip(Q.REPEAT_KEY)}, '') = '' OR coalesce({Q.strip('child_id')}, '') = ''

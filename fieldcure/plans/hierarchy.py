@@ -119,7 +119,7 @@ def first_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return H.first_per_key(hh, ["root_uuid"], ["export_id", "row_no"], ["export_id", "row_no", "_uuid"])
 
 
-# Reference SQL.
+# The same results restated as SQL (DuckDB dialect), for the tests.
 INHERIT_ROOT_KEY_SQL = f"""
 WITH p AS (SELECT export_id, _uuid, arg_max({Q.HH_KEY}, row_no) AS k FROM households GROUP BY export_id, _uuid)
 SELECT m.export_id, m.row_no, coalesce({Q.clean('m._submission_meta_root_uuid')}, p.k) AS root_uuid

@@ -363,7 +363,7 @@ def latest_export_per_round(spark: SparkSession, folder: str, lang: str = "_xml"
                     F.col("b.created_at").alias("created_at")))
 
 
-# Reference SQL.
+# The same results restated as SQL (DuckDB dialect), for the tests.
 UPSERT_GOLD_HOUSEHOLDS_SQL = f"""
 WITH inc AS (
   SELECT {Q.HH_KEY} AS root_uuid, {Q.strip('_uuid')} AS submission_uuid,

@@ -61,7 +61,7 @@ def recode_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_changes(pairs, hh)
 
 
-# Reference SQL.
+# The same results restated as SQL (DuckDB dialect), for the tests.
 SCAN_LOOKUP_FRAME_SQL = f"""
 WITH p AS (
   SELECT round_code, 'state' AS level, {Q.clean('state_code')} AS code, {Q.clean('state_label')} AS label FROM place_frame

@@ -145,7 +145,7 @@ def filter_approved(spark: SparkSession, folder: str, blank_ok: bool = False) ->
     return df.select("_id", "_uuid", *ROW, strip("_validation_status").alias("status"))
 
 
-# Reference SQL for the jobs above.
+# The same results restated as SQL (DuckDB dialect), for the tests.
 _TS = R.TIMESTAMP_TEXT
 
 

@@ -1,4 +1,4 @@
-"""Building blocks for the reference SQL kept beside each job.
+"""Building blocks for the SQL restatement kept beside each job.
 
 The SQL restates what a job returns in plain DuckDB SQL over the same tables
 (registered as views under their table names); tests run both and compare.

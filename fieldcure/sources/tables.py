@@ -5,9 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed table, stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """One landed table, stored as ``<folder>/<name>.parquet``.
+
+    A table stored as a few large row groups scans in fewer tasks than the
+    cluster has cores, which starves the per-row cleaning that follows. With
+    ``spread`` such a scan is redistributed round-robin over the session's
+    default parallelism; a large table, whose scan already has more splits
+    than that, is read as is (no extra shuffle).
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_spec(spark: SparkSession, folder: str, name: str, max_rows: int = 100_000) -> list:
@@ -16,7 +28,7 @@ def read_spec(spark: SparkSession, folder: str, name: str, max_rows: int = 100_0
     Specs shape the plan itself, so they are read on the driver; the row bound
     keeps a data table from being mistaken for one.
     """
-    rows = read_table(spark, folder, name).limit(max_rows + 1).collect()
+    rows = read_table(spark, folder, name, spread=False).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"spec table {name} has more than {max_rows} rows")
     return rows

@@ -1,4 +1,4 @@
-"""Compare a job's result with its reference SQL run by DuckDB over the same tables."""
+"""Compare a job's result with its SQL restatement run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

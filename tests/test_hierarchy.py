@@ -1,4 +1,4 @@
-"""Join jobs against their reference SQL, on regular and odd tables."""
+"""Join jobs against their SQL restatement, on regular and odd tables."""
 
 from __future__ import annotations
 
@@ -28,6 +28,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_sql_restatement(spark, data_root, folder, job, sql):
     path = os.path.join(data_root, folder)
     assert_matches_sql(job(spark, path), path, sql)

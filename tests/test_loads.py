@@ -1,4 +1,4 @@
-"""Load jobs: reports against reference SQL, and the laws of the write path."""
+"""Load jobs: reports against SQL restatements, and the laws of the write path."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def fresh_store(spark):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_sql_restatement(spark, data_root, folder, job, sql):
     path = os.path.join(data_root, folder)
     assert_matches_sql(job(spark, path), path, sql)
 

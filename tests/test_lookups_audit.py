@@ -1,4 +1,4 @@
-"""Lookup and profiling jobs against their reference SQL and brute-force checks."""
+"""Lookup and profiling jobs against their SQL restatement and brute-force checks."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_sql_restatement(spark, data_root, folder, job, sql):
     path = os.path.join(data_root, folder)
     assert_matches_sql(job(spark, path), path, sql)
 

@@ -1,4 +1,4 @@
-"""Streaming jobs: reference SQL, and a restart from checkpoint without loss or doubling."""
+"""Streaming jobs: SQL restatements, and a restart from checkpoint without loss or doubling."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from tests.oracle import assert_matches_sql, rows_of_spark
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder):
+def test_matches_sql_restatement(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     assert_matches_sql(P.streaming_submission_upsert(spark, path), path, P.STREAMING_SUBMISSION_UPSERT_SQL)
     assert_matches_sql(P.streaming_district_counts(spark, path), path, P.STREAMING_DISTRICT_COUNTS_SQL)
