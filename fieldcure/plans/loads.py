@@ -307,6 +307,13 @@ def issue_log_for_run(spark: SparkSession, folder: str, run: Run = Run()) -> Dat
         headers = read_table(spark, folder, table).columns
         missing += [(sheet, m.source, m.target) for m in missing_sources(mappings_from_rows(fm, sheet), headers)]
     frames = [hh_issues, ph_issues]
+    reviewed = [(sheet, m.source, m.target) for sheet in tables for m in mappings_from_rows(fm, sheet)
+                if m.action == "review" and m.source]
+    if reviewed:
+        rev = spark.createDataFrame(reviewed, "sheet string, kobo_name string, db_name string")
+        frames.append(K.issues(rev, run, "mapping", "silver", "mapping_review", F.col("db_name"), F.col("kobo_name"),
+                               text=F.concat(F.lit("mapping applied pending review: "), F.col("kobo_name"),
+                                             F.lit(" -> "), F.col("db_name"))))
     if missing:
         miss = spark.createDataFrame(missing, "sheet string, kobo_name string, db_name string")
         frames.append(K.issues(miss, run, "mapping", "silver", "mapped_column_missing", F.col("db_name"),

@@ -117,3 +117,19 @@ def test_flat_load_writes_layers(spark, sf):
     assert dict(gold.dtypes)["pharmacy_number"] == "int"
     bronze = store.read_run("bronze_pharmacy", Run().run_id)
     assert {r["export_id"] for r in bronze.select("export_id").distinct().collect()} == loaded
+
+
+def test_schema_guard_refuses_drift_before_writing(spark, sf):
+    store = fresh_store(spark)
+    first = Run(run_id="20260101T000000Z-000001")
+    P.flat_layered_load(spark, sf, first, store)
+    stored = store.current("gold_pharmacy")
+    # shrink the stored gold table to provoke drift, as an older table version would be
+    store.write_version(stored.drop("outlet_type"), "gold_pharmacy", "20260101T000000Z-000002")
+    later = Run(run_id="20260102T000000Z-000003")
+    with pytest.raises(ValueError, match="gold_pharmacy.outlet_type"):
+        P.flat_layered_load(spark, sf, later, store)
+    # nothing of the refused run was written
+    for table in ("load_report", "issue_log", "bronze_pharmacy"):
+        path = f"{store.path(table)}"
+        assert not any("20260102T000000Z-000003" in p for p in os.listdir(path))
