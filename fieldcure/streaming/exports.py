@@ -1,11 +1,12 @@
 """Streaming jobs over export rows as they land.
 
 Rows arrive as Parquet files in a landing folder. State lives in Spark's state
-store (keyed by submission or by district and submission) and results are
-merged into a :class:`TableStore` by ``foreachBatch``. Each micro-batch writes
-its own version, built from the version before it, so a batch that is re-run
-after a failure replaces its own output: with the checkpoint, a restarted
-query neither loses nor doubles rows.
+store (keyed by submission, or by district and submission). Each micro-batch
+appends only what it changed to its own partition of a :class:`TableStore`
+table (``foreachBatch``), replacing that partition if the batch is re-run
+after a failure; with the checkpoint, a restarted query neither loses nor
+doubles rows. Reading merges the partitions with a partial aggregate, so a
+batch costs in proportion to its own changes, not to the table.
 """
 
 from __future__ import annotations
@@ -35,17 +36,23 @@ def latest_submissions(rows: DataFrame) -> DataFrame:
 
 
 def run_submission_upsert(rows: DataFrame, store: TableStore, checkpoint: str, table: str = "latest_submission"):
-    """Keeps ``table`` as one row per root key with its latest row, merging each batch's updated keys."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select("root_uuid", "latest.*")
-        previous = store.current(table, _tag(batch_id))
-        merged = updated if previous is None else previous.join(updated, "root_uuid", "left_anti").unionByName(updated)
-        store.write_version(merged, table, _tag(batch_id))
-
-    query = (latest_submissions(rows).writeStream.outputMode("update").foreachBatch(merge)
+    """Keeps ``table`` as one row per root key with its latest row; returns the merged view."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch.select("root_uuid", "latest"), table, _tag(batch_id))
+
+    query = (latest_submissions(rows).writeStream.outputMode("update").foreachBatch(append)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return store.current(table)
+    return latest_view(store, table)
+
+
+def latest_view(store: TableStore, table: str = "latest_submission") -> DataFrame:
+    """One row per root key: the greatest (export_id, row_no) any batch reported."""
+    log = store.read_appended(table)
+    if log is None:
+        return store.spark.createDataFrame(
+            [], "root_uuid string, export_id bigint, row_no int, submission_uuid string, approved boolean")
+    return log.groupBy("root_uuid").agg(F.max("latest").alias("latest")).select("root_uuid", "latest.*")
 
 
 def district_pairs(rows: DataFrame) -> DataFrame:
@@ -56,16 +63,15 @@ def district_pairs(rows: DataFrame) -> DataFrame:
 
 
 def run_district_counts(rows: DataFrame, store: TableStore, checkpoint: str, table: str = "district_households"):
-    """Keeps ``table`` as the number of distinct approved households per district."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    """Keeps ``table`` as the number of distinct approved households per district; returns the merged view."""
+    def append(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("district").agg(F.count(F.lit(1)).alias("households"))
-        previous = store.current(table, _tag(batch_id))
-        if previous is not None:
-            counts = (previous.unionByName(counts).groupBy("district")
-                      .agg(F.sum("households").cast("bigint").alias("households")))
-        store.write_version(counts, table, _tag(batch_id))
+        store.append(counts, table, _tag(batch_id))
 
-    query = (district_pairs(rows).writeStream.outputMode("append").foreachBatch(merge)
+    query = (district_pairs(rows).writeStream.outputMode("append").foreachBatch(append)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return store.current(table)
+    log = store.read_appended(table)
+    if log is None:
+        return store.spark.createDataFrame([], "district string, households bigint")
+    return log.groupBy("district").agg(F.sum("households").cast("bigint").alias("households"))
