@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldcure.functions import casts as C
 from fieldcure.functions.recode import TIMESTAMP_TEXT, local_timestamp, split_name_age
-from fieldcure.functions.text import clean, is_approved, strip
+from fieldcure.functions.text import is_approved, strip
 from fieldcure.operators.casting import cast_failures as failures_of
 from fieldcure.plans import sqltext as Q
 from fieldcure.sources.tables import read_table

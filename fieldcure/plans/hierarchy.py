@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcure.functions.text import clean, household_root_key, repeat_root_key, strip
+from fieldcure.functions.text import clean, household_root_key, strip
 from fieldcure.operators import hierarchy as H
 from fieldcure.plans import sqltext as Q
 from fieldcure.sources.tables import read_table

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldcure.functions import recode as R
-from fieldcure.functions.text import clean, household_root_key, is_blank, strip
+from fieldcure.functions.text import clean, household_root_key, strip
 from fieldcure.operators.mapping import dictionaries_from_rows
 from fieldcure.operators.keys import add_lineage as lineage_columns
 from fieldcure.operators.keys import composite_key as composite_key_expr
