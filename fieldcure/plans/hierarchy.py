@@ -98,6 +98,7 @@ def missing_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct typed mother codes of children with no mother row of that code in their export and submission."""
     kids = _t(spark, folder, "children").select("export_id", "_submission_uuid", clean("motherid").alias("code"))
     moms = _t(spark, folder, "mothers").select("export_id", "_submission_uuid", clean("unique_code1").alias("code"))
     keys = ["export_id", "_submission_uuid", "code"]
