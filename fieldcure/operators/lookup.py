@@ -39,8 +39,10 @@ def frame_lookup(frame: DataFrame) -> DataFrame:
 
 
 def level_lookup(frame: DataFrame, level: str) -> DataFrame:
-    """(code, label) of one level over all rounds; the greatest label wins."""
-    return (frame_lookup(frame).filter(F.col("level") == level)
+    """(code, label) of one level over all rounds, cleaned as in :func:`frame_lookup`;
+    the greatest label wins. One aggregate over the level's two columns."""
+    pairs = frame.select(clean(f"{level}_code").alias("code"), clean(f"{level}_label").alias("label"))
+    return (pairs.filter(F.col("code").isNotNull() & F.col("label").isNotNull())
             .groupBy("code").agg(F.max("label").alias("label")))
 
 

@@ -18,13 +18,13 @@ PROFILE_SKIP = ("_uuid", "meta_root_uuid", "_index", "_submission_time", "remark
 
 def value_frequencies(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
     """The most common non-blank values of every household answer column."""
-    hh = read_table(spark, folder, "households")
+    hh = read_table(spark, folder, "households", spread=True)
     return A.value_frequencies(hh, A.answer_columns(hh, PROFILE_SKIP), top)
 
 
 def approx_value_frequencies(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
     """Approximate top household answers per column in one pass, for very wide exports."""
-    hh = read_table(spark, folder, "households")
+    hh = read_table(spark, folder, "households", spread=True)
     return A.approx_value_frequencies(hh, A.answer_columns(hh, PROFILE_SKIP), top, max_error=0.005)
 
 

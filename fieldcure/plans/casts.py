@@ -62,7 +62,7 @@ HOUSEHOLD_TYPES = {"household_size": "int", "net_count": "int",
 
 def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Approved household values that do not fit their declared type, per column."""
-    hh = read_table(spark, folder, "households").filter(is_approved())
+    hh = read_table(spark, folder, "households", spread=True).filter(is_approved())
     return failures_of(hh, HOUSEHOLD_TYPES, ROW)
 
 

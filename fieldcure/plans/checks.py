@@ -27,7 +27,7 @@ def rule_checks(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for sheet, table in SURVEY_SHEETS.items():
         mine = [r for r in rules if r.sheet == sheet]
-        df = read_table(spark, folder, table)
+        df = read_table(spark, folder, table, spread=True)
         hits = V.evaluate_rules(df, mine, ROW)
         parts.append(hits.select("rule_id", F.lit(sheet).alias("sheet"), *ROW, "column"))
     return K.union_issues(parts)
@@ -39,7 +39,7 @@ def standardize_flags(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for sheet in ("household", "child"):
         cols = [t for r in rules if r.sheet == sheet and r.kind == "standardize" for t in r.targets]
-        df = read_table(spark, folder, SURVEY_SHEETS[sheet])
+        df = read_table(spark, folder, SURVEY_SHEETS[sheet], spread=True)
         hits = V.standardize_issues(df, cols, ROW)
         parts.append(hits.select(F.lit(sheet).alias("sheet"), *ROW, "column", "value"))
     return K.union_issues(parts)

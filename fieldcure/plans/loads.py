@@ -45,9 +45,9 @@ def household_sheets(spark: SparkSession, folder: str, repair: bool = False) ->
     ``repair`` a child's mother code comes from its structural parent row
     when one exists.
     """
-    hh = read_table(spark, folder, "households")
-    mo = read_table(spark, folder, "mothers")
-    ch = read_table(spark, folder, "children")
+    hh = read_table(spark, folder, "households", spread=True)
+    mo = read_table(spark, folder, "mothers", spread=True)
+    ch = read_table(spark, folder, "children", spread=True)
     fm = read_spec(spark, folder, "field_map")
     roots = _approved_roots(hh)
 
@@ -113,7 +113,7 @@ def recoded_layered_load(spark: SparkSession, folder: str, run: Run = Run(),
 
 
 def _pharmacy_sheet(spark: SparkSession, folder: str, cycle: str) -> tuple[Sheet, DataFrame, DataFrame]:
-    pv = read_table(spark, folder, "pharmacy_visits")
+    pv = read_table(spark, folder, "pharmacy_visits", spread=True)
     codes = read_table(spark, folder, "district_codes").select(
         clean("state_code").alias("_st"), clean("lga_code").alias("_lga"), clean("lga_label").alias("_lga_label"))
     codes = (codes.filter(F.col("_st").isNotNull() & F.col("_lga").isNotNull())

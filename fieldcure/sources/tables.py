@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """One landed table, stored as ``<folder>/<name>.parquet``.
 
     A table stored as a few large row groups scans in fewer tasks than the
-    cluster has cores, which starves the per-row cleaning that follows. With
-    ``spread`` such a scan is redistributed round-robin over the session's
-    default parallelism; a large table, whose scan already has more splits
-    than that, is read as is (no extra shuffle).
+    cluster has cores, which starves CPU-heavy work that follows (rules,
+    profiles, recodes of every column). Such jobs pass ``spread``: an
+    under-split scan is then redistributed round-robin over the session's
+    default parallelism, while a large table, whose scan already has more
+    splits than that, is read as is (no extra shuffle). Light per-row jobs
+    read without it.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread:
