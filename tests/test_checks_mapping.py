@@ -153,3 +153,24 @@ def test_headers(spark, sf):
 def test_dedupe_rule():
     from fieldcure.operators.mapping import dedupe_headers
     assert dedupe_headers(["index", "Index", "a.b", "INDEX"]) == ["index", "Index_1", "a_b", "INDEX_2"]
+
+
+def test_apply_transforms_wiring(spark, sf):
+    from pyspark.sql import functions as F
+
+    from fieldcure.functions import recode as R
+    hh = M.apply_transforms(spark, sf, "household")
+    raw = spark.read.parquet(f"{sf}/households.parquet")
+    joined = hh.join(raw, ["export_id", "row_no"])
+    # the district comes from the kept source (the dropped confirmation column never reaches it)
+    assert joined.filter(~F.col("lga").eqNullSafe(R.capitalize_first("lgas"))).count() == 0
+    assert joined.filter(~F.col("household_no_category").eqNullSafe(R.range_label("hh_category"))).count() == 0
+    # a reviewed mapping is applied like a kept one
+    assert joined.filter(~F.col("water_source_specify").eqNullSafe(R.passthrough("water_source_other"))).count() == 0
+    # a target without any present source is NULL
+    assert hh.filter(F.col("toilet_facility").isNotNull()).count() == 0
+    raw_kids = spark.read.parquet(f"{sf}/children.parquet").select("export_id", "row_no",
+                                                                   F.col("child_name").alias("raw_name"))
+    kids = M.apply_transforms(spark, sf, "child").join(raw_kids, ["export_id", "row_no"])
+    assert kids.filter(~F.col("age_months").eqNullSafe(R.split_name_age("raw_name")[1])).count() == 0
+    assert kids.filter(~F.col("child_name").eqNullSafe(R.split_name_age("raw_name")[0])).count() == 0
