@@ -18,7 +18,6 @@ from fieldcure.operators.casting import cast_table
 from fieldcure.operators.mapping import conform_to_mapping, mappings_from_rows, select_mapped
 from fieldcure.plans.audit import export_names
 from fieldcure.session import Run, work_dir
-from fieldcure.sinks.merge import upsert
 from fieldcure.sinks.store import TableStore
 from fieldcure.sources.tables import read_spec, read_table
 
@@ -177,8 +176,7 @@ def star_coverage_load(spark: SparkSession, folder: str, run: Run = Run(), store
         typed = cast_table(latest.drop(*identifiers), types, strict=False).withColumn("_run_id", F.lit(run.run_id))
         restricted = latest.select(key, *identifiers).withColumn("_run_id", F.lit(run.run_id))
         for table, rows in ((f"clean_{sheet}", typed), (f"restricted_{sheet}", restricted)):
-            merged = upsert(st.current(table, run.run_id), rows, [key])
-            out = st.write_version(merged, table, run.run_id)
+            out = st.merge(rows, table, run.run_id, [key])
             written.append(out.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows"))
     written.append(rule_report.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("rule_report").alias("table"), "rows"))
     written.append(spark.read.parquet(f"{st.path('partner_extract')}/version={run.run_id}")

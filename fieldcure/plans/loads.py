@@ -21,7 +21,7 @@ from fieldcure.operators.mapping import (dictionaries_from_rows, mappings_from_r
                                          rename_to_storage)
 from fieldcure.plans import sqltext as Q
 from fieldcure.session import Run, work_dir
-from fieldcure.sinks.merge import new_rows_only, upsert
+from fieldcure.sinks.merge import new_rows_only
 from fieldcure.sinks.store import TableStore
 from fieldcure.sources.tables import read_spec, read_table
 
@@ -179,9 +179,9 @@ def upsert_gold_households(spark: SparkSession, folder: str, run: Run = Run(),
     run's version and returned as read back.
     """
     st = _store(spark, "upsert_gold_households", store)
-    target = st.current("gold_household", run.run_id) or read_table(spark, folder, "loaded_households")
     incoming = incoming_gold_households(read_table(spark, folder, "households"), run)
-    return st.write_version(upsert(target, incoming, ["root_uuid"]), "gold_household", run.run_id)
+    return st.merge(incoming, "gold_household", run.run_id, ["root_uuid"],
+                    base=read_table(spark, folder, "loaded_households"))
 
 
 def load_households(spark: SparkSession, folder: str, run: Run, store: TableStore,

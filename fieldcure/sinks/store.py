@@ -7,19 +7,31 @@
   reads the newest finished version of an earlier run, so a table is never
   written over its own input and an interrupted run can simply be rerun.
 
+* Tables merged by key are stored bucketed by that key (``bucketBy``), in
+  ``version=<run>/buckets=<n>``. Registered as bucketed tables, they join with
+  an incoming batch without shuffling the stored side: only the batch moves,
+  and each merged bucket is written by the task that joined it.
+
 Run ids start with a UTC time stamp, so their text order is their time order.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcure.sinks.merge import upsert
+
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Buckets of keyed tables: one per core by default, so a merge runs one task per core.
+        self.buckets = buckets or max(1, spark.sparkContext.defaultParallelism)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -29,30 +41,94 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _finished_versions(self, table: str) -> list[str]:
+    def _finished_versions(self, table: str) -> dict[str, str]:
+        """run id -> data folder of every finished version of the table."""
         p, fs = self._fs(self.path(table))
         if not fs.exists(p):
-            return []
-        out = []
+            return {}
+        out = {}
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("version="):
-                if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                    out.append(name[len("version="):])
-        return sorted(out)
-
-    def current(self, table: str, before_run: str | None = None) -> DataFrame | None:
-        """Newest finished version written by a run other than (and before) ``before_run``."""
-        versions = [v for v in self._finished_versions(table) if before_run is None or v < before_run]
-        if not versions:
+            if not (st.isDirectory() and name.startswith("version=")):
+                continue
+            run = name[len("version="):]
+            if fs.exists(st.getPath().suffix("/_SUCCESS")):
+                out[run] = st.getPath().toString()
+                continue
+            for sub in fs.listStatus(st.getPath()):
+                if sub.isDirectory() and sub.getPath().getName().startswith("buckets=") \
+                        and fs.exists(sub.getPath().suffix("/_SUCCESS")):
+                    out[run] = sub.getPath().toString()
+        return dict(sorted(out.items()))
+
+    @staticmethod
+    def _table_name(path: str) -> str:
+        return "fieldcure_" + hashlib.sha1(path.encode()).hexdigest()[:20]
+
+    def _bucketed(self, path: str, key: Sequence[str], schema) -> DataFrame:
+        """The bucketed version at ``path`` as a catalog table (registered once per session)."""
+        name = self._table_name(path)
+        if not self.spark.catalog.tableExists(name):
+            n = int(path.rsplit("buckets=", 1)[1])
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            keys = ", ".join(f"`{k}`" for k in key)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                           f"CLUSTERED BY ({keys}) INTO {n} BUCKETS LOCATION '{path}'")
+        return self.spark.table(name)
+
+    def _current_path(self, table: str, before_run: str | None = None) -> str | None:
+        versions = [p for v, p in self._finished_versions(table).items() if before_run is None or v < before_run]
+        return versions[-1] if versions else None
+
+    def current(self, table: str, before_run: str | None = None,
+                key: Sequence[str] | None = None) -> DataFrame | None:
+        """Newest finished version written by a run other than (and before) ``before_run``.
+
+        A bucketed version is returned as a bucketed table when ``key`` names its key.
+        """
+        path = self._current_path(table, before_run)
+        if path is None:
             return None
-        return self.spark.read.parquet(f"{self.path(table)}/version={versions[-1]}")
+        df = self.spark.read.parquet(path)
+        if key and "buckets=" in path:
+            return self._bucketed(path, key, df.schema)
+        return df
+
+    def write_version(self, df: DataFrame, table: str, run_id: str,
+                      key: Sequence[str] | None = None) -> DataFrame:
+        """Writes ``df`` as the run's version of the table and returns the written rows.
+
+        With ``key`` the version is bucketed by it. Rows already hash-partitioned
+        by the key into the store's bucket count (a merge with a bucketed
+        version) are written as they are, one file per bucket.
+        """
+        if not key:
+            target = f"{self.path(table)}/version={run_id}"
+            df.write.mode("overwrite").parquet(target)
+            return self.spark.read.schema(df.schema).parquet(target)
+        target = f"{self.path(table)}/version={run_id}/buckets={self.buckets}"
+        name = self._table_name(target)
+        (df.write.mode("overwrite").bucketBy(self.buckets, *key).sortBy(*key)
+         .option("path", target).saveAsTable(name))
+        return self.spark.table(name)
+
+    def merge(self, incoming: DataFrame, table: str, run_id: str, key: Sequence[str],
+              base: DataFrame | None = None) -> DataFrame:
+        """Upserts ``incoming`` into the table's previous version (or ``base`` when the store
+        holds none yet) and writes the run's version, bucketed by ``key``.
 
-    def write_version(self, df: DataFrame, table: str, run_id: str) -> DataFrame:
-        """Writes ``df`` as the run's version of the table and returns the written rows."""
-        target = f"{self.path(table)}/version={run_id}"
-        df.write.mode("overwrite").parquet(target)
-        return self.spark.read.schema(df.schema).parquet(target)
+        Against a version bucketed like this store, only ``incoming`` is shuffled
+        and the merge output is already laid out by bucket; otherwise the merged
+        rows are hash-partitioned into the buckets once before writing.
+        """
+        path = self._current_path(table, run_id)
+        if path is not None:
+            merged = upsert(self.current(table, run_id, key), incoming, key)
+            if f"buckets={self.buckets}" not in path:
+                merged = merged.repartition(self.buckets, *key)
+        else:
+            merged = upsert(base, incoming, key).repartition(self.buckets, *key)
+        return self.write_version(merged, table, run_id, key)
 
     def append(self, df: DataFrame, table: str, run_id: str, csv_copy: bool = False) -> DataFrame:
         """Appends the run's rows (replacing any earlier attempt of the same run); returns them."""

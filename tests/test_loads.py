@@ -133,3 +133,18 @@ def test_schema_guard_refuses_drift_before_writing(spark, sf):
     for table in ("load_report", "issue_log", "bronze_pharmacy"):
         path = f"{store.path(table)}"
         assert not any("20260102T000000Z-000003" in p for p in os.listdir(path))
+
+
+def test_merge_does_not_shuffle_the_stored_table(spark):
+    from fieldcure.sinks.merge import upsert as merge_rows
+    store = TableStore(spark, tempfile.mkdtemp(prefix="fieldcure-store-"), buckets=4)
+    first = spark.createDataFrame([(str(i), i) for i in range(200)], "k string, v long")
+    store.merge(first, "t", "20260101T000000Z-000001", ["k"])
+    incoming = spark.createDataFrame([(str(i), -i) for i in range(150, 260)], "k string, v long")
+    target = store.current("t", "20260102T000000Z-000002", ["k"])
+    plan = merge_rows(target, incoming, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    merged = store.merge(incoming, "t", "20260102T000000Z-000002", ["k"])
+    got = {r["k"]: r["v"] for r in merged.collect()}
+    assert len(got) == 260 and got["10"] == 10 and got["200"] == -200
