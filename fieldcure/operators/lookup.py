@@ -83,3 +83,20 @@ def unresolved_codes(values: DataFrame, column: str, known: DataFrame) -> DataFr
     v = values.select(strip(column).alias("code")).filter(F.col("code").rlike("^[0-9]+$")).distinct()
     k = known.select(F.col("lga_code").alias("code")).distinct()
     return v.join(k, "code", "left_anti")
+
+
+def decode_by_round(df: DataFrame, column: Column, exports: DataFrame, frame: DataFrame, level: str, out: str,
+                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Adds ``out`` = label of the stripped code in the sampling frame of the row's own round.
+
+    The round comes from the export log (export_id -> round_code); codes the
+    round's frame does not list are kept as they are. Both lookups are small
+    and broadcast after a size check.
+    """
+    rounds = sized_broadcast(exports.select("export_id", F.col("round_code").alias("_round")).distinct(), max_rows)
+    lk = frame_lookup(frame).filter(F.col("level") == level).select(
+        F.col("round_code").alias("_round"), F.col("code").alias(f"_{out}_code"), F.col("label").alias(f"_{out}_label"))
+    joined = (df.join(rounds, "export_id", "left").withColumn(f"_{out}_code", clean(column))
+              .join(sized_broadcast(lk, max_rows), ["_round", f"_{out}_code"], "left"))
+    return (joined.withColumn(out, F.coalesce(F.col(f"_{out}_label"), F.col(f"_{out}_code")))
+            .drop("_round", f"_{out}_code", f"_{out}_label"))

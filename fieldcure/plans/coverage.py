@@ -89,11 +89,14 @@ def stage_and_audit(spark: SparkSession, folder: str, run: Run = Run(), store: T
 # --- root-and-repeat coverage load ------------------------------------------------
 
 def _decoded_households(spark: SparkSession, folder: str) -> DataFrame:
+    """Households with district, ward and settlement labels from their own round's frame,
+    and the state from the state code or the district code's prefix."""
     frame = read_table(spark, folder, "place_frame")
-    hh = read_table(spark, folder, "households")
-    hh = L.decode(hh, F.col("lgas"), L.level_lookup(frame, "lga"), "lga_label")
-    hh = L.decode(hh, F.col("wards"), L.level_lookup(frame, "ward"), "ward_label")
-    hh = L.decode(hh, F.col("community_name"), L.level_lookup(frame, "settlement"), "settlement_label")
+    exports = read_table(spark, folder, "survey_exports")
+    hh = read_table(spark, folder, "households", spread=True)
+    hh = L.decode_by_round(hh, F.col("lgas"), exports, frame, "lga", "lga_label")
+    hh = L.decode_by_round(hh, F.col("wards"), exports, frame, "ward", "ward_label")
+    hh = L.decode_by_round(hh, F.col("community_name"), exports, frame, "settlement", "settlement_label")
     lgas = clean("lgas")
     prefix = F.when(lgas.rlike("^[0-9]{3,}$"), F.substring(lgas, F.lit(1), F.length(lgas) - 2))
     states = L.state_lookup(frame)
@@ -107,8 +110,8 @@ def star_coverage_load(spark: SparkSession, folder: str, run: Run = Run(), store
                        block_on_rules: bool = True) -> DataFrame:
     """Root-and-repeat coverage exports to partner extracts, a rule report and keyed typed tables.
 
-    1. Location codes are decoded with the round frames and child names split
-       into name and age.
+    1. Location codes are decoded with the sampling frame of each export's
+       round (from the export log) and child names split into name and age.
     2. The partner extract joins approved children to their approved
        households, renamed by the mapping, and is written partitioned by the
        export's state and cycle.

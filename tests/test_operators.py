@@ -85,3 +85,15 @@ def test_issue_shapes_stack(spark):
     b = spark.createDataFrame([("s", 3)], "sheet string, row_index long")
     out = K.union_issues([a, b])
     assert {"table_name", "sheet", "row_index", "blocking"} <= set(out.columns) and out.count() == 2
+
+
+def test_decode_by_round_uses_the_rows_round(spark):
+    frame = spark.createDataFrame(
+        [("r1", "1", "S", "203", "North r1", "", "", "", ""), ("r2", "1", "S", "203", "North r2", "", "", "", "")],
+        "round_code string, state_code string, state_label string, lga_code string, lga_label string, "
+        "ward_code string, ward_label string, settlement_code string, settlement_label string")
+    exports = spark.createDataFrame([(1, "r1"), (2, "r2")], "export_id long, round_code string")
+    rows = spark.createDataFrame([(1, " 203"), (2, "203"), (2, "999"), (3, "203")], "export_id long, lgas string")
+    got = sorted(tuple(r) for r in L.decode_by_round(rows, F.col("lgas"), exports, frame, "lga", "lga")
+                 .select("export_id", "lga").collect())
+    assert got == [(1, "North r1"), (2, "999"), (2, "North r2"), (3, "203")]
