@@ -115,12 +115,25 @@ def read_workbook(content: bytes) -> Iterator[tuple[str, int, dict[str, str]]]:
                 yield name, int(row.get("r")) - 1, {h: values.get(i, "") for i, h in enumerate(headers) if h}
 
 
+# Rows emitted per Arrow batch, so a large workbook streams out in bounded pieces.
+BATCH_ROWS = 10_000
+
+
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frame(path: str, rows: list) -> pd.DataFrame:
+        return pd.DataFrame({"source_file": [path] * len(rows), "sheet": [r[0] for r in rows],
+                             "row": [r[1] for r in rows], "cells": [r[2] for r in rows]})
+
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows = list(read_workbook(bytes(content)))
-            yield pd.DataFrame({"source_file": [path] * len(rows), "sheet": [r[0] for r in rows],
-                                "row": [r[1] for r in rows], "cells": [r[2] for r in rows]})
+            rows: list = []
+            for r in read_workbook(bytes(content)):
+                rows.append(r)
+                if len(rows) >= BATCH_ROWS:
+                    yield frame(path, rows)
+                    rows = []
+            if rows:
+                yield frame(path, rows)
 
 
 def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
