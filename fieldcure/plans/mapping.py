@@ -72,3 +72,25 @@ def mapping_warnings(spark: SparkSession, folder: str) -> DataFrame:
     wanted = (fm.filter(F.col("action").isin("keep", "review") & (F.trim("kobo_name") != ""))
               .select("sheet", "kobo_name", "db_name"))
     return wanted.join(present, ["sheet", "kobo_name"], "left_anti")
+
+
+# The same results restated as SQL (DuckDB dialect), for the tests.
+def _per_table(select: str) -> str:
+    return "\nUNION ALL\n".join(select.format(table=t) for t in SHEET_TABLES.values())
+
+
+_COLUMNS = ("(SELECT column_name, ordinal_position FROM information_schema.columns "
+            "WHERE table_name = '{table}')")
+SANITIZE_HEADERS_SQL = _per_table(
+    "SELECT '{table}' AS \"table\", column_name AS source, "
+    "regexp_replace(lower(column_name), '[/.-]', '_', 'g') AS target, "
+    "count(*) OVER (PARTITION BY regexp_replace(lower(column_name), '[/.-]', '_', 'g')) > 1 AS collides "
+    "FROM " + _COLUMNS)
+DROP_UNNAMED_SQL = _per_table(
+    "SELECT '{table}' AS \"table\", column_name AS \"column\", CAST(ordinal_position AS INTEGER) AS position "
+    "FROM " + _COLUMNS + " WHERE NOT starts_with(column_name, 'Unnamed:')")
+DEDUPE_HEADERS_SQL = _per_table(
+    "SELECT '{table}' AS \"table\", CAST(ordinal_position AS INTEGER) AS position, column_name AS source, "
+    "CASE WHEN k = 0 THEN replace(column_name, '.', '_') ELSE replace(column_name, '.', '_') || '_' || k END AS name "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY lower(replace(column_name, '.', '_')) "
+    "ORDER BY ordinal_position) - 1 AS k FROM " + _COLUMNS + ")")

@@ -224,3 +224,13 @@ SELECT export_id, row_no, child_id, motherid, child_id AS child_id_pull, motheri
 FILTER_APPROVED_SQL = f"""
 SELECT _id, _uuid, export_id, row_no, {Q.strip('_validation_status')} AS status
 FROM pharmacy_visits WHERE {Q.strip('_validation_status')} = 'validation_status_approved'"""
+
+_NUMERIC = "'_id', 'export_id', 'row_no'"
+NORMALIZE_BLANKS_SQL = (
+    "SELECT _id, export_id, row_no, "
+    "nullif(nullif(nullif(" + Q.strip("COLUMNS(lambda c: c NOT IN (" + _NUMERIC + "))") + ", ''), 'nan'), 'None') "
+    "FROM households")
+ADD_LINEAGE_SQL = """
+SELECT *, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS _ingested_at, '20260101T000000Z-a1b2c3' AS _run_id,
+       'kobo' AS _source_system, 'survey-export' AS _source_asset, '1.0.0' AS _pipeline_version
+FROM households"""

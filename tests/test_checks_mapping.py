@@ -174,3 +174,10 @@ def test_apply_transforms_wiring(spark, sf):
     kids = M.apply_transforms(spark, sf, "child").join(raw_kids, ["export_id", "row_no"])
     assert kids.filter(~F.col("age_months").eqNullSafe(R.split_name_age("raw_name")[1])).count() == 0
     assert kids.filter(~F.col("child_name").eqNullSafe(R.split_name_age("raw_name")[0])).count() == 0
+
+
+@pytest.mark.parametrize("job,sql", [(M.sanitize_headers, M.SANITIZE_HEADERS_SQL), (M.drop_unnamed, M.DROP_UNNAMED_SQL),
+                                     (M.dedupe_headers, M.DEDUPE_HEADERS_SQL)],
+                         ids=["sanitize_headers", "drop_unnamed", "dedupe_headers"])
+def test_headers_match_sql_restatement(spark, sf, job, sql):
+    assert_matches_sql(job(spark, sf), sf, sql)

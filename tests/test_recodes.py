@@ -29,6 +29,8 @@ CASES = [
     (P.fill_defaults, P.FILL_DEFAULTS_SQL),
     (P.verification_columns, P.VERIFICATION_COLUMNS_SQL),
     (P.filter_approved, P.FILTER_APPROVED_SQL),
+    (P.normalize_blanks, P.NORMALIZE_BLANKS_SQL),
+    (P.add_lineage, P.ADD_LINEAGE_SQL),
 ]
 
 
