@@ -167,3 +167,6 @@ SELECT export_id, CASE WHEN st IS NULL THEN 'UNKNOWN_STATE' ELSE replace(upper(s
   CASE WHEN code IS NULL THEN 'UNKNOWN_CYCLE' WHEN p IN ('B', 'C1') THEN 'BASELINE'
        WHEN p IN ('C2', 'C3', 'C4') THEN p ELSE p END AS cycle
 FROM g"""
+
+APPROX_DISTINCT_HOUSEHOLDS_SQL = f"""
+SELECT {Q.strip('username')} AS username, count(DISTINCT {Q.HH_KEY}) AS households FROM households GROUP BY 1"""

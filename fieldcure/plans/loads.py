@@ -509,3 +509,9 @@ u AS (SELECT export_id, count(DISTINCT lga) AS unresolved FROM v
 SELECT r.export_id, rows, approved_rows, blank_keys, coalesce(duplicate_keys, 0) AS duplicate_keys,
        coalesce(unresolved, 0) AS unresolved, blank_keys + coalesce(duplicate_keys, 0) > 0 AS blocked
 FROM r LEFT JOIN dk USING (export_id) LEFT JOIN u USING (export_id)"""
+
+# The run's bronze rows: every household row unchanged (its headers are already storage-safe) plus lineage.
+APPEND_RAW_BRONZE_SQL = f"""
+SELECT *, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS _ingested_at, '{Run().run_id}' AS _run_id,
+       'kobo' AS _source_system, 'survey-export' AS _source_asset, '1.0.0' AS _pipeline_version
+FROM households"""

@@ -26,6 +26,7 @@ CASES = [
     (P.schema_guard, P.SCHEMA_GUARD_SQL),
     (P.split_identifiers, P.SPLIT_IDENTIFIERS_SQL),
     (P.latest_export_per_round, P.LATEST_EXPORT_PER_ROUND_SQL),
+    (P.append_raw_bronze, P.APPEND_RAW_BRONZE_SQL),
 ]
 
 

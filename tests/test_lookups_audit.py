@@ -24,6 +24,7 @@ CASES = [
     (A.run_summary, A.RUN_SUMMARY_SQL),
     (A.sample_issues, A.SAMPLE_ISSUES_SQL),
     (A.export_by_round, A.EXPORT_BY_ROUND_SQL),
+    (A.approx_distinct_households, A.APPROX_DISTINCT_HOUSEHOLDS_SQL),
 ]
 
 
