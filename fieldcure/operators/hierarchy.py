@@ -32,17 +32,49 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     return df.groupBy(*keys).agg(agg.alias("_first")).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in values])
 
 
+# Rows per key above which a key counts as hot, read from the session (``fieldcure.hotKeyRows``),
+# how many salts a hot key is spread over, and how many hot keys at most get salted.
+HOT_KEY_ROWS = 1_000_000
+SALTS = 32
+MAX_HOT_KEYS = 1000
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Joins ``left`` with ``right`` (one row per key) without sending a hot key to one task.
+
+    Keys of ``left`` with more rows than ``fieldcure.hotKeyRows`` (at most
+    1,000 of them, found by one aggregate over the key columns and broadcast as
+    a bounded list) get a random salt on the left; their ``right`` rows are
+    replicated once per salt. Every left row still meets its one match, so the
+    result is that of the plain join. AQE alone cannot split these joins: the
+    one-row-per-key side is an aggregate already partitioned by the key.
+    """
+    spark = left.sparkSession
+    threshold = int(spark.conf.get("fieldcure.hotKeyRows", str(HOT_KEY_ROWS)))
+    counts = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    hot = (counts.filter(F.col("_n") > threshold).orderBy(F.desc("_n")).limit(MAX_HOT_KEYS)
+           .select(*on, F.lit(True).alias("_hot")))
+    hot = F.broadcast(hot)
+    salted_left = (left.join(hot, list(on), "left")
+                   .withColumn("_salt", F.when(F.col("_hot"), (F.rand(7) * SALTS).cast("int")).otherwise(F.lit(0)))
+                   .drop("_hot"))
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = (right.join(hot, list(on), "left").withColumn("_salt", F.explode(spread)).drop("_hot"))
+    return salted_left.join(salted_right, [*on, "_salt"], how).drop("_salt")
+
+
 def left_join_keyed(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join where rows with a NULL key skip the shuffle.
+    """Left join with a one-row-per-key side where rows with a NULL key skip the shuffle.
 
     NULL keys never match, and shuffling them would send them all to one task;
-    they bypass the join and come back with NULL right-hand columns.
+    they bypass the join and come back with NULL right-hand columns. Keyed rows
+    go through :func:`salted_join`.
     """
     has_key = F.lit(True)
     for k in on:
         has_key = has_key & F.col(k).isNotNull()
     extra = [c for c in right.columns if c not in on]
-    keyed = left.filter(has_key).join(right, list(on), "left")
+    keyed = salted_join(left.filter(has_key), right, on, "left")
     unkeyed = left.filter(~has_key).select(*left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c)
                                                              for c in extra])
     return keyed.unionByName(unkeyed)
@@ -64,7 +96,7 @@ def inherit_root_key(repeats: DataFrame, households: DataFrame) -> DataFrame:
                             ["export_id", "_submission_uuid"], ["row_no"], ["root_uuid"], last=True)
     parents = parents.withColumnRenamed("root_uuid", "_parent_root")
     needs = repeats.withColumn("_own_root", own)
-    joined = needs.join(parents, ["export_id", "_submission_uuid"], "left")
+    joined = salted_join(needs, parents, ["export_id", "_submission_uuid"], "left")
     return joined.withColumn("root_uuid", F.coalesce("_own_root", "_parent_root")).drop("_own_root", "_parent_root")
 
 
@@ -77,7 +109,7 @@ def inherit_attributes(repeats: DataFrame, households: DataFrame, columns: dict[
     roots = households.select("export_id", F.col("_uuid").alias("_submission_uuid"), "row_no",
                               *[clean(src).alias(dst) for src, dst in columns.items()])
     firsts = first_per_key(roots, ["export_id", "_submission_uuid"], ["row_no"], list(columns.values()))
-    return repeats.join(firsts, ["export_id", "_submission_uuid"], "left")
+    return salted_join(repeats, firsts, ["export_id", "_submission_uuid"], "left")
 
 
 def structural_parent(children: DataFrame, mothers: DataFrame, values: dict[str, Column]) -> DataFrame:
@@ -115,8 +147,7 @@ def cascade_approval(repeats: DataFrame, households: DataFrame) -> DataFrame:
     """Repeat rows whose submission's root key has an approved household row."""
     approved = (households.filter(is_approved())
                 .select(household_root_key().alias("root_uuid")).distinct())
-    return (repeats.withColumn("root_uuid", repeat_root_key())
-            .join(approved, "root_uuid", "left_semi"))
+    return salted_join(repeats.withColumn("root_uuid", repeat_root_key()), approved, ["root_uuid"], "left_semi")
 
 
 def flatten_repeat(repeats: DataFrame, households: DataFrame, root_columns: Sequence[str]) -> DataFrame:
@@ -141,7 +172,7 @@ def rebuild_parent_key(repeats: DataFrame, households: DataFrame) -> DataFrame:
     roots = households.select("export_id", F.col("_uuid").alias("_submission_uuid"), "row_no",
                               strip("_index").alias("_root_index"))
     firsts = first_per_key(roots, ["export_id", "_submission_uuid"], ["row_no"], ["_root_index"])
-    out = repeats.join(firsts, ["export_id", "_submission_uuid"], "left")
+    out = salted_join(repeats, firsts, ["export_id", "_submission_uuid"], "left")
     fk = F.concat(strip("_submission_uuid"), F.lit("_"), F.coalesce("_root_index", F.lit("")))
     return out.withColumn("household_fk", fk).drop("_root_index")
 

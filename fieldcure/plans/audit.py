@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldcure.functions.text import clean, household_root_key, is_all_digits, strip
 from fieldcure.operators import audit as A
+from fieldcure.operators import hierarchy as H
 from fieldcure.operators.lookup import sized_broadcast
 from fieldcure.plans import sqltext as Q
 from fieldcure.session import work_dir
@@ -58,7 +59,7 @@ def sample_issues(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
           .select("export_id", "row_no", strip("unique_code").alias("unique_code"), strip("lgas").alias("district"))
           .filter(F.col("unique_code").isNotNull() & (F.col("unique_code") != "")))
     dups = A.duplicate_codes(hh, F.col("unique_code")).select(F.col("code").alias("unique_code"))
-    issues = hh.join(dups, "unique_code", "left_semi")
+    issues = H.salted_join(hh, dups, ["unique_code"], "left_semi")
     first = A.top_per_group(issues, ["district"], [F.col("unique_code"), F.col("export_id"), F.col("row_no")], k)
     totals = issues.groupBy("district").agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed("district", "_d")
     out = first.join(totals, first.district.eqNullSafe(totals._d), "left")

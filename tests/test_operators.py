@@ -97,3 +97,17 @@ def test_decode_by_round_uses_the_rows_round(spark):
     got = sorted(tuple(r) for r in L.decode_by_round(rows, F.col("lgas"), exports, frame, "lga", "lga")
                  .select("export_id", "lga").collect())
     assert got == [(1, "North r1"), (2, "999"), (2, "North r2"), (3, "203")]
+
+
+def test_salted_join_matches_plain_join(spark):
+    spark.conf.set("fieldcure.hotKeyRows", "50")
+    try:
+        rows = [("hot", i) for i in range(400)] + [("warm", i) for i in range(60)] + [("cold", 1), (None, 2)]
+        left = spark.createDataFrame(rows, "k string, i int")
+        right = spark.createDataFrame([("hot", "H"), ("warm", "W"), ("other", "O")], "k string, v string")
+        for how in ("left", "left_semi", "inner"):
+            got = sorted(map(tuple, H.salted_join(left, right, ["k"], how).collect()), key=str)
+            want = sorted(map(tuple, left.join(right, ["k"], how).collect()), key=str)
+            assert got == want, how
+    finally:
+        spark.conf.unset("fieldcure.hotKeyRows")
