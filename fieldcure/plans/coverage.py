@@ -58,7 +58,7 @@ def stage_and_audit(spark: SparkSession, folder: str, run: Run = Run(), store: T
     hh_codes = H.first_per_key(hh.select("export_id", F.col("_uuid").alias("_submission_uuid"), "row_no",
                                          clean("unique_code").alias("linked_household_code")),
                                ["export_id", "_submission_uuid"], ["row_no"], ["linked_household_code"])
-    linked = linked.join(hh_codes, ["export_id", "_submission_uuid"], "left")
+    linked = H.salted_join(linked, hh_codes, ["export_id", "_submission_uuid"], "left")
     staged_ch = conform_to_mapping(linked, mappings_from_rows(fm, "child"),
                                    keep=[*ROW, "linked_mother_code", "linked_household_code"])
     staged_ch = staged_ch.withColumns({"mother_code_pull": F.col("mother_code"),

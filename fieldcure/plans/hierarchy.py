@@ -50,7 +50,8 @@ def link_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     hh = _t(spark, folder, "households").select(
         "export_id", F.col("_uuid").alias("_submission_uuid"), "row_no", clean("unique_code").alias("household_code"))
     hh = H.first_per_key(hh, ["export_id", "_submission_uuid"], ["row_no"], ["household_code"])
-    return kids.join(hh, ["export_id", "_submission_uuid"], "left").select(*ROW, "mother_code", "household_code")
+    return H.salted_join(kids, hh, ["export_id", "_submission_uuid"], "left").select(
+        *ROW, "mother_code", "household_code")
 
 
 def repair_parent_code(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,8 +53,8 @@ def household_sheets(spark: SparkSession, folder: str, repair: bool = False) ->
 
     hh_keyed = hh.withColumn("root_uuid", household_root_key("layer", blank_uuid_is_null=True))
     mo_keyed = (mo.withColumn("root_uuid", repeat_root_key("layer"))
-                .withColumn("mother_code", clean("unique_code1", "layer"))
-                .join(roots, "root_uuid", "left"))
+                .withColumn("mother_code", clean("unique_code1", "layer")))
+    mo_keyed = H.salted_join(mo_keyed, roots, ["root_uuid"], "left")
     ch_keyed = ch.withColumn("root_uuid", repeat_root_key("layer")).withColumn("child_code", clean("child_id", "layer"))
     repaired = None
     if repair:
@@ -66,7 +66,7 @@ def household_sheets(spark: SparkSession, folder: str, repair: bool = False) ->
         ch_keyed = linked.drop("_repaired")
     else:
         ch_keyed = ch_keyed.withColumn("mother_code", clean("motherid", "layer"))
-    ch_keyed = ch_keyed.join(roots, "root_uuid", "left")
+    ch_keyed = H.salted_join(ch_keyed, roots, ["root_uuid"], "left")
 
     sheets = {
         "household": Sheet("household", hh_keyed, hh.columns, ["root_uuid"], is_approved(),
