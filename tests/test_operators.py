@@ -111,3 +111,12 @@ def test_salted_join_matches_plain_join(spark):
             assert got == want, how
     finally:
         spark.conf.unset("fieldcure.hotKeyRows")
+
+
+def test_decode_falls_back_to_a_shuffle_join_above_the_bound(spark, sf):
+    frame = spark.read.parquet(f"{sf}/place_frame.parquet")
+    rows = spark.read.parquet(f"{sf}/households.parquet").select("export_id", "row_no", "lgas")
+    lookup = L.level_lookup(frame, "lga")
+    small = L.decode(rows, F.col("lgas"), lookup, "lga")
+    bounded_out = L.decode(rows, F.col("lgas"), lookup, "lga", max_rows=0)
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, bounded_out.collect()), key=str)
