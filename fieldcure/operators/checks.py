@@ -105,25 +105,6 @@ def union_issues(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def key_checks(df: DataFrame, keys: Sequence[Column], scope: Sequence[str] = ("export_id",),
-               blank_mode: str = "empty") -> DataFrame:
-    """Per scope: rows, rows with a blank key part, and distinct keys on several rows.
-
-    ``keys`` are cleaned key parts (NULL when blank). One aggregate over the
-    rows and one over the keys; both combine map-side.
-    """
-    names = [f"_k{i}" for i in range(len(keys))]
-    keyed = df.select(*scope, *[k.alias(n) for k, n in zip(keys, names)])
-    blank = F.lit(False)
-    for n in names:
-        blank = blank | F.col(n).isNull()
-    rows = keyed.groupBy(*scope).agg(F.count(F.lit(1)).alias("rows"), F.count_if(blank).alias("blank_keys"))
-    dup = (keyed.filter(~blank).groupBy(*scope, *names).agg(F.count(F.lit(1)).alias("n"))
-           .groupBy(*scope).agg(F.count_if(F.col("n") > 1).alias("duplicate_keys")))
-    return (rows.join(dup, list(scope), "left")
-            .withColumn("duplicate_keys", F.coalesce("duplicate_keys", F.lit(0)).cast("bigint")))
-
-
 def duplicate_key_rows(df: DataFrame, keys: dict[str, Column], scope: Sequence[str] = ("export_id",)) -> DataFrame:
     """(scope..., key columns..., rows) for non-blank keys on more than one row."""
     keyed = df.select(*scope, *[c.alias(n) for n, c in keys.items()])
