@@ -94,3 +94,11 @@ DEDUPE_HEADERS_SQL = _per_table(
     "CASE WHEN k = 0 THEN replace(column_name, '.', '_') ELSE replace(column_name, '.', '_') || '_' || k END AS name "
     "FROM (SELECT *, row_number() OVER (PARTITION BY lower(replace(column_name, '.', '_')) "
     "ORDER BY ordinal_position) - 1 AS k FROM " + _COLUMNS + ")")
+MAPPING_WARNINGS_SQL = """
+SELECT sheet, kobo_name, db_name FROM field_map f
+WHERE action IN ('keep', 'review') AND trim(kobo_name) <> ''
+  AND NOT EXISTS (
+    SELECT 1 FROM information_schema.columns c
+    WHERE c.column_name = f.kobo_name
+      AND c.table_name = CASE f.sheet WHEN 'household' THEN 'households' WHEN 'mother' THEN 'mothers'
+                                      WHEN 'child' THEN 'children' WHEN 'pharmacy' THEN 'pharmacy_visits' END)"""

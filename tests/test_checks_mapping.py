@@ -177,7 +177,8 @@ def test_apply_transforms_wiring(spark, sf):
 
 
 @pytest.mark.parametrize("job,sql", [(M.sanitize_headers, M.SANITIZE_HEADERS_SQL), (M.drop_unnamed, M.DROP_UNNAMED_SQL),
-                                     (M.dedupe_headers, M.DEDUPE_HEADERS_SQL)],
-                         ids=["sanitize_headers", "drop_unnamed", "dedupe_headers"])
+                                     (M.dedupe_headers, M.DEDUPE_HEADERS_SQL),
+                                     (M.mapping_warnings, M.MAPPING_WARNINGS_SQL)],
+                         ids=["sanitize_headers", "drop_unnamed", "dedupe_headers", "mapping_warnings"])
 def test_headers_match_sql_restatement(spark, sf, job, sql):
     assert_matches_sql(job(spark, sf), sf, sql)
