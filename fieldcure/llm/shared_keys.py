@@ -66,7 +66,7 @@ def repeated_elsewhere(rows: DataFrame, chunks: int, keys_of: Callable[[pa.Table
         several = every[1:][every[1:] == every[:-1]]
         several = several[np.flatnonzero(np.diff(several, prepend=~several[:1]))]
         found = [p[member(p, several)] for p in parts]
-        kept = [n for n, k in enumerate(found) if len(k)]
+        kept = np.array([n for n, k in enumerate(found) if len(k)], dtype=np.int64)
         return pa.table({"chunk": group["chunk"].take(kept).cast(pa.int32()), "keys": pa.array([pack(found[n]) for n in kept], pa.binary())})
 
     return (rows.groupBy("chunk").applyInArrow(deal, f"bucket int, {KEYS}")
