@@ -23,6 +23,8 @@ from fieldcure.llm import text_arrays as ta
 
 GRAM = 32
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
+#: What is known of a stretch: its document, the document's row in its chunk, first string and number of strings, gram and hash.
+DOC, ROW, START, COUNT, KEY, HASH = range(6)
 SPAN = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -81,18 +83,26 @@ class SuffixLevels:
         return out
 
 
+def firsts(values: np.ndarray) -> np.ndarray:
+    """Which values have not occurred further left."""
+    out = np.zeros(len(values), dtype=bool)
+    out[np.unique(values, return_index=True)[1]] = True
+    return out
+
+
 def in_order(group: pa.Table) -> pa.Table:
     return group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def remove_seen(docs: DataFrame, size: int = 100, chunk_bytes: int = 8_000_000, batch: int = 100_000) -> DataFrame:
+def remove_seen(docs: DataFrame, size: int = 100, chunk_bytes: int = 8_000_000, batch: int = 100_000, most_indexed: int = 500_000) -> DataFrame:
     """Each document without text that occurred earlier: doc_id, n_bytes, removed (maximal runs of bytes), kept (the other bytes).
 
     ``docs`` has doc_id and text; other columns are ignored. Texts count as UTF-8
     bytes, null as empty, and strings never cross texts. Every byte goes that lies
     in a string of ``size`` bytes (over 39) which also starts earlier: in a smaller
     doc_id or further left in the same text. Of repeated rows the first stays.
-    Tasks hold about ``chunk_bytes`` of text.
+    Tasks hold about ``chunk_bytes`` of text; they index ``most_indexed`` strings
+    at a time, in batches of ``batch``.
     """
     rows, chunks = sk.in_chunks(docs, chunk_bytes)
 
@@ -106,27 +116,24 @@ def remove_seen(docs: DataFrame, size: int = 100, chunk_bytes: int = 8_000_000,
         blocks = [(t, *least_grams(t, size)) for t in ta.blocks(group["text"])]
         every = np.sort(np.concatenate([np.empty(0, dtype=np.uint64), *(b[2] for b in blocks)]))
         repeated = np.union1d(sk.gathered(found), every[1:][every[1:] == every[:-1]])
-        places, texts, keys, hashes, row = [], [], [], [], 0
+        places, texts, row = [], [], 0
         for block, least, _ in blocks:
             cuts = np.flatnonzero(np.diff(least, prepend=np.uint64(0), append=np.uint64(0)))
             start, end = cuts[:-1], cuts[1:]
             real = sk.member(least[start], repeated) & (least[start] > 0) if len(start) else np.zeros(0, dtype=bool)
             start, end = start[real], end[real]
             owner = np.searchsorted(block.offsets, start, side="right") - 1
-            places.append(np.stack([doc_ids[row + owner], row + owner, start - block.offsets[owner], end - start], axis=1))
-            keys.append(least[start])
-            hashes.append(ta.hash_spans(block.data, start, end + size - 1))
+            hashed = ta.hash_spans(block.data, start, end + size - 1).view(np.int64)
+            places.append(np.stack([doc_ids[row + owner], row + owner, start - block.offsets[owner], end - start, least[start].view(np.int64), hashed], axis=1))
             held = block.data.tobytes()
             texts += [held[a:b] for a, b in zip(start.tolist(), (end + size - 1).tolist(), strict=True)]
             row += len(block)
         if not texts:
             return pa.table({"part": pa.array([], pa.int32()), "chunk": pa.array([], pa.int32()), "places": pa.array([], pa.binary()), "stretches": pa.array([], pa.list_(pa.binary()))})
-        places, keys, hashes = np.concatenate(places), np.concatenate(keys), np.concatenate(hashes)
-        _, firsts = np.unique(hashes, return_index=True)
-        fresh = np.zeros(len(hashes), dtype=bool)
-        fresh[firsts] = True
+        places = np.concatenate(places)
         # Of equal stretches only the first is sent: the others have occurred before.
-        part = (((keys >> np.uint64(32)) * np.uint64(chunks)) >> np.uint64(32)).astype(np.int64)
+        fresh = firsts(places[:, HASH])
+        part = (((places[:, KEY].view(np.uint64) >> np.uint64(32)) * np.uint64(chunks)) >> np.uint64(32)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         groups = np.split(order, np.flatnonzero(np.diff(part[order])) + 1)
         return pa.table({"part": pa.array([part[g[0]] for g in groups], pa.int32()),
@@ -136,35 +143,42 @@ def remove_seen(docs: DataFrame, size: int = 100, chunk_bytes: int = 8_000_000,
 
     def scan(group: pa.Table) -> pa.Table:
         """Which strings occurred before, by chunk: row in the chunk, first start and number of starts."""
-        tables = [np.frombuffer(p.as_py(), dtype=np.int64).reshape(-1, 4) for p in group["places"]]
+        tables = [np.frombuffer(p.as_py(), dtype=np.int64).reshape(-1, 6) for p in group["places"]]
         places = np.concatenate(tables)
         chunk = np.repeat(group["chunk"].to_numpy(), [len(t) for t in tables])
         texts = [t for s in group["stretches"] for t in s.as_py()]
-        index, out = SuffixLevels(), []
-        sent = np.array([len(t) > 0 for t in texts])
-        out.append(np.column_stack([chunk, places[:, 1:]])[~sent])
-        order = np.lexsort((places[:, 2], places[:, 1], places[:, 0]))
-        order = order[sent[order]]
-        counts = np.cumsum(places[order, 3])
-        for some in np.split(order, np.searchsorted(counts, np.arange(batch, counts[-1] if len(counts) else 0, batch))):
-            if not len(some):
-                continue
-            data = np.frombuffer(b"".join(texts[i] for i in some), dtype=np.uint8)
-            n = places[some, 3]
-            begin = np.cumsum(n + size - 1) - (n + size - 1)
-            which = np.repeat(np.arange(len(some)), n)
-            inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            strings = np.ndarray((len(data) - size + 1,), dtype=f"S{size}", buffer=data, strides=(1,))[begin[which] + inner]
-            seen = index.add(strings)
-            edges = np.flatnonzero(seen & ~(np.roll(seen, 1) & (inner > 0)))
-            stops = np.flatnonzero(seen & ~(np.roll(seen, -1) & (np.roll(inner, -1) > 0)))
-            at = some[which[edges]]
-            out.append(np.column_stack([chunk[at], places[at, 1], places[at, 2] + inner[edges], stops - edges + 1]))
+        order = np.lexsort((places[:, START], places[:, ROW], places[:, DOC]))
+        fresh = np.zeros(len(order), dtype=bool)
+        fresh[order] = firsts(places[order, HASH])
+        out = [np.column_stack([chunk, places[:, [ROW, START, COUNT]]])[~fresh]]
+        order = order[fresh[order]]
+        # Equal strings have equal grams, so an index need only cover some of the grams at a time.
+        shares = 1 + int(places[order, COUNT].sum()) // most_indexed
+        share = places[order, KEY].view(np.uint64) % np.uint64(shares)
+        for n in range(shares):
+            index, mine = SuffixLevels(), order[share == n]
+            counts = np.cumsum(places[mine, COUNT])
+            for some in np.split(mine, np.searchsorted(counts, np.arange(batch, counts[-1] if len(counts) else 0, batch))):
+                if len(some):
+                    at, first, length = seen_strings(index, [texts[i] for i in some], places[some, COUNT])
+                    at = some[at]
+                    out.append(np.column_stack([chunk[at], places[at, ROW], places[at, START] + first, length]))
         out = np.concatenate(out)
         out = out[np.argsort(out[:, 0], kind="stable")]
         groups = [g for g in np.split(out, np.flatnonzero(np.diff(out[:, 0])) + 1) if len(g)]
         return pa.table({"chunk": pa.array([g[0, 0] for g in groups], pa.int32()), "keys": pa.array([g[:, 1:].tobytes() for g in groups], pa.binary())})
 
+    def seen_strings(index: SuffixLevels, some: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Adds a batch of stretches to the index; returns the runs of strings seen before: stretch, first string, length."""
+        data = np.frombuffer(b"".join(some), dtype=np.uint8)
+        which = np.repeat(np.arange(len(some)), counts)
+        inner = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
+        strings = np.ndarray((len(data) - size + 1,), dtype=f"S{size}", buffer=data, strides=(1,))[which * (size - 1) + np.arange(len(which))]
+        seen = index.add(strings)
+        edges = np.flatnonzero(seen & ~(np.roll(seen, 1) & (inner > 0)))
+        stops = np.flatnonzero(seen & ~(np.roll(seen, -1) & (np.roll(inner, -1) > 0)))
+        return which[edges], inner[edges], stops - edges + 1
+
     def cut(group: pa.Table, found: pa.Table) -> pa.Table:
         group = in_order(group)
         seen = np.concatenate([np.empty((0, 3), dtype=np.int64), *(np.frombuffer(k.as_py(), dtype=np.int64).reshape(-1, 3) for k in found["keys"])])
