@@ -39,7 +39,7 @@ def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 def least_grams(texts: ta.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     """For the string of ``size`` bytes from each position, the smallest hash of its grams (0 where it leaves its text);
-    and the hash of every gram that is smallest in some string."""
+    and of every gram that is smallest in some string, its hash mixed anew (smallest hashes lie close together)."""
     n = int(texts.offsets[-1])
     if n < size:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64)
@@ -50,7 +50,7 @@ def least_grams(texts: ta.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     least = sliding(np.minimum, grams, width)
     for end in texts.offsets[1:]:
         least[max(0, end - size + 1):end] = 0
-    return least, grams[grams == sliding(np.maximum, np.pad(least, width - 1), width)]
+    return least, ta.mix(grams[grams == sliding(np.maximum, np.pad(least, width - 1), width)])
 
 
 class SuffixLevels:
@@ -119,12 +119,12 @@ def remove_seen(docs: DataFrame, size: int = 100, chunk_bytes: int = 8_000_000,
         places, texts, row = [], [], 0
         for block, least, _ in blocks:
             cuts = np.flatnonzero(np.diff(least, prepend=np.uint64(0), append=np.uint64(0)))
-            start, end = cuts[:-1], cuts[1:]
-            real = sk.member(least[start], repeated) & (least[start] > 0) if len(start) else np.zeros(0, dtype=bool)
-            start, end = start[real], end[real]
+            keys = ta.mix(least[cuts[:-1]])
+            real = sk.member(keys, repeated) & (keys > 0)
+            start, end, keys = cuts[:-1][real], cuts[1:][real], keys[real]
             owner = np.searchsorted(block.offsets, start, side="right") - 1
             hashed = ta.hash_spans(block.data, start, end + size - 1).view(np.int64)
-            places.append(np.stack([doc_ids[row + owner], row + owner, start - block.offsets[owner], end - start, least[start].view(np.int64), hashed], axis=1))
+            places.append(np.stack([doc_ids[row + owner], row + owner, start - block.offsets[owner], end - start, keys.view(np.int64), hashed], axis=1))
             held = block.data.tobytes()
             texts += [held[a:b] for a, b in zip(start.tolist(), (end + size - 1).tolist(), strict=True)]
             row += len(block)
