@@ -1,0 +1,41 @@
+"""Connected components of very large graphs, and checkpoints in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldcure.session import shared_dir
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared checkpoint folder, so lost executors cost no recomputation."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return rows.checkpoint()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The component of every id in ``links`` (a, b): id, component (its smallest id).
+
+    Ids hang themselves under smaller neighbours, in alternate rounds for larger
+    and smaller ones, until every id hangs under the smallest of its component.
+    Minima are aggregated before each join, so an id with very many links is not
+    gathered in one task. Links of an id to itself and repeated links are allowed.
+    """
+    tree = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
+    state = None
+    while True:
+        both = tree.unionAll(tree.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        tree = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = tree.groupBy("a").agg(F.min("b").alias("m"))
+        tree = saved(tree.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                     .unionAll(least.select("a", F.col("m").alias("b"))).distinct())
+        now = tree.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return tree.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(
+        tree.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
