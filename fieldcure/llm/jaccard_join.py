@@ -83,17 +83,17 @@ def walked(docs: DataFrame, size: int, runs: range, depth: int) -> DataFrame:
 
 def leaves(sets: DataFrame, runs: range, depth: int, most: int) -> DataFrame:
     """Where each set's walks end, if not alone after one step: rep, run, leaf, depth, sets (in the leaf). A leaf has up to ``most`` sets, or the last depth."""
-    on = sets.select("rep", F.posexplode(F.array(*[F.slice("paths", n * depth + 1, depth) for n in range(len(runs))])).alias("run", "nodes"))
-    on = on.withColumn("run", F.col("run") + runs.start)
-    ended = []
+    on, ended = None, []
     for level in range(1, depth + 1):
-        on = on.withColumn("leaf", F.element_at("nodes", level))
+        nodes = F.array(*[F.element_at("paths", n * depth + level) for n in range(len(runs))])
+        here = sets.select("rep", F.posexplode(nodes).alias("run", "leaf")).withColumn("run", F.col("run") + runs.start)
+        here = here.join(on, ["rep", "run"]) if on else here
         # Most sets are alone at once and need no more care; one left alone further down may have lost a partner.
-        sizes = on.groupBy("leaf").agg(F.count("*").alias("sets")).filter(F.col("sets") > int(level == 1))
-        on = saved(on.join(sizes, "leaf"))
+        sizes = here.groupBy("leaf").agg(F.count("*").alias("sets")).filter(F.col("sets") > int(level == 1))
+        here = saved(here.join(sizes, "leaf"))
         last = F.lit(level == depth) | (F.col("sets") <= most)
-        ended.append(on.filter(last).select("rep", "run", "leaf", F.lit(level).alias("depth"), "sets"))
-        on = on.filter(~last).drop("leaf", "sets")
+        ended.append(here.filter(last).select("rep", "run", "leaf", F.lit(level).alias("depth"), "sets"))
+        on = here.filter(~last).select("rep", "run")
         if on.isEmpty():
             break
     out = ended[0]
@@ -160,7 +160,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
 
 def compared(docs: DataFrame, sets: DataFrame, ends: DataFrame, size: int, similarity: float, most: int, runs: int) -> DataFrame:
     """Direct links and a group label per set and leaf: rep, links (weighted by copies), label."""
-    walks = ends.filter("sets > 1").groupBy("rep").agg(F.collect_list(F.struct("run", "leaf", "sets")).alias("ends")).join(sets.select("rep", "copies", "grams"), "rep")
+    ends = ends.filter("sets > 1")
+    # Alike sets meet again and again: of leaves with the same sets only the first is compared.
+    same = [F.bit_xor(F.xxhash64("rep", F.lit(k))).alias(f"s{k}") for k in (1, 2)]
+    first = (ends.groupBy("leaf").agg(F.min("run").alias("run"), F.count("*").alias("n"), *same)
+             .groupBy("n", "s1", "s2").agg(F.min(F.struct("run", "leaf"))["leaf"].alias("leaf")))
+    walks = ends.join(first, "leaf", "left_semi").groupBy("rep").agg(F.collect_list(F.struct("run", "leaf", "sets")).alias("ends")).join(sets.select("rep", "copies", "grams"), "rep")
     walks = saved(walks)
     volume = walks.agg(F.sum(F.col("grams") * F.size("ends") * 8)).first()[0] or 0
     shares = max(1, volume // 8_000_000)
@@ -213,7 +218,8 @@ def compared(docs: DataFrame, sets: DataFrame, ends: DataFrame, size: int, simil
         out = np.concatenate(out)
         return pa.table({"rep": out[:, 0], "links": out[:, 1], "label": out[:, 2]})
 
-    rows = docs.join(walks.select(F.col("rep").alias("doc_id"), "copies", "ends"), "doc_id").dropDuplicates(["doc_id"])
+    # The walks grow with the documents, so they are never broadcast.
+    rows = docs.join(walks.select(F.col("rep").alias("doc_id"), "copies", "ends").hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     return (rows.mapInArrow(deal, "share int, leaf long, pair long, own int, run int, rep long, copies long, met binary, grams binary")
             .groupBy("share").applyInArrow(compare, FOUND))
 
