@@ -81,11 +81,14 @@ def walked(docs: DataFrame, size: int, runs: range, depth: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, k1 long, k2 long, grams long, paths array<long>")
 
 
-def leaves(sets: DataFrame, runs: range, depth: int, most: int) -> DataFrame:
-    """Where each set's walks end, if not alone after one step: rep, run, leaf, depth, sets (in the leaf). A leaf has up to ``most`` sets, or the last depth."""
+def leaves(sets: DataFrame, held: range, runs: range, depth: int, most: int) -> DataFrame:
+    """Where each set's walks end, if not alone after one step: rep, run, leaf, depth, sets (in the leaf).
+
+    ``sets`` hold the paths of the runs ``held``. A leaf has up to ``most`` sets, or the last depth.
+    """
     on, ended = None, []
     for level in range(1, depth + 1):
-        nodes = F.array(*[F.element_at("paths", n * depth + level) for n in range(len(runs))])
+        nodes = F.array(*[F.element_at("paths", (run - held.start) * depth + level) for run in runs])
         here = sets.select("rep", F.posexplode(nodes).alias("run", "leaf")).withColumn("run", F.col("run") + runs.start)
         here = here.join(on, ["rep", "run"]) if on else here
         # Most sets are alone at once and need no more care; one left alone further down may have lost a partner.
@@ -133,21 +136,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     batch = math.ceil(math.log(1 - recall) / math.log(1 - similarity))
-    runs = range(batch)
-    signed = saved(walked(docs, size, runs, depth))
+    # Paths of a second batch of runs are cheap now and save reading the texts again for sets that need it.
+    runs, held = range(batch), range(2 * batch)
+    signed = saved(walked(docs, size, held, depth))
     sets = signed.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("paths").alias("paths"))
-    sets = saved(sets)
-    ends = leaves(sets, runs, depth, most)
+    walking = sets = saved(sets)
+    ends = leaves(sets, held, runs, depth, most)
     # Runs go on for sets that ended so deep that a partner may have left them on the way.
     missed = F.exp(F.sum(F.log(1 - F.pow(F.lit(similarity), F.col("depth")))))
     while True:
         deep = ends.groupBy("rep").agg((missed * F.pow(F.lit(1 - similarity), F.lit(runs.stop) - F.count("*"))).alias("missed"))
-        deep = saved(deep.filter(F.col("missed") > 1 - recall).select(F.col("rep").alias("doc_id")))
+        deep = saved(deep.filter(F.col("missed") > 1 - recall).select("rep"))
         if deep.isEmpty():
             break
         runs = range(runs.stop, runs.stop + batch)
-        again = walked(docs.join(deep, "doc_id", "left_semi"), size, runs, depth).withColumnRenamed("doc_id", "rep")
-        ends = ends.unionAll(leaves(saved(again.dropDuplicates(["rep"])), runs, depth, most))
+        if runs.stop > held.stop:
+            held = range(runs.start, runs.start + 2 * batch)
+            again = docs.join(deep.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi")
+            walking = saved(walked(again, size, held, depth).withColumnRenamed("doc_id", "rep").dropDuplicates(["rep"]))
+        ends = ends.unionAll(leaves(walking.join(deep, "rep", "left_semi"), held, runs, depth, most))
     found = saved(compared(docs, sets, ends, size, similarity, most, runs.stop))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("rep").alias("a"), F.col("label").alias("b"))).withColumnRenamed("id", "rep")
