@@ -21,7 +21,6 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Bytes of words in lower case, spaces for all others.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
-SCANNED = "doc_id long, text string, n_words long, hit_words array<int>, items array<long>"
 
 
 def words(text: str) -> list[bytes]:
@@ -77,12 +76,21 @@ def scan_for(windows: dict[str, list[int]]):
                     hits[n] = sorted({*hits[n], *(w for a, (_, (size, _)) in zip(after.tolist(), ends, strict=True) for w in range(a - size, a))})
                     items[n] = sorted({*items[n], *(i for _, (_, held) in ends for i in held)})
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text"], pa.array(counts, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.int64()))],
-                names=["doc_id", "text", "n_words", "hit_words", "items"])
+                [batch["row"], batch["text"], pa.array(counts, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.int64()))],
+                names=["row", "text", "n_words", "hit_words", "items"])
 
     return scan
 
 
+def scanned(docs: DataFrame, items: DataFrame, size: int, most_words: int) -> DataFrame:
+    """Each document as a struct, with its text, words and hits."""
+    rows = docs.select(F.struct("*").alias("row"), "text", F.lit(0).cast("long").alias("n_words"),
+                       F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<long>").alias("items"))
+    for windows in automata(items, size, most_words):
+        rows = rows.mapInArrow(scan_for(windows), rows.schema)
+    return rows
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, size: int = 10, most_words: int = 200_000) -> DataFrame:
     """Benchmark passages in each document: doc_id, text, n_words, hit_words (numbers of the words hit), items (their item_ids).
 
@@ -92,11 +100,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = 10, most_words: in
     count once. An automaton holds about ``most_words`` windows; larger benchmarks
     are searched by several automata in a row, so executors need bounded memory.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(0).cast("long").alias("n_words"),
-                       F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<long>").alias("items"))
-    for windows in automata(items, size, most_words):
-        rows = rows.mapInArrow(scan_for(windows), SCANNED)
-    return rows
+    found = scanned(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), items, size, most_words)
+    return found.select("row.doc_id", "text", "n_words", "hit_words", "items")
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, size: int = 10, most_words: int = 200_000) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, that hold no passage of ``items``; searched as by ``find_leaks``."""
+    return scanned(docs, items, size, most_words).filter(F.size("hit_words") == 0).select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ _KEY = np.uint64((1 << (8 * GRAM_BYTES)) - 1)
 #: Non-ASCII bytes and a-z stay, all else separates words.
 LETTERS = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], dtype=np.uint8)
 HASHES = 3
+ASCII_LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 
 
 def letter_grams(column: pa.Array) -> Iterator[tuple[ta.Texts, np.ndarray]]:
@@ -83,11 +84,12 @@ def fit_filters(docs: DataFrame, sample_bytes: int = 4_000_000, least_share: flo
 
     About ``sample_bytes`` of text are used per language, picked by a hash of
     doc_id. N-grams rarer than ``least_share`` of a language's text are left out.
+    Without any such row no language is known.
     """
     docs = docs.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
     sizes = {r.lang: r.n for r in docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).collect()}
     if not sizes:
-        raise ValueError("no text with a language to learn from")
+        return Filters.build({})
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_bytes / max(1, n)))])
     sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
@@ -101,33 +103,49 @@ def fit_filters(docs: DataFrame, sample_bytes: int = 4_000_000, least_share: flo
     return Filters.build({k: np.empty(0, dtype=np.uint64) for k in sizes} | {r.lang: np.frombuffer(r.grams, dtype=np.uint64) for r in rows})
 
 
+def best_languages(column: pa.Array, filters: Filters) -> tuple[list[str], np.ndarray]:
+    """The language and score of each text."""
+    names, scores = [], np.zeros(len(column))
+    for texts, grams in letter_grams(column) if filters.languages else ():
+        shares = filters.shares(texts, grams)
+        best = shares.argmax(axis=1)
+        plain = np.add.reduceat(ASCII_LETTERS[texts.data].astype(np.int64), texts.offsets[:-1]) > 0
+        for n, has_letter in enumerate(plain):
+            known = has_letter or any(map(str.isalpha, column[texts.first_row + n].as_py() or ""))
+            names.append(filters.languages[best[n]] if known else UNDETERMINED)
+            scores[texts.first_row + n] = shares[n, best[n]] if known else 0
+    return names or [UNDETERMINED] * len(column), scores
+
+
 def identify_languages(docs: DataFrame, filters: Filters) -> DataFrame:
     """Each document's language by whole text: doc_id, lang_pred, score (0 to 1: share of its n-grams that the language contains).
 
     ``docs`` has doc_id and text; other columns are ignored. A text that is null
-    or has no letter is ``und`` with score 0. On a tie the first language in
-    alphabetical order wins. Repeated rows are predicted each for itself.
+    or has no letter is ``und`` with score 0, and so is every text if no language
+    is known. On a tie the first language in alphabetical order wins. Repeated
+    rows are predicted each for itself.
     """
-    ascii_letters = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = [], []
-            for texts, grams in letter_grams(batch["text"]):
-                shares = filters.shares(texts, grams)
-                best = shares.argmax(axis=1)
-                plain = np.add.reduceat(ascii_letters[texts.data].astype(np.int64), texts.offsets[:-1]) > 0
-                for n, has_letter in enumerate(plain):
-                    known = has_letter or any(map(str.isalpha, batch["text"][texts.first_row + n].as_py() or ""))
-                    names.append(filters.languages[best[n]] if known else UNDETERMINED)
-                    scores.append(float(shares[n, best[n]]) if known else 0.0)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             names=["doc_id", "lang_pred", "score"])
+            names, scores = best_languages(batch["text"], filters)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def in_known_languages(docs: DataFrame, filters: Filters, least_score: float = 0.1) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text is in a known language with at least ``least_score``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, scores = best_languages(batch["text"], filters)
+            yield batch.filter(pa.array((np.array(names, dtype=object) != UNDETERMINED) & (scores >= least_score), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> F.Column:
     """Whether a document is kept from learning: one in four, by a checksum of its id."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(4)) == 2

@@ -85,6 +85,7 @@ def fit_weights(labelled: DataFrame, most_rows: int = 20_000, shards: int = 4) -
 
     About ``most_rows`` rows are used, picked by a hash of doc_id. Each shard of
     them is learned by a task of its own, and the shards' weights are averaged.
+    Without any such row all weights are zero, which scores every text 0.5.
     """
     labelled = labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")).filter("label in (0, 1)")
     total = max(1, labelled.count())
@@ -98,7 +99,7 @@ def fit_weights(labelled: DataFrame, most_rows: int = 20_000, shards: int = 4) -
     found = (labelled.filter(picked).withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(shards)))
              .groupBy("shard").applyInArrow(learn, "weights binary").collect())
     if not found:
-        raise ValueError("no labelled text to learn from")
+        return np.zeros(SLOTS + 1, dtype=np.float32)
     return np.mean([np.frombuffer(r.weights, dtype=np.float32) for r in found], axis=0)
 
 
