@@ -21,17 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcure.llm import text_arrays as ta
+
 ENCODED = "doc_id long, ids binary"
 #: Consecutive tokens that must agree on each side of a join.
 AGREE = 4
 
 
 class Codec:
-    """A tokenizer file of the tokenizers library, with a bounded memory of encoded stretches."""
+    """A tokenizer file of the tokenizers library, with a bounded memory of encoded stretches: the latest and those before."""
 
     _open: dict[str, Codec] = {}
 
-    def __init__(self, path: str, most_known: int = 600_000):
+    def __init__(self, path: str, most_known: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -39,6 +41,7 @@ class Codec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.most_known = most_known
         self.plain = self.tokenizer.decoder is None
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
@@ -53,10 +56,12 @@ class Codec:
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         parts = text.replace("\n", " ").split(" ")
-        known = self.known
-        if len(known) > self.most_known:
-            known.clear()
+        if len(self.known) > self.most_known:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
         new = [p for p in set(parts) if p not in known]
+        known.update((p, older[p]) for p in new if p in older)
+        new = [p for p in new if p not in known]
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             known[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
         out = b"".join(map(known.__getitem__, parts))
@@ -128,13 +133,13 @@ def encode_documents(docs: DataFrame, tokenizer: str, piece_chars: int = 20_000)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.of(tokenizer)
-        for batch in batches:
+        for batch in ta.small(batches):
             ids = [codec.encode(t.as_py()) for t in batch["text"]]
             kept = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in kept), pa.array(ids, pa.binary())], names=[*kept, "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small(batches):
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py()
                 parts = [text[i:i + piece_chars] for i in range(0, len(text), piece_chars)]
@@ -143,7 +148,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, piece_chars: int = 20_000)
 
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.of(tokenizer)
-        for batch in batches:
+        for batch in ta.small(batches):
             ids = [codec.encode(t.as_py()) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], names=[*batch.schema.names, "ids"])
 
@@ -168,11 +173,9 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.of(tokenizer)
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                texts = [None if i is None else codec.decode(i) for i in part["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "decoded"])
+        for batch in ta.small(batches):
+            texts = [None if i is None else codec.decode(i) for i in batch["ids"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, decoded string")
 
@@ -182,7 +185,7 @@ def round_trip(docs: DataFrame, tokenizer: str, piece_chars: int = 20_000) -> Da
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.of(tokenizer)
-        for batch in batches:
+        for batch in ta.small(batches):
             ids = batch["ids"].to_pylist()
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"],

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcure.llm import text_arrays as ta
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Bytes of words in lower case, spaces for all others.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -63,7 +65,7 @@ def scan_for(windows: dict[str, list[int]]):
                 machine.add_word(window, (window.count(" ") - 1, items))
             machine.make_automaton()
             built.append(machine if windows else None)
-        for batch in batches:
+        for batch in ta.small(batches):
             counts, hits, items = [], batch["hit_words"].to_pylist(), batch["items"].to_pylist()
             for n, text in enumerate(batch["text"]):
                 found = words(text.as_py() or "")

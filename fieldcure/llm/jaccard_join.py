@@ -64,7 +64,7 @@ def walked(docs: DataFrame, size: int, runs: range, depth: int) -> DataFrame:
     """Each document's set: doc_id, k1 and k2 (equal for equal sets only), grams (their number), paths (depths of all runs in a row)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small(batches):
             row = 0
             for grams, cuts in gram_sets(batch["text"], size):
                 full = np.flatnonzero(np.diff(cuts))
@@ -179,7 +179,7 @@ def compared(docs: DataFrame, sets: DataFrame, ends: DataFrame, size: int, simil
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each set once per leaf; in a leaf of several blocks once for every pair of blocks with its own."""
-        for batch in batches:
+        for batch in ta.small(batches):
             row = 0
             for grams, cuts in gram_sets(batch["text"], size):
                 out = []

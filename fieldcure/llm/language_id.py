@@ -127,7 +127,7 @@ def identify_languages(docs: DataFrame, filters: Filters) -> DataFrame:
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small(batches):
             names, scores = best_languages(batch["text"], filters)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
 
@@ -139,7 +139,7 @@ def in_known_languages(docs: DataFrame, filters: Filters, least_score: float = 0
     """The rows of ``docs``, all columns unchanged, whose text is in a known language with at least ``least_score``."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small(batches):
             names, scores = best_languages(batch["text"], filters)
             yield batch.filter(pa.array((np.array(names, dtype=object) != UNDETERMINED) & (scores >= least_score), pa.bool_()))
 

@@ -111,7 +111,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small(batches):
             scores = [np.empty(0)]
             for texts in ta.blocks(batch["text"]):
                 owner, slot, value = word_features(texts)

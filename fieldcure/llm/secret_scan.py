@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcure.llm import text_arrays as ta
+
 #: Order in which kinds are listed where spans start together.
 KINDS = ("assign", "access", "hex", "entropy")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -82,7 +84,7 @@ def scan_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
-        for batch in batches:
+        for batch in ta.small(batches):
             found = [[dict(zip(("start", "end", "kind"), s, strict=True)) for s in find_secrets(t.as_py() or "", allowed)]
                      for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], names=["doc_id", "secrets"])
@@ -105,7 +107,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The same rows and columns with every secret in ``text`` replaced by ``mask``; null texts stay null."""
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small(batches):
             at = batch.schema.get_field_index("text")
             texts = pa.array([None if t.as_py() is None else redact(t.as_py(), mask) for t in batch["text"]], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:at], texts, *batch.columns[at + 1:]], names=batch.schema.names)

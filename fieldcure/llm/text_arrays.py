@@ -7,7 +7,7 @@ how many rows an Arrow batch holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,14 @@ class Texts:
         return Texts(table[self.data], self.offsets, self.first_row)
 
 
+def small(batches: Iterable[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most_bytes``, so that what a task derives from a batch stays small."""
+    for batch in batches:
+        rows = max(1, len(batch) * most_bytes // max(1, batch.nbytes))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def blocks(column: pa.Array | pa.ChunkedArray, most_bytes: int = 1 << 20) -> Iterator[Texts]:
     """The column's texts in blocks of about ``most_bytes``; a longer text is a block of its own. Null counts as empty."""
     for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
