@@ -25,17 +25,20 @@ def components(links: DataFrame) -> DataFrame:
     gathered in one task. Links of an id to itself and repeated links are allowed.
     """
     tree = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
-    state = None
-    while True:
-        both = tree.unionAll(tree.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        tree = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    while not is_flat(tree):
+        both = tree.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("m"))
+        tree = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = tree.groupBy("a").agg(F.min("b").alias("m"))
-        tree = saved(tree.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                     .unionAll(least.select("a", F.col("m").alias("b"))).distinct())
-        now = tree.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+        # The link of an id to its smallest neighbour stays, the others move on to that neighbour.
+        moved = F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
+        tree = saved(tree.join(least, "a").select(moved.alias("a"), F.col("m").alias("b")).distinct())
     return tree.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(
         tree.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+
+
+def is_flat(tree: DataFrame) -> bool:
+    """Whether every id hangs under one other at most, and none that has ids under it hangs under another."""
+    ends = tree.select(F.inline(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                        F.struct(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1 and up > 0").isEmpty()

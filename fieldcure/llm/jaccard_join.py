@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,21 +62,23 @@ def walk(grams: np.ndarray, cuts: np.ndarray, run: int, depth: int) -> np.ndarra
 
 
 def walked(docs: DataFrame, size: int, runs: range, depth: int) -> DataFrame:
-    """Each document's set: doc_id, k1 and k2 (equal for equal sets only), grams (their number), paths (depths of all runs in a row)."""
+    """Each document's set: doc_id, k1 and k2 (equal for equal sets only, null for empty ones), grams (their number), paths (depths of all runs in a row)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.small(batches):
             row = 0
             for grams, cuts in gram_sets(batch["text"], size):
-                full = np.flatnonzero(np.diff(cuts))
-                if len(full):
-                    cut = np.append(cuts[full], cuts[-1])
-                    keys = [np.add.reduceat(ta.mix(grams + np.uint64(k)), cut[:-1]).view(np.int64) for k in (1, 2)]
+                sizes, full = np.diff(cuts), np.diff(cuts) > 0
+                cut = np.append(cuts[:-1][full], cuts[-1])
+                keys, width = np.zeros((2, len(sizes)), dtype=np.int64), depth * len(runs)
+                paths = np.empty((0, width), dtype=np.int64)
+                if full.any():
+                    keys[:, full] = [np.add.reduceat(ta.mix(grams + np.uint64(k)), cut[:-1]).view(np.int64) for k in (1, 2)]
                     paths = np.concatenate([walk(grams, cut, run, depth) for run in runs], axis=1).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].take(pa.array(row + full)), *map(pa.array, keys), pa.array(np.diff(cut)),
-                         pa.ListArray.from_arrays(np.arange(0, paths.size + 1, paths.shape[1], dtype=np.int32), pa.array(paths.ravel()))],
-                        names=["doc_id", "k1", "k2", "grams", "paths"])
+                places = np.append(0, np.cumsum(full * width)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(row, len(sizes)), *(pa.array(k, mask=~full) for k in keys), pa.array(sizes),
+                     pa.ListArray.from_arrays(places, pa.array(paths.ravel()))], names=["doc_id", "k1", "k2", "grams", "paths"])
                 row += len(cuts) - 1
 
     return docs.mapInArrow(sign, "doc_id long, k1 long, k2 long, grams long, paths array<long>")
@@ -99,10 +102,13 @@ def leaves(sets: DataFrame, held: range, runs: range, depth: int, most: int) ->
         on = here.filter(~last).select("rep", "run")
         if on.isEmpty():
             break
-    out = ended[0]
-    for more in ended[1:]:
-        out = out.unionAll(more)
-    return out
+    return together(ended)
+
+
+def together(parts: list[DataFrame]) -> DataFrame:
+    """All rows of several tables, in no more tasks than one shuffle has."""
+    out = reduce(DataFrame.unionAll, parts)
+    return out.coalesce(int(out.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def alike(grams: list[np.ndarray], similarity: float, columns: int = 4096) -> np.ndarray:
@@ -139,7 +145,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
     # Paths of a second batch of runs are cheap now and save reading the texts again for sets that need it.
     runs, held = range(batch), range(2 * batch)
     signed = saved(walked(docs, size, held, depth))
-    sets = signed.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("paths").alias("paths"))
+    sets = signed.filter("k1 is not null").groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("paths").alias("paths"))
     walking = sets = saved(sets)
     ends = leaves(sets, held, runs, depth, most)
     # Runs go on for sets that ended so deep that a partner may have left them on the way.
@@ -154,15 +160,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
             held = range(runs.start, runs.start + 2 * batch)
             again = docs.join(deep.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi")
             walking = saved(walked(again, size, held, depth).withColumnRenamed("doc_id", "rep").dropDuplicates(["rep"]))
-        ends = ends.unionAll(leaves(walking.join(deep, "rep", "left_semi"), held, runs, depth, most))
+        ends = together([ends, leaves(walking.join(deep, "rep", "left_semi"), held, runs, depth, most)])
     found = saved(compared(docs, sets, ends, size, similarity, most, runs.stop))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("rep").alias("a"), F.col("label").alias("b"))).withColumnRenamed("id", "rep")
     classes = sets.select("k1", "k2", "rep", "copies").join(links, "rep", "left").join(groups, "rep", "left")
-    classes = signed.select("doc_id", "k1", "k2").join(classes, ["k1", "k2"]).select(
-        "doc_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("class_id"))
-    wordless = docs.select("doc_id").join(classes.select("doc_id"), "doc_id", "left_anti")
-    return classes.unionAll(wordless.select("doc_id", F.lit(0).cast("long"), "doc_id"))
+    return signed.select("doc_id", "k1", "k2").join(classes, ["k1", "k2"], "left").select(
+        "doc_id", (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        F.coalesce("component", "rep", "doc_id").alias("class_id"))
 
 
 def compared(docs: DataFrame, sets: DataFrame, ends: DataFrame, size: int, similarity: float, most: int, runs: int) -> DataFrame:
