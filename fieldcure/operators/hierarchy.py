@@ -33,30 +33,30 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
 
 
 # Rows per key above which a key counts as hot, read from the session (``fieldcure.hotKeyRows``),
-# how many salts a hot key is spread over, and how many hot keys at most get salted.
+# and how many salts a hot key is spread over.
 HOT_KEY_ROWS = 1_000_000
 SALTS = 32
-MAX_HOT_KEYS = 1000
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Joins ``left`` with ``right`` (one row per key) without sending a hot key to one task.
 
-    Keys of ``left`` with more rows than ``fieldcure.hotKeyRows`` (at most
-    1,000 of them, found by one aggregate over the key columns and broadcast as
-    a bounded list) get a random salt on the left; their ``right`` rows are
-    replicated once per salt. Every left row still meets its one match, so the
+    Keys of ``left`` with more rows than ``fieldcure.hotKeyRows`` are found by one
+    aggregate over the key columns and broadcast: they number at most all rows
+    divided by that setting. Their left rows get a salt, by a hash of the row so
+    that a repeated task gives the same one; their ``right`` rows are replicated
+    once per salt. Every left row still meets its one match, so the
     result is that of the plain join. AQE alone cannot split these joins: the
     one-row-per-key side is an aggregate already partitioned by the key.
     """
     spark = left.sparkSession
     threshold = int(spark.conf.get("fieldcure.hotKeyRows", str(HOT_KEY_ROWS)))
     counts = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (counts.filter(F.col("_n") > threshold).orderBy(F.desc("_n")).limit(MAX_HOT_KEYS)
-           .select(*on, F.lit(True).alias("_hot")))
-    hot = F.broadcast(hot)
+    hot = F.broadcast(counts.filter(F.col("_n") > threshold).select(*on, F.lit(True).alias("_hot")))
+    row = [c for c in ("export_id", "row_no") if c in left.columns]
+    salt = F.pmod(F.xxhash64(*(row if len(row) == 2 else left.columns)), F.lit(SALTS)).cast("int")
     salted_left = (left.join(hot, list(on), "left")
-                   .withColumn("_salt", F.when(F.col("_hot"), (F.rand(7) * SALTS).cast("int")).otherwise(F.lit(0)))
+                   .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
                    .drop("_hot"))
     spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
     salted_right = (right.join(hot, list(on), "left").withColumn("_salt", F.explode(spread)).drop("_hot"))

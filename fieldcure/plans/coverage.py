@@ -75,8 +75,8 @@ def stage_and_audit(spark: SparkSession, folder: str, run: Run = Run(), store: T
         audits.append(freq.select(F.lit(sheet).alias("sheet"), F.lit("top_value").alias("kind"), "column",
                                   "value", "rows", "rank"))
     code_cols = {"household": F.col("household_code"),
-                 "mother": F.concat_ws(" | ", F.col("household_code"), F.col("mother_code")),
-                 "child": F.concat_ws(" | ", F.col("household_code"), F.col("child_code"))}
+                 "mother": F.concat("household_code", F.lit(" | "), "mother_code"),
+                 "child": F.concat("household_code", F.lit(" | "), "child_code")}
     for sheet, code in code_cols.items():
         dups = A.duplicate_codes(st.current(f"staged_{sheet}"), code)
         first = A.top_per_group(dups.withColumn("_g", F.lit(sheet)), ["_g"], [F.col("code")], examples)

@@ -39,7 +39,7 @@ def inherit_by_code(spark: SparkSession, folder: str) -> DataFrame:
                          ["state", "lga"]).withColumn("matched", F.lit(True))
     mothers = _t(spark, folder, "mothers").select(*ROW, clean("household_code").alias("_code"))
     out = H.left_join_keyed(mothers, hh, ["_code"])
-    return out.select(*ROW, clean("state").alias("state"), clean("lga").alias("lga"),
+    return out.select(*ROW, "state", "lga",
                       F.coalesce("matched", F.lit(False)).alias("matched"))
 
 
@@ -137,7 +137,7 @@ FROM children c LEFT JOIN p ON p.export_id = c.export_id AND p._uuid = c._submis
 
 INHERIT_BY_CODE_SQL = f"""
 WITH h AS (SELECT code, state, lga FROM (
-  SELECT {Q.clean('unique_code')} AS code, {Q.clean('states')} AS state, {Q.clean('lgas')} AS lga,
+  SELECT {Q.clean('unique_code')} AS code, {Q.strip('states')} AS state, {Q.strip('lgas')} AS lga,
          row_number() OVER (PARTITION BY {Q.clean('unique_code')} ORDER BY export_id, row_no) AS rn
   FROM households WHERE {Q.clean('unique_code')} IS NOT NULL) WHERE rn = 1)
 SELECT m.export_id, m.row_no, h.state, h.lga, h.code IS NOT NULL AS matched

@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,4 +154,9 @@ class TableStore:
         p, fs = self._fs(self.path(table))
         if not fs.exists(p):
             return None
-        return self.spark.read.parquet(self.path(table))
+        try:
+            return self.spark.read.parquet(self.path(table))
+        except AnalysisException as e:
+            if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # every append so far was empty
+                return None
+            raise

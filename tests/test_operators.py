@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from fieldcure.functions import recode as R
 from fieldcure.operators import audit as A
 from fieldcure.operators import checks as K
 from fieldcure.operators import hierarchy as H
+from fieldcure.operators import layers
 from fieldcure.operators import lookup as L
 from fieldcure.operators import rules as V
 from fieldcure.session import Run
+from fieldcure.sinks.store import TableStore
 
 
 def test_state_from_district_prefix(spark):
@@ -113,6 +117,32 @@ def test_salted_join_matches_plain_join(spark):
         spark.conf.unset("fieldcure.hotKeyRows")
 
 
+def test_salted_join_spreads_any_number_of_hot_keys(spark):
+    spark.conf.set("fieldcure.hotKeyRows", "1")
+    try:
+        left = spark.range(6000).selectExpr("id % 3000 AS k", "id AS export_id", "1 AS row_no")
+        right = spark.range(0, 3000, 2).selectExpr("id AS k", "id * 2 AS v")
+        got = H.salted_join(left, right, ["k"]).selectExpr("count(*)", "count(v)", "count_if(v = k * 2)").first()
+        assert tuple(got) == (6000, 3000, 3000)
+    finally:
+        spark.conf.unset("fieldcure.hotKeyRows")
+
+
+def test_gold_keeps_a_row_approved_before_it_was_put_on_hold(spark):
+    rows = spark.createDataFrame([("a", True, 1, 1, "old", "r"), ("a", False, 2, 1, "new", "r"), ("b", False, 1, 2, "x", "r"), ("c", True, 1, 3, "p", "r"), ("c", True, 2, 1, "q", "r")],
+                                 "root string, _approved boolean, export_id long, row_no int, answer string, _run_id string")
+    latest = layers.latest_per_key(rows, ["root", "_approved"])
+    gold, _ = layers.gold_and_restricted(SimpleNamespace(mapping=[], key=["root"]), latest)
+    assert sorted((r.root, r.answer) for r in gold.collect()) == [("a", "old"), ("c", "q")]
+    assert sorted((r.root, r.answer) for r in layers.latest_per_key(latest, ["root"]).collect()) == [("a", "new"), ("b", "x"), ("c", "q")]
+
+
+def test_only_empty_appends_read_as_no_table(spark, tmp_path):
+    store = TableStore(spark, f"file:{tmp_path}")
+    store.append(spark.range(0), "rows", "run1")
+    assert store.read_appended("rows") is None
+
+
 def test_decode_falls_back_to_a_shuffle_join_above_the_bound(spark, sf):
     frame = spark.read.parquet(f"{sf}/place_frame.parquet")
     rows = spark.read.parquet(f"{sf}/households.parquet").select("export_id", "row_no", "lgas")
