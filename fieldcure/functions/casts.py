@@ -10,51 +10,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fieldcure.functions.recode import PLAIN_DECIMAL, integer_part, local_timestamp
-from fieldcure.functions.text import clean
+from fieldcure.functions.text import clean, strip
 
 DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# Spark type names a declared storage type maps to.
-SPARK_TYPES = {
-    "string": T.StringType(),
-    "smallint": T.ShortType(),
-    "int": T.IntegerType(),
-    "bigint": T.LongType(),
-    "double": T.DoubleType(),
-    "date": T.DateType(),
-    "date_exact": T.DateType(),
-    "timestamp_ntz": T.TimestampNTZType(),
+# Declared types of mapping specs and the Spark types that store them; any other is text.
+STORAGE_TYPES = {
+    "INT": "int",
+    "SMALLINT": "smallint",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "DATE": "date",
+    "TIMESTAMP_NTZ": "timestamp_ntz",
 }
 
 
-def declared_type_name(raw: str | None) -> str:
-    """Spark type name for a free-text declared type; anything unknown is text."""
-    t = " ".join((raw or "").strip().lower().replace("_", " ").split())
-    if t in ("smallint", "small int", "int2"):
-        return "smallint"
-    if t in ("int", "integer", "int4"):
-        return "int"
-    if t in ("bigint", "big int", "int8"):
-        return "bigint"
-    if t in ("double", "double precision", "float", "float8", "real"):
-        return "double"
-    if t == "date":
-        return "date"
-    if t.startswith("timestamp"):
-        return "timestamp_ntz"
-    return "string"
-
-
-def declared_type_expr(raw: Column) -> Column:
-    """Column form of :func:`declared_type_name` for the exact names specs use."""
-    t = F.upper(F.regexp_replace(F.trim(raw), r"\s+", " "))
-    return (F.when(t == "INT", "int").when(t == "SMALLINT", "smallint").when(t == "BIGINT", "bigint")
-            .when(t == "DOUBLE", "double").when(t == "DATE", "date")
-            .when(t == "TIMESTAMP_NTZ", "timestamp_ntz").otherwise("string"))
+def storage_type(declared: str) -> str:
+    return STORAGE_TYPES.get(declared.strip().upper(), "string")
+
+
+def storage_type_column(declared: Column) -> Column:
+    """:func:`storage_type` of every row."""
+    table = F.create_map(*[F.lit(x) for pair in STORAGE_TYPES.items() for x in pair])
+    return F.coalesce(F.try_element_at(table, F.upper(strip(declared))), F.lit("string"))
 
 
 def _whole_text(s: Column) -> Column:

@@ -11,43 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fieldcure.session import Run
 
-LAYERED_ISSUE = T.StructType([
-    T.StructField("_run_id", T.StringType()),
-    T.StructField("logged_at", T.TimestampType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("layer", T.StringType()),
-    T.StructField("check_type", T.StringType()),
-    T.StructField("blocking", T.BooleanType()),
-    T.StructField("row_key", T.StringType()),
-    T.StructField("column_name", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("value_masked", T.BooleanType()),
-    T.StructField("issue", T.StringType()),
-])
-
-RULE_ISSUE = T.StructType([
-    T.StructField("_run_id", T.StringType()),
-    T.StructField("logged_at", T.TimestampType()),
-    T.StructField("sheet", T.StringType()),
-    T.StructField("row_index", T.LongType()),
-    T.StructField("row_id", T.StringType()),
-    T.StructField("rule", T.StringType()),
-    T.StructField("check_type", T.StringType()),
-    T.StructField("column_name", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("value_masked", T.BooleanType()),
-    T.StructField("issue", T.StringType()),
-])
-
 BLOCKING_CHECKS = ("blank_key", "duplicate_key", "no_parent", "completeness", "standardization")
 
-# Name fragments that mark a column as identifying a person or place.
-IDENTIFIER_HINTS = ("name", "phone", "gps", "geopoint", "latitude", "longitude", "altitude", "precision", "image")
-
 
 def issues(df: DataFrame, run: Run, table: str, layer: str, check: str, row_key: Column,
            column: Column | None = None, value: Column | None = None, text: Column | None = None,
@@ -71,29 +39,13 @@ def issues(df: DataFrame, run: Run, table: str, layer: str, check: str, row_key:
     return df.select(*cols)
 
 
-def looks_identifying(name: Column) -> Column:
-    low = F.lower(name)
-    out = F.lit(False)
-    for h in IDENTIFIER_HINTS:
-        out = out | F.coalesce(low.contains(h), F.lit(False))
-    return out
-
-
-def mask_issues(df: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
-    """Masks identifier values in issues before they are logged.
-
-    An issue is masked when its column is listed, looks identifying, or its
-    text names such a column in brackets ('[child_name] ...'). Its value and
-    any quoted text become '***' and ``value_masked`` is set.
-    """
-    named = F.regexp_extract_all(F.coalesce(F.col("issue"), F.lit("")), F.lit(r"\[([^\]]+)\]"), 1)
-    by_text = F.exists(named, lambda n: looks_identifying(n))
-    listed = F.col("column_name").isin(*identifiers) if identifiers else F.lit(False)
-    hit = F.coalesce(listed, F.lit(False)) | looks_identifying(F.coalesce(F.col("column_name"), F.lit(""))) | by_text
+def mask_issues(df: DataFrame, identifiers: Sequence[str]) -> DataFrame:
+    """Issues with the values of the named columns shown as '***', in their text too."""
+    hit = F.coalesce(F.col("column_name").isin(*identifiers), F.lit(False)) & F.col("value").isNotNull()
     return df.withColumns({
-        "value": F.when(hit & F.col("value").isNotNull(), F.lit("***")).otherwise(F.col("value")),
-        "issue": F.when(hit, F.regexp_replace("issue", r"'[^']*'", "'***'")).otherwise(F.col("issue")),
-        "value_masked": hit | F.col("value_masked"),
+        "issue": F.when(hit, F.replace("issue", "value", F.lit("***"))).otherwise(F.col("issue")),
+        "value": F.when(hit, F.lit("***")).otherwise(F.col("value")),
+        "value_masked": F.col("value_masked") | hit,
     })
 
 

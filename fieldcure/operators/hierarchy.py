@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldcure.functions.text import clean, household_root_key, is_approved, repeat_root_key, strip
@@ -37,33 +37,49 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
 HOT_KEY_ROWS = 1_000_000
 SALTS = 32
 
+# The columns by which repeat rows name their submission's row.
+SUBMISSION = ["export_id", "_submission_uuid"]
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[Row]:
+    """Keys held by more than ``fieldcure.hotKeyRows`` of the rows, by one aggregate over the key columns.
+
+    They number at most all rows divided by that setting. Joins of one table on
+    one key share the list: take it from the table's raw rows and pass it on.
+    """
+    threshold = int(rows.sparkSession.conf.get("fieldcure.hotKeyRows", str(HOT_KEY_ROWS)))
+    counts = rows.select(*on).dropna().groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > threshold).select(*on).collect()
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left",
+                hot: list[Row] | None = None) -> DataFrame:
     """Joins ``left`` with ``right`` (one row per key) without sending a hot key to one task.
 
-    Keys of ``left`` with more rows than ``fieldcure.hotKeyRows`` are found by one
-    aggregate over the key columns and broadcast: they number at most all rows
-    divided by that setting. Their left rows get a salt, by a hash of the row so
-    that a repeated task gives the same one; their ``right`` rows are replicated
-    once per salt. Every left row still meets its one match, so the
-    result is that of the plain join. AQE alone cannot split these joins: the
-    one-row-per-key side is an aggregate already partitioned by the key.
+    ``hot`` is the result of :func:`hot_keys` over ``on`` or some of its columns;
+    without it the keys of ``left`` are counted. Left rows of hot keys get a salt, by a
+    hash of the row so that a repeated task gives the same one, and their
+    ``right`` rows are replicated once per salt. Every left row still meets its
+    one match, so the result is that of the plain join, which is used when no key
+    is hot. AQE alone cannot split these joins: the one-row-per-key side is an
+    aggregate already partitioned by the key.
     """
-    spark = left.sparkSession
-    threshold = int(spark.conf.get("fieldcure.hotKeyRows", str(HOT_KEY_ROWS)))
-    counts = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    hot = F.broadcast(counts.filter(F.col("_n") > threshold).select(*on, F.lit(True).alias("_hot")))
+    hot = hot_keys(left, on) if hot is None else hot
+    if not hot:
+        return left.join(right, list(on), how)
+    keys = hot[0].__fields__
+    listed = F.broadcast(left.sparkSession.createDataFrame(hot, left.select(*keys).schema).withColumn("_hot", F.lit(True)))
     row = [c for c in ("export_id", "row_no") if c in left.columns]
     salt = F.pmod(F.xxhash64(*(row if len(row) == 2 else left.columns)), F.lit(SALTS)).cast("int")
-    salted_left = (left.join(hot, list(on), "left")
+    salted_left = (left.join(listed, keys, "left")
                    .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
                    .drop("_hot"))
     spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
-    salted_right = (right.join(hot, list(on), "left").withColumn("_salt", F.explode(spread)).drop("_hot"))
+    salted_right = right.join(listed, keys, "left").withColumn("_salt", F.explode(spread)).drop("_hot")
     return salted_left.join(salted_right, [*on, "_salt"], how).drop("_salt")
 
 
-def left_join_keyed(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def left_join_keyed(left: DataFrame, right: DataFrame, on: Sequence[str], hot: list[Row] | None = None) -> DataFrame:
     """Left join with a one-row-per-key side where rows with a NULL key skip the shuffle.
 
     NULL keys never match, and shuffling them would send them all to one task;
@@ -74,7 +90,7 @@ def left_join_keyed(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
     for k in on:
         has_key = has_key & F.col(k).isNotNull()
     extra = [c for c in right.columns if c not in on]
-    keyed = salted_join(left.filter(has_key), right, on, "left")
+    keyed = salted_join(left.filter(has_key), right, on, "left", hot)
     unkeyed = left.filter(~has_key).select(*left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c)
                                                              for c in extra])
     return keyed.unionByName(unkeyed)
@@ -85,7 +101,7 @@ def household_keys(households: DataFrame, mode: str = "empty") -> DataFrame:
     return households.select("export_id", "row_no", "_uuid", household_root_key(mode).alias("root_uuid"))
 
 
-def inherit_root_key(repeats: DataFrame, households: DataFrame) -> DataFrame:
+def inherit_root_key(repeats: DataFrame, households: DataFrame, hot: list[Row] | None = None) -> DataFrame:
     """Repeat rows with ``root_uuid``: their own root id, else their submission's root key.
 
     The submission is the household row with the same export and uuid; when it
@@ -96,11 +112,12 @@ def inherit_root_key(repeats: DataFrame, households: DataFrame) -> DataFrame:
                             ["export_id", "_submission_uuid"], ["row_no"], ["root_uuid"], last=True)
     parents = parents.withColumnRenamed("root_uuid", "_parent_root")
     needs = repeats.withColumn("_own_root", own)
-    joined = salted_join(needs, parents, ["export_id", "_submission_uuid"], "left")
+    joined = salted_join(needs, parents, SUBMISSION, "left", hot)
     return joined.withColumn("root_uuid", F.coalesce("_own_root", "_parent_root")).drop("_own_root", "_parent_root")
 
 
-def inherit_attributes(repeats: DataFrame, households: DataFrame, columns: dict[str, str]) -> DataFrame:
+def inherit_attributes(repeats: DataFrame, households: DataFrame, columns: dict[str, str],
+                       hot: list[Row] | None = None) -> DataFrame:
     """Copies cleaned root columns (source -> new name) onto repeat rows.
 
     The root row is the first household row of the same export and uuid; rows
@@ -109,23 +126,22 @@ def inherit_attributes(repeats: DataFrame, households: DataFrame, columns: dict[
     roots = households.select("export_id", F.col("_uuid").alias("_submission_uuid"), "row_no",
                               *[clean(src).alias(dst) for src, dst in columns.items()])
     firsts = first_per_key(roots, ["export_id", "_submission_uuid"], ["row_no"], list(columns.values()))
-    return salted_join(repeats, firsts, ["export_id", "_submission_uuid"], "left")
+    return salted_join(repeats, firsts, SUBMISSION, "left", hot)
 
 
-def structural_parent(children: DataFrame, mothers: DataFrame, values: dict[str, Column]) -> DataFrame:
+def structural_parent(children: DataFrame, mothers: DataFrame, values: dict[str, Column],
+                      hot: list[Row] | None = None, scope: Sequence[str] = SUBMISSION, last: bool = False) -> DataFrame:
     """Children with columns of their structural parent row.
 
-    The parent is the mother row of the same export and submission whose
-    stripped ``_index`` equals the child's stripped ``_parent_index`` (first by
-    row position). ``has_parent`` tells whether one exists.
+    The parent is the mother row of the same submission (or other ``scope``) whose
+    stripped ``_index`` equals the child's stripped ``_parent_index``, the first
+    (or ``last``) by row position. ``has_parent`` tells whether one exists.
     """
-    parents = mothers.select("export_id", "_submission_uuid", clean("_index").alias("_link"), "row_no",
-                             *[c.alias(n) for n, c in values.items()])
-    firsts = (first_per_key(parents.filter(F.col("_link").isNotNull()),
-                            ["export_id", "_submission_uuid", "_link"], ["row_no"], list(values))
+    parents = mothers.select(*scope, clean("_index").alias("_link"), "row_no", *[c.alias(n) for n, c in values.items()])
+    firsts = (first_per_key(parents.filter(F.col("_link").isNotNull()), [*scope, "_link"], ["row_no"], list(values), last)
               .withColumn("has_parent", F.lit(True)))
     kids = children.withColumn("_link", clean("_parent_index"))
-    out = left_join_keyed(kids, firsts, ["export_id", "_submission_uuid", "_link"])
+    out = left_join_keyed(kids, firsts, [*scope, "_link"], hot)
     return out.withColumn("has_parent", F.coalesce("has_parent", F.lit(False))).drop("_link")
 
 
@@ -164,7 +180,7 @@ def flatten_repeat(repeats: DataFrame, households: DataFrame, root_columns: Sequ
     return kids.join(roots, ["export_id", "_submission_uuid"], "inner")
 
 
-def rebuild_parent_key(repeats: DataFrame, households: DataFrame) -> DataFrame:
+def rebuild_parent_key(repeats: DataFrame, households: DataFrame, hot: list[Row] | None = None) -> DataFrame:
     """``household_fk`` = submission uuid + '_' + the root row's index ('' when no root row).
 
     A repeat row without a root row thus gets a key that matches nothing.
@@ -172,7 +188,7 @@ def rebuild_parent_key(repeats: DataFrame, households: DataFrame) -> DataFrame:
     roots = households.select("export_id", F.col("_uuid").alias("_submission_uuid"), "row_no",
                               strip("_index").alias("_root_index"))
     firsts = first_per_key(roots, ["export_id", "_submission_uuid"], ["row_no"], ["_root_index"])
-    out = salted_join(repeats, firsts, ["export_id", "_submission_uuid"], "left")
+    out = salted_join(repeats, firsts, SUBMISSION, "left", hot)
     fk = F.concat(strip("_submission_uuid"), F.lit("_"), F.coalesce("_root_index", F.lit("")))
     return out.withColumn("household_fk", fk).drop("_root_index")
 

@@ -1,8 +1,8 @@
 """Code-to-label lookups: sampling frames and district code lists.
 
-Lookups are small dimension tables. They are broadcast only after their row
-count is checked against a bound; above it the decode falls back to an
-ordinary shuffle join, so a frame that grows never blows executor memory.
+Lookups are small dimension tables. Adaptive execution knows their bytes and
+broadcasts those that fit (``spark.sql.autoBroadcastJoinThreshold``), so a frame
+that grows never blows executor memory.
 """
 
 from __future__ import annotations
@@ -12,18 +12,9 @@ from pyspark.sql import functions as F
 
 from fieldcure.functions.text import clean, is_all_digits, strip
 
-# Largest lookup that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
 LEVELS = ("state", "lga", "ward", "settlement")
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def frame_lookup(frame: DataFrame) -> DataFrame:
     """(round_code, level, code, label) from a sampling frame with code/label pairs per level.
 
@@ -46,11 +37,10 @@ def level_lookup(frame: DataFrame, level: str) -> DataFrame:
             .groupBy("code").agg(F.max("label").alias("label")))
 
 
-def decode(df: DataFrame, column: Column, lookup: DataFrame, out: str, keep_unknown: bool = True,
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def decode(df: DataFrame, column: Column, lookup: DataFrame, out: str, keep_unknown: bool = True) -> DataFrame:
     """Adds ``out`` = label of the stripped code, or the code itself when unknown (if asked)."""
     code = f"_{out}_code"
-    lk = sized_broadcast(lookup.select(F.col("code").alias(code), F.col("label").alias(f"_{out}_label")), max_rows)
+    lk = lookup.select(F.col("code").alias(code), F.col("label").alias(f"_{out}_label"))
     joined = df.withColumn(code, clean(column)).join(lk, code, "left")
     value = F.coalesce(F.col(f"_{out}_label"), F.col(code)) if keep_unknown else F.col(f"_{out}_label")
     return joined.withColumn(out, value).drop(code, f"_{out}_label")
@@ -85,18 +75,16 @@ def unresolved_codes(values: DataFrame, column: str, known: DataFrame) -> DataFr
     return v.join(k, "code", "left_anti")
 
 
-def decode_by_round(df: DataFrame, column: Column, exports: DataFrame, frame: DataFrame, level: str, out: str,
-                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def decode_by_round(df: DataFrame, column: Column, exports: DataFrame, frame: DataFrame, level: str, out: str) -> DataFrame:
     """Adds ``out`` = label of the stripped code in the sampling frame of the row's own round.
 
     The round comes from the export log (export_id -> round_code); codes the
-    round's frame does not list are kept as they are. Both lookups are small
-    and broadcast after a size check.
+    round's frame does not list are kept as they are.
     """
-    rounds = sized_broadcast(exports.select("export_id", F.col("round_code").alias("_round")).distinct(), max_rows)
+    rounds = exports.select("export_id", F.col("round_code").alias("_round")).distinct()
     lk = frame_lookup(frame).filter(F.col("level") == level).select(
         F.col("round_code").alias("_round"), F.col("code").alias(f"_{out}_code"), F.col("label").alias(f"_{out}_label"))
     joined = (df.join(rounds, "export_id", "left").withColumn(f"_{out}_code", clean(column))
-              .join(sized_broadcast(lk, max_rows), ["_round", f"_{out}_code"], "left"))
+              .join(lk, ["_round", f"_{out}_code"], "left"))
     return (joined.withColumn(out, F.coalesce(F.col(f"_{out}_label"), F.col(f"_{out}_code")))
             .drop("_round", f"_{out}_code", f"_{out}_label"))

@@ -9,7 +9,9 @@ projection in the plan.
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,22 +28,31 @@ class FieldMapping:
     source: str          # export header; '' when the job fills the target
     target: str
     action: str          # keep, review or drop
-    transform: str
+    transform: str       # a name in functions.recode.BY_NAME
+    dictionary: str      # of a label recode
     db_type: str
     identifier: bool
 
+    def recoded(self, value: Column, dictionaries: Mapping[str, Mapping[str, str]]) -> Column:
+        extra = [dictionaries.get(self.dictionary, {})] if self.transform == "label_recode" else []
+        return R.BY_NAME[self.transform](value, *extra)
+
 
 def mappings_from_rows(rows: Iterable, sheet: str | None = None) -> list[FieldMapping]:
-    """Mapping rows of one sheet (or all), in spec order."""
+    """Mapping rows of one sheet (or all), in spec order; a recode that does not exist is an error."""
     out = []
     for r in rows:
         d = r.asDict() if hasattr(r, "asDict") else dict(r)
+        transform, _, dictionary = (d.get("transform") or "none").strip().partition(":")
+        if transform not in R.BY_NAME:
+            raise ValueError(f"mapping of {d.get('db_name')} names an unknown recode: {transform}")
         m = FieldMapping(
             sheet=(d.get("sheet") or "").strip(),
             source=(d.get("kobo_name") or "").strip(),
             target=(d.get("db_name") or "").strip(),
             action=(d.get("action") or "").strip().lower(),
-            transform=(d.get("transform") or "none").strip(),
+            transform=transform,
+            dictionary=dictionary,
             db_type=(d.get("db_type") or "STRING").strip(),
             identifier=(d.get("identifier") or "").strip().lower() == "yes",
         )
@@ -50,6 +61,11 @@ def mappings_from_rows(rows: Iterable, sheet: str | None = None) -> list[FieldMa
     return out
 
 
+def identifier_columns(mapping: Iterable[FieldMapping]) -> list[str]:
+    """Source and target names of the columns that identify a person."""
+    return sorted({name for m in mapping if m.identifier for name in (m.source, m.target) if name})
+
+
 def dictionaries_from_rows(rows: Iterable) -> dict[str, dict[str, str]]:
     """Recode dictionaries by name; for a code listed twice the greatest label wins."""
     out: dict[str, dict[str, str]] = {}
@@ -118,9 +134,8 @@ def apply_transforms(df: DataFrame, mapping: Sequence[FieldMapping],
 
     A row without a source whose recode derives from another field (the age in
     a child's name field) reads the source of the sheet's name-splitting row.
-    The last present source wins a shared target; an unknown recode passes
-    values through; targets without any present source are NULL when
-    ``fill_absent``.
+    The last present source wins a shared target; targets without any present
+    source are NULL when ``fill_absent``.
     """
     present = set(df.columns)
     derived_from = {m.transform: m.source for m in mapping if m.transform == "split_name_age" and m.source}
@@ -132,7 +147,7 @@ def apply_transforms(df: DataFrame, mapping: Sequence[FieldMapping],
         if not source and m.transform == "derived_from_name":
             source = derived_from.get("split_name_age", "")
         if source and source in present:
-            exprs[m.target] = R.resolve(m.transform, dictionaries)(_q(source))
+            exprs[m.target] = m.recoded(_q(source), dictionaries)
     cols = []
     for t in _targets_in_order(mapping, actions):
         if t in exprs:
@@ -181,16 +196,10 @@ def rename_to_storage(df: DataFrame, style: str = "separators") -> DataFrame:
 
 
 def dedupe_headers(headers: Sequence[str]) -> list[str]:
-    """'.' becomes '_'; a later case-insensitive repeat gets '_1', '_2', ..."""
-    seen: dict[str, int] = {}
-    out = []
-    for h in headers:
-        name = h.replace(".", "_")
-        k = name.lower()
-        n = seen.get(k, 0)
-        out.append(name if n == 0 else f"{name}_{n}")
-        seen[k] = n + 1
-    return out
+    """Headers with '_' for '.', the k-th repeat of a name (in any case) ending in '_k'."""
+    names = [h.replace(".", "_") for h in headers]
+    repeats = defaultdict(itertools.count)
+    return [f"{name}_{k}" if (k := next(repeats[name.lower()])) else name for name in names]
 
 
 def kept_headers(headers: Sequence[str]) -> list[tuple[int, str]]:

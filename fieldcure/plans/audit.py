@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fieldcure.functions.text import clean, household_root_key, is_all_digits, strip
 from fieldcure.operators import audit as A
 from fieldcure.operators import hierarchy as H
-from fieldcure.operators.lookup import sized_broadcast
 from fieldcure.plans import sqltext as Q
 from fieldcure.session import work_dir
 from fieldcure.sources.tables import read_table
@@ -19,13 +18,13 @@ PROFILE_SKIP = ("_uuid", "meta_root_uuid", "_index", "_submission_time", "remark
 
 def value_frequencies(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
     """The most common non-blank values of every household answer column."""
-    hh = read_table(spark, folder, "households", spread=True)
+    hh = read_table(spark, folder, "households")
     return A.value_frequencies(hh, A.answer_columns(hh, PROFILE_SKIP), top)
 
 
 def approx_value_frequencies(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
     """Approximate top household answers per column in one pass, for very wide exports."""
-    hh = read_table(spark, folder, "households", spread=True)
+    hh = read_table(spark, folder, "households")
     return A.approx_value_frequencies(hh, A.answer_columns(hh, PROFILE_SKIP), top, max_error=0.005)
 
 
@@ -92,7 +91,7 @@ def export_names(households: DataFrame, frame: DataFrame) -> DataFrame:
               .filter(F.col("_code").isNotNull() & F.col("_label").isNotNull())
               .groupBy("_code").agg(F.max("_label").alias("_label")))
     named = firsts.withColumn("_code", F.when(is_all_digits(F.col("fs.v")), F.col("fs.v")))
-    named = named.join(sized_broadcast(labels), "_code", "left")
+    named = named.join(labels, "_code", "left")
     state = F.coalesce(F.col("_label"), F.col("fs.v"))
     state = F.when(state.isNull(), F.lit("UNKNOWN_STATE")).otherwise(F.regexp_replace(F.upper(state), " ", "_"))
     cycle = A.cycle_label(F.col("fc.v"), A.CYCLE_FILE_NAMES, "UNKNOWN_CYCLE")

@@ -44,7 +44,7 @@ def cast_by_declared_type(spark: SparkSession, folder: str, sheet: str = "househ
     fm = read_table(spark, folder, "field_map")
     typed = (fm.filter((F.col("sheet") == sheet) & (strip("db_name") != ""))
              .select(strip("db_name").alias("db_name"), strip("db_type").alias("declared"))
-             .withColumn("spark_type", C.declared_type_expr(F.col("declared"))))
+             .withColumn("spark_type", C.storage_type_column(F.col("declared"))))
     best = F.max(F.struct("spark_type", "declared"))
     return typed.groupBy("db_name").agg(best.alias("b")).select(
         "db_name", F.col("b.declared").alias("declared"), F.col("b.spark_type").alias("spark_type"))
@@ -62,7 +62,7 @@ HOUSEHOLD_TYPES = {"household_size": "int", "net_count": "int",
 
 def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Approved household values that do not fit their declared type, per column."""
-    hh = read_table(spark, folder, "households", spread=True).filter(is_approved())
+    hh = read_table(spark, folder, "households").filter(is_approved())
     return failures_of(hh, HOUSEHOLD_TYPES, ROW)
 
 

@@ -27,7 +27,7 @@ def rule_checks(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for sheet, table in SURVEY_SHEETS.items():
         mine = [r for r in rules if r.sheet == sheet]
-        df = read_table(spark, folder, table, spread=True)
+        df = read_table(spark, folder, table)
         hits = V.evaluate_rules(df, mine, ROW)
         parts.append(hits.select("rule_id", F.lit(sheet).alias("sheet"), *ROW, "column"))
     return K.union_issues(parts)
@@ -39,7 +39,7 @@ def standardize_flags(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for sheet in ("household", "child"):
         cols = [t for r in rules if r.sheet == sheet and r.kind == "standardize" for t in r.targets]
-        df = read_table(spark, folder, SURVEY_SHEETS[sheet], spread=True)
+        df = read_table(spark, folder, SURVEY_SHEETS[sheet])
         hits = V.standardize_issues(df, cols, ROW)
         parts.append(hits.select(F.lit(sheet).alias("sheet"), *ROW, "column", "value"))
     return K.union_issues(parts)
@@ -73,7 +73,7 @@ def mask_issues(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame
                  F.concat(F.lit("[head_name] is a number (got: '"), name, F.lit("')")),
                  export=F.col("export_id")).withColumn("row_no", F.col("row_key").cast("int")),
     ]
-    masked = K.mask_issues(K.union_issues(parts))
+    masked = K.mask_issues(K.union_issues(parts), ["phonenumber", "head_name"])
     return masked.select("export_id", "row_no", F.col("column_name").alias("column"), "value", "value_masked")
 
 
@@ -92,7 +92,7 @@ def union_issues(spark: SparkSession, folder: str, run: Run = Run()) -> DataFram
         F.col("column").alias("column_name"), F.lit(None).cast("string").alias("value"),
         F.lit(False).alias("value_masked"),
         F.format_string("[%s] breaks rule %d", F.col("column"), F.col("rule_id")).alias("issue"), "export_id")
-    return K.mask_issues(K.union_issues([layered, ruled]))
+    return K.union_issues([layered, ruled])
 
 
 # The same results restated as SQL (DuckDB dialect), for the tests.

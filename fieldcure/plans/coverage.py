@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcure.functions import recode as R
-from fieldcure.functions.casts import declared_type_name
+from fieldcure.functions.casts import storage_type
 from fieldcure.functions.text import clean, household_root_key, is_approved, strip
 from fieldcure.operators import audit as A
 from fieldcure.operators import checks as K
@@ -93,7 +93,7 @@ def _decoded_households(spark: SparkSession, folder: str) -> DataFrame:
     and the state from the state code or the district code's prefix."""
     frame = read_table(spark, folder, "place_frame")
     exports = read_table(spark, folder, "survey_exports")
-    hh = read_table(spark, folder, "households", spread=True)
+    hh = read_table(spark, folder, "households")
     hh = L.decode_by_round(hh, F.col("lgas"), exports, frame, "lga", "lga_label")
     hh = L.decode_by_round(hh, F.col("wards"), exports, frame, "ward", "ward_label")
     hh = L.decode_by_round(hh, F.col("community_name"), exports, frame, "settlement", "settlement_label")
@@ -172,7 +172,7 @@ def star_coverage_load(spark: SparkSession, folder: str, run: Run = Run(), store
     written = []
     for sheet, df, key, mapping in (("household", clean_hh, "household_pk", mappings_from_rows(fm, "household")),
                                     ("child", clean_ch, "child_pk", child_map)):
-        types = {m.target: declared_type_name(m.db_type) for m in mapping}
+        types = {m.target: storage_type(m.db_type) for m in mapping}
         identifiers = [m.target for m in mapping if m.identifier and m.target in df.columns]
         latest = H.first_per_key(df.filter(F.col(key).isNotNull()), [key], ROW,
                                  [c for c in df.columns if c != key], last=True)

@@ -18,14 +18,13 @@ def approved_children_by_district(spark: SparkSession, folder: str) -> DataFrame
 
     Children of approved submissions (by root key) take the district of their
     submission's household row, decoded with the sampling frame; answers are
-    standardised to yes/no. Filters run before the joins, and the district
-    lookup is broadcast only after its size is checked.
+    standardised to yes/no. Filters run before the joins.
     """
     kids = read_table(spark, folder, "children").select("export_id", "_submission_uuid",
                                                        "_submission_meta_root_uuid", "vaccinated")
     hh = read_table(spark, folder, "households")
     approved = H.cascade_approval(kids, hh)
-    located = H.inherit_attributes(approved, hh, {"lgas": "lga_code"})
+    located = H.inherit_attributes(approved, hh, {"lgas": "lga_code"}, H.hot_keys(kids, H.SUBMISSION))
     decoded = L.decode(located, F.col("lga_code"), L.level_lookup(read_table(spark, folder, "place_frame"), "lga"),
                        "district")
     answer = clean(standardized_flag(F.col("vaccinated"))).alias("vaccinated")

@@ -45,12 +45,13 @@ def inherit_by_code(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Each child linked to its mother by position and to its household, replacing typed codes."""
-    kids = H.structural_parent(_t(spark, folder, "children"), _t(spark, folder, "mothers"),
-                               {"mother_code": clean("unique_code1")})
+    children = _t(spark, folder, "children")
+    hot = H.hot_keys(children, H.SUBMISSION)
+    kids = H.structural_parent(children, _t(spark, folder, "mothers"), {"mother_code": clean("unique_code1")}, hot)
     hh = _t(spark, folder, "households").select(
         "export_id", F.col("_uuid").alias("_submission_uuid"), "row_no", clean("unique_code").alias("household_code"))
     hh = H.first_per_key(hh, ["export_id", "_submission_uuid"], ["row_no"], ["household_code"])
-    return H.salted_join(kids, hh, ["export_id", "_submission_uuid"], "left").select(
+    return H.salted_join(kids, hh, H.SUBMISSION, "left", hot).select(
         *ROW, "mother_code", "household_code")
 
 

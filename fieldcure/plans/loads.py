@@ -7,18 +7,20 @@ wrote, read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcure.functions.casts import strict_integer
-from fieldcure.functions.recode import yes_no_case
+from fieldcure.functions.recode import capitalize_first, yes_no_case
 from fieldcure.functions.text import clean, household_root_key, is_approved, repeat_root_key, strip
 from fieldcure.operators import checks as K
 from fieldcure.operators import hierarchy as H
 from fieldcure.operators.keys import add_lineage
-from fieldcure.operators.layers import Sheet, layered_load
-from fieldcure.operators.mapping import (dictionaries_from_rows, mappings_from_rows, missing_sources,
-                                         rename_to_storage)
+from fieldcure.operators import rules as V
+from fieldcure.operators.layers import Sheet, check_exports, identifiers_of, layered_load, sheet_warnings
+from fieldcure.operators.mapping import dictionaries_from_rows, mappings_from_rows, rename_to_storage
 from fieldcure.plans import sqltext as Q
 from fieldcure.session import Run, work_dir
 from fieldcure.sinks.merge import new_rows_only
@@ -37,46 +39,83 @@ def _approved_roots(households: DataFrame) -> DataFrame:
             .distinct().withColumn("_root_ok", F.lit(True)))
 
 
+def located(households: DataFrame, exports: DataFrame) -> DataFrame:
+    """Household rows with ``state``, ``lga``, ``ward`` and ``cycle``.
+
+    The district comes from the first filled of the columns that form versions
+    used for it; a blank state is that of the export's round, as is the cycle.
+    """
+    rounds = exports.select("export_id", F.regexp_extract("round_code", "^st(.+)_c(.+)$", 1).alias("_round_state"),
+                            F.regexp_extract("round_code", "^st(.+)_c(.+)$", 2).alias("_round_cycle"))
+    return (households.join(rounds, "export_id", "left")
+            .withColumns({"state": F.coalesce(clean("states", "layer"), clean("_round_state")),
+                          "lga": capitalize_first(F.coalesce(clean("lgas", "layer"), clean("lga_confirm", "layer"))),
+                          "ward": F.translate(clean("wards", "layer"), "_", " "), "cycle": clean("_round_cycle")})
+            .drop("_round_state", "_round_cycle"))
+
+
+LOCATION = ["state", "lga", "ward", "cycle"]
+
+
 def household_sheets(spark: SparkSession, folder: str, repair: bool = False) -> tuple[dict[str, Sheet], DataFrame]:
     """The household survey's three sheets keyed for loading, and (if ``repair``) per-export repair counts.
 
     Keys: household = root key; mother = (root key, mother code); child =
     (root key, child code) pointing at (root key, mother code). With
-    ``repair`` a child's mother code comes from its structural parent row
-    when one exists.
+    ``repair`` a child's mother code comes from the mother row of its export
+    that its parent index names, when one exists. Loaded mothers and children are
+    approved with their household, and take its location and cycle.
     """
-    hh = read_table(spark, folder, "households", spread=True)
-    mo = read_table(spark, folder, "mothers", spread=True)
-    ch = read_table(spark, folder, "children", spread=True)
+    hh = read_table(spark, folder, "households")
+    mo = read_table(spark, folder, "mothers")
+    ch = read_table(spark, folder, "children")
+    exports = read_table(spark, folder, "survey_exports")
     fm = read_spec(spark, folder, "field_map")
-    roots = _approved_roots(hh)
+    keyed_homes = hh.withColumn("root_uuid", household_root_key("layer", blank_uuid_is_null=True))
 
-    hh_keyed = hh.withColumn("root_uuid", household_root_key("layer", blank_uuid_is_null=True))
     mo_keyed = (mo.withColumn("root_uuid", repeat_root_key("layer"))
                 .withColumn("mother_code", clean("unique_code1", "layer")))
-    mo_keyed = H.salted_join(mo_keyed, roots, ["root_uuid"], "left")
     ch_keyed = ch.withColumn("root_uuid", repeat_root_key("layer")).withColumn("child_code", clean("child_id", "layer"))
     repaired = None
     if repair:
-        linked = H.structural_parent(ch_keyed, mo, {"_parent_code": strip("unique_code1")})
+        linked = H.structural_parent(ch_keyed, mo, {"_parent_code": strip("unique_code1")}, scope=["export_id"])
         code = F.when(F.col("has_parent"), F.col("_parent_code")).otherwise(strip("motherid"))
         linked = (linked.withColumn("_repaired", ~code.eqNullSafe(strip("motherid")))
                   .withColumn("mother_code", clean(code, "layer")).drop("_parent_code", "has_parent"))
+        # Written once: the checks, the report and the load all read the repaired codes.
+        linked.write.parquet(path := work_dir(spark, "repaired_children"))
+        linked = spark.read.schema(linked.schema).parquet(path)
         repaired = linked.groupBy("export_id").agg(F.count_if("_repaired").cast("bigint").alias("repaired"))
         ch_keyed = linked.drop("_repaired")
     else:
         ch_keyed = ch_keyed.withColumn("mother_code", clean("motherid", "layer"))
-    ch_keyed = H.salted_join(ch_keyed, roots, ["root_uuid"], "left")
 
+    roots = _approved_roots(hh)
+    homes = H.first_per_key(located(keyed_homes, exports).select(
+        "export_id", "root_uuid", "row_no", *[F.col(c).alias(f"_{c}") for c in LOCATION]),
+        ["export_id", "root_uuid"], ["row_no"], [f"_{c}" for c in LOCATION])
+
+    def with_household(repeats: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        hot = H.hot_keys(repeats, ["root_uuid"])
+
+        def prepare(rows: DataFrame) -> DataFrame:
+            rows = H.salted_join(rows, roots, ["root_uuid"], "left", hot)
+            return H.salted_join(rows, homes, ["export_id", "root_uuid"], "left", hot)
+        return prepare
+
+    household_approved = F.coalesce(F.col("_root_ok"), F.lit(False))
+    inherited = {c: F.col(f"_{c}") for c in LOCATION}
     sheets = {
-        "household": Sheet("household", hh_keyed, hh.columns, ["root_uuid"], is_approved(),
-                           mapping=mappings_from_rows(fm, "household")),
-        "mother": Sheet("mother", mo_keyed, mo.columns, ["root_uuid", "mother_code"],
-                        F.coalesce(F.col("_root_ok"), F.lit(False)), parent="household", parent_fk=["root_uuid"],
-                        mapping=mappings_from_rows(fm, "mother")),
-        "child": Sheet("child", ch_keyed, ch.columns, ["root_uuid", "child_code"],
-                       F.coalesce(F.col("_root_ok"), F.lit(False)), parent="mother",
-                       parent_fk=["root_uuid", "mother_code"], mapping=mappings_from_rows(fm, "child")),
+        "household": Sheet("household", keyed_homes, hh.columns, ["root_uuid"], is_approved(),
+                           mapping=mappings_from_rows(fm, "household"), overrides=inherited,
+                           prepare=lambda rows: located(rows.withColumnRenamed("cycle", "_own_cycle"), exports)
+                           .withColumnsRenamed({c: f"_{c}" for c in LOCATION}).withColumnRenamed("_own_cycle", "cycle")),
+        "mother": Sheet("mother", mo_keyed, mo.columns, ["root_uuid", "mother_code"], household_approved,
+                        parent="household", parent_fk=["root_uuid"], mapping=mappings_from_rows(fm, "mother"),
+                        overrides=inherited, prepare=with_household(mo_keyed)),
+        "child": Sheet("child", ch_keyed, ch.columns, ["root_uuid", "child_code"], household_approved,
+                       parent="mother", parent_fk=["root_uuid", "mother_code"], mapping=mappings_from_rows(fm, "child"),
+                       overrides=inherited, prepare=with_household(ch_keyed)),
     }
     return sheets, repaired
 
@@ -113,7 +152,7 @@ def recoded_layered_load(spark: SparkSession, folder: str, run: Run = Run(),
 
 
 def _pharmacy_sheet(spark: SparkSession, folder: str, cycle: str) -> tuple[Sheet, DataFrame, DataFrame]:
-    pv = read_table(spark, folder, "pharmacy_visits", spread=True)
+    pv = read_table(spark, folder, "pharmacy_visits")
     codes = read_table(spark, folder, "district_codes").select(
         clean("state_code").alias("_st"), clean("lga_code").alias("_lga"), clean("lga_label").alias("_lga_label"))
     codes = (codes.filter(F.col("_st").isNotNull() & F.col("_lga").isNotNull())
@@ -138,15 +177,15 @@ def flat_layered_load(spark: SparkSession, folder: str, run: Run = Run(), store:
     st = _store(spark, "flat_layered_load", store)
     sheet, extra, unresolved_rows = _pharmacy_sheet(spark, folder, cycle)
     dicts = dictionaries_from_rows(read_spec(spark, folder, "code_labels"))
-    status = (read_table(spark, folder, "pharmacy_visits")
-              .groupBy(F.coalesce(clean("_validation_status"), F.lit("(blank)")).alias("status"))
-              .agg(F.count(F.lit(1)).alias("rows")))
-    st.write_version(status, "status_counts", run.run_id)
     warn = K.issues(unresolved_rows.select("export_id", "_lga").distinct(), run, "pharmacy", "silver",
                     "lga_code_unknown", F.col("_lga"), F.lit("lgas"), F.col("_lga"),
                     text=F.concat(F.lit("district code not in the lookup: "), F.col("_lga")),
                     export=F.col("export_id"))
     result = layered_load({"pharmacy": sheet}, st, run, dicts, dry_run, extra_report=extra, extra_issues=[warn])
+    status = (read_table(spark, folder, "pharmacy_visits")
+              .groupBy(F.coalesce(clean("_validation_status"), F.lit("(blank)")).alias("status"))
+              .agg(F.count(F.lit(1)).alias("rows")))
+    st.write_version(status, "status_counts", run.run_id)
     return result.report.select(
         "export_id", F.col("pharmacy_rows").cast("bigint").alias("rows"),
         F.coalesce("approved_rows", F.lit(0)).cast("bigint").alias("approved_rows"), "blank_keys",
@@ -268,7 +307,7 @@ def gated_load(spark: SparkSession, folder: str, run: Run = Run(), store: TableS
     dup = pv.groupBy("export_id", "root_uuid").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
     found = K.issues(dup, run, "pharmacy", "silver", "duplicate_key", F.col("root_uuid"),
                      text=F.format_string("key on %d rows", F.col("n")), export=F.col("export_id"))
-    st.append(K.mask_issues(found), "issue_log", run.run_id, csv_copy=True)
+    st.append(found, "issue_log", run.run_id, csv_copy=True)
     per = (pv.select("export_id").distinct()
            .join(dup.groupBy("export_id").agg(F.count(F.lit(1)).alias("blocking")), "export_id", "left")
            .select("export_id", F.coalesce("blocking", F.lit(0)).cast("bigint").alias("blocking")))
@@ -293,47 +332,36 @@ def schema_guard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def issue_log_for_run(spark: SparkSession, folder: str, run: Run = Run()) -> DataFrame:
-    """The run's issue table over both surveys, every check and layer, identifiers masked."""
-    from fieldcure.operators.layers import check_exports
+    """The run's issue table over both surveys: keys, parents, types, mapping, codes and rules, identifiers masked."""
     sheets, repaired = household_sheets(spark, folder, repair=True)
-    _, hh_issues = check_exports(sheets, run)
-    ph_sheet, _, unresolved_rows = _pharmacy_sheet(spark, folder, "")
-    _, ph_issues = check_exports({"pharmacy": ph_sheet}, run)
-    fm = read_spec(spark, folder, "field_map")
-    tables = {"household": "households", "mother": "mothers", "child": "children", "pharmacy": "pharmacy_visits"}
-    missing = []
-    for sheet, table in tables.items():
-        headers = read_table(spark, folder, table).columns
-        missing += [(sheet, m.source, m.target) for m in missing_sources(mappings_from_rows(fm, sheet), headers)]
-    frames = [hh_issues, ph_issues]
-    reviewed = [(sheet, m.source, m.target) for sheet in tables for m in mappings_from_rows(fm, sheet)
-                if m.action == "review" and m.source]
-    if reviewed:
-        rev = spark.createDataFrame(reviewed, "sheet string, kobo_name string, db_name string")
-        frames.append(K.issues(rev, run, "mapping", "silver", "mapping_review", F.col("db_name"), F.col("kobo_name"),
-                               text=F.concat(F.lit("mapping applied pending review: "), F.col("kobo_name"),
-                                             F.lit(" -> "), F.col("db_name"))))
-    if missing:
-        miss = spark.createDataFrame(missing, "sheet string, kobo_name string, db_name string")
-        frames.append(K.issues(miss, run, "mapping", "silver", "mapped_column_missing", F.col("db_name"),
-                               F.col("kobo_name"), text=F.concat(F.lit("mapped source missing: "),
-                                                                 F.col("kobo_name"))))
+    pharmacy, _, unresolved_rows = _pharmacy_sheet(spark, folder, "")
+    dicts = dictionaries_from_rows(read_spec(spark, folder, "code_labels"))
+    rules = V.rules_from_rows(read_spec(spark, folder, "rule_specs"))
+    frames = [check_exports(sheets, run)[1], check_exports({"pharmacy": pharmacy}, run)[1]]
+    sheets["pharmacy"] = pharmacy
+    for name, sheet in sheets.items():
+        frames += sheet_warnings(sheet, run, dicts)
+        mine = [r for r in rules if r.sheet == name]
+        if mine:
+            broken = V.evaluate_rules(sheet.keyed.select(*sheet.raw_columns), mine, ROW)
+            frames.append(K.issues(broken, run, name, "silver", "completeness",
+                                   F.concat_ws("|", *ROW), F.col("column"), export=F.col("export_id"),
+                                   text=F.format_string("[%s] breaks rule %d", F.col("column"), F.col("rule_id"))))
     frames.append(K.issues(unresolved_rows, run, "pharmacy", "silver", "lga_code_unknown", F.col("root_uuid"),
                            F.lit("lgas"), F.col("_lga"), export=F.col("export_id")))
     frames.append(K.issues(repaired.filter(F.col("repaired") > 0), run, "child", "silver", "mother_code_from_parent",
                            F.col("export_id").cast("string"),
                            text=F.format_string("%d child rows took their mother code from the parent row",
                                                 F.col("repaired")), export=F.col("export_id")))
-    return K.mask_issues(K.union_issues(frames))
+    return K.mask_issues(K.union_issues(frames), identifiers_of(sheets))
 
 
 def append_issues(spark: SparkSession, folder: str, run: Run = Run(), store: TableStore | None = None) -> DataFrame:
     """Appends the household survey's issues to the issue log (and a CSV copy), blocked exports included."""
-    from fieldcure.operators.layers import check_exports
     sheets, _ = household_sheets(spark, folder)
     _, found = check_exports(sheets, run)
     st = _store(spark, "append_issues", store)
-    return st.append(K.mask_issues(found), "issue_log", run.run_id, csv_copy=True)
+    return st.append(K.mask_issues(found, identifiers_of(sheets)), "issue_log", run.run_id, csv_copy=True)
 
 
 def split_identifiers(spark: SparkSession, folder: str, run: Run = Run(),
@@ -449,12 +477,12 @@ def _hierarchy_sql(child_code_sql: str, with_repair: bool) -> str:
 WITH h AS (SELECT export_id, {_HH_LAYER_KEY} AS k FROM households),
 m AS (SELECT export_id, row_no, _submission_uuid, {_REPEAT_LAYER_KEY} AS k, {_layer_clean('unique_code1')} AS code,
              {Q.clean('_index')} AS link, {Q.strip('unique_code1')} AS raw_code FROM mothers),
-p AS (SELECT export_id, _submission_uuid, link, raw_code FROM m WHERE link IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY export_id, _submission_uuid, link ORDER BY row_no) = 1),
+p AS (SELECT export_id, link, raw_code FROM m WHERE link IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY export_id, link ORDER BY row_no) = 1),
 c0 AS (SELECT c.export_id, {_REPEAT_LAYER_KEY.replace('_submission', 'c._submission')} AS k,
               {_layer_clean('c.child_id')} AS code, {Q.strip('c.motherid')} AS typed, p.link IS NOT NULL AS has_parent,
               p.raw_code AS parent_code
-       FROM children c LEFT JOIN p ON p.export_id = c.export_id AND p._submission_uuid = c._submission_uuid
+       FROM children c LEFT JOIN p ON p.export_id = c.export_id
             AND p.link = {Q.clean('c._parent_index')}),
 c AS (SELECT export_id, k, code, {child_code_sql} AS mref,
              CASE WHEN has_parent THEN parent_code ELSE typed END AS new_code, typed, has_parent

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldcure.operators.hierarchy import salted_join
+
 
 def upsert(target: DataFrame | None, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Merged table: matched keys take every incoming non-key column (NULLs included),
@@ -49,4 +51,4 @@ def new_rows_only(incoming: DataFrame, stored_keys: DataFrame | None, key: Seque
     """
     if stored_keys is None:
         return incoming
-    return incoming.join(stored_keys.select(*key).distinct(), list(key), "left_anti")
+    return salted_join(incoming, stored_keys.select(*key).distinct(), key, "left_anti")

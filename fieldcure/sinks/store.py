@@ -27,12 +27,15 @@ from pyspark.sql import functions as F
 from fieldcure.sinks.merge import upsert
 
 
+# Bytes that one bucket of a keyed table aims at: what one merge task reads and writes.
+BUCKET_BYTES = 256 << 20
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Buckets of keyed tables: one per core by default, so a merge runs one task per core.
-        self.buckets = buckets or max(1, spark.sparkContext.defaultParallelism)
+        self.buckets = buckets  # of keyed tables; by default from the table's bytes
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -95,21 +98,32 @@ class TableStore:
             return self._bucketed(path, key, df.schema)
         return df
 
+    def _bucket_count(self, path: str | None, *inputs: DataFrame | None) -> int:
+        """Buckets for the next version: those of the version at ``path``, unless the bytes that
+        ``inputs`` read would fill buckets to over twice ``BUCKET_BYTES``."""
+        if self.buckets:
+            return self.buckets
+        leaves = [df._jdf.queryExecution().optimizedPlan().collectLeaves() for df in inputs if df is not None]
+        size = sum(int(seq.apply(i).stats().sizeInBytes()) for seq in leaves for i in range(seq.size()))
+        stored = int(path.rsplit("buckets=", 1)[1]) if path and "buckets=" in path else 0
+        return stored if stored and size <= 2 * BUCKET_BYTES * stored else max(1, -(-size // BUCKET_BYTES))
+
     def write_version(self, df: DataFrame, table: str, run_id: str,
-                      key: Sequence[str] | None = None) -> DataFrame:
+                      key: Sequence[str] | None = None, buckets: int | None = None) -> DataFrame:
         """Writes ``df`` as the run's version of the table and returns the written rows.
 
         With ``key`` the version is bucketed by it. Rows already hash-partitioned
-        by the key into the store's bucket count (a merge with a bucketed
+        by the key into as many buckets (a merge with a bucketed
         version) are written as they are, one file per bucket.
         """
         if not key:
             target = f"{self.path(table)}/version={run_id}"
             df.write.mode("overwrite").parquet(target)
             return self.spark.read.schema(df.schema).parquet(target)
-        target = f"{self.path(table)}/version={run_id}/buckets={self.buckets}"
+        buckets = buckets or self._bucket_count(None, df)
+        target = f"{self.path(table)}/version={run_id}/buckets={buckets}"
         name = self._table_name(target)
-        (df.write.mode("overwrite").bucketBy(self.buckets, *key).sortBy(*key)
+        (df.write.mode("overwrite").bucketBy(buckets, *key).sortBy(*key)
          .option("path", target).saveAsTable(name))
         return self.spark.table(name)
 
@@ -118,18 +132,17 @@ class TableStore:
         """Upserts ``incoming`` into the table's previous version (or ``base`` when the store
         holds none yet) and writes the run's version, bucketed by ``key``.
 
-        Against a version bucketed like this store, only ``incoming`` is shuffled
+        Against a version with the same bucket count, only ``incoming`` is shuffled
         and the merge output is already laid out by bucket; otherwise the merged
         rows are hash-partitioned into the buckets once before writing.
         """
         path = self._current_path(table, run_id)
-        if path is not None:
-            merged = upsert(self.current(table, run_id, key), incoming, key)
-            if f"buckets={self.buckets}" not in path:
-                merged = merged.repartition(self.buckets, *key)
-        else:
-            merged = upsert(base, incoming, key).repartition(self.buckets, *key)
-        return self.write_version(merged, table, run_id, key)
+        stored = self.current(table, run_id, key) if path else base
+        buckets = self._bucket_count(path, stored, incoming)
+        merged = upsert(stored, incoming, key)
+        if path is None or not path.endswith(f"buckets={buckets}"):
+            merged = merged.repartition(buckets, *key)
+        return self.write_version(merged, table, run_id, key, buckets)
 
     def append(self, df: DataFrame, table: str, run_id: str, csv_copy: bool = False) -> DataFrame:
         """Appends the run's rows (replacing any earlier attempt of the same run); returns them."""

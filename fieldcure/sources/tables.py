@@ -5,32 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One landed table, stored as ``<folder>/<name>.parquet``.
 
-    A table stored as a few large row groups scans in fewer tasks than the
-    cluster has cores, which starves CPU-heavy work that follows (rules,
-    profiles, recodes of every column). Such jobs pass ``spread``: an
-    under-split scan is then redistributed round-robin over the session's
-    default parallelism, while a large table, whose scan already has more
-    splits than that, is read as is (no extra shuffle). Light per-row jobs
-    read without it.
+    The scan's own splits set the parallelism; land large tables with row groups
+    well below ``spark.sql.files.maxPartitionBytes``.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_spec(spark: SparkSession, folder: str, name: str, max_rows: int = 100_000) -> list:
     """Rows of a small spec table (mapping, dictionary, rules) for building a plan.
 
     Specs shape the plan itself, so they are read on the driver; the row bound
-    keeps a data table from being mistaken for one.
+    keeps a data table from being mistaken for one; raise ``max_rows`` for larger specs.
     """
-    rows = read_table(spark, folder, name, spread=False).limit(max_rows + 1).collect()
+    rows = read_table(spark, folder, name).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"spec table {name} has more than {max_rows} rows")
     return rows

@@ -42,10 +42,10 @@ def _blank(v):
     return v is None or _s(v).lower() in ("", "nan", "none", "na")
 
 
-def _eq(x, v):
-    a = ("" if x is None else _s(x)).strip('"').lower()
-    e = v.strip().strip('"').lower()
-    return a == e or e in a.split()
+def _choices(x):
+    """The whole answer, unquoted and in lower case, and each of its options."""
+    text = re.sub('^"+|"+$', "", _s(x or "")).lower()
+    return {text, *text.split()}
 
 
 def _num(x):
@@ -59,7 +59,7 @@ def _cond(rule, row):
     x = row.get(rule["cond_column"], "") if rule["cond_column"] in row else ""
     op = rule["cond_op"]
     if op == "eq":
-        return any(_eq(x, v) for v in rule["cond_values"])
+        return not _choices(x).isdisjoint(rule["cond_values"])
     if op == "filled":
         return not _blank(x)
     n = _num(x)
@@ -159,6 +159,7 @@ def test_apply_transforms_wiring(spark, sf):
     from pyspark.sql import functions as F
 
     from fieldcure.functions import recode as R
+    from fieldcure.functions.text import clean
     hh = M.apply_transforms(spark, sf, "household")
     raw = spark.read.parquet(f"{sf}/households.parquet")
     joined = hh.join(raw, ["export_id", "row_no"])
@@ -166,7 +167,7 @@ def test_apply_transforms_wiring(spark, sf):
     assert joined.filter(~F.col("lga").eqNullSafe(R.capitalize_first("lgas"))).count() == 0
     assert joined.filter(~F.col("household_no_category").eqNullSafe(R.range_label("hh_category"))).count() == 0
     # a reviewed mapping is applied like a kept one
-    assert joined.filter(~F.col("water_source_specify").eqNullSafe(R.passthrough("water_source_other"))).count() == 0
+    assert joined.filter(~F.col("water_source_specify").eqNullSafe(clean("water_source_other"))).count() == 0
     # a target without any present source is NULL
     assert hh.filter(F.col("toilet_facility").isNotNull()).count() == 0
     raw_kids = spark.read.parquet(f"{sf}/children.parquet").select("export_id", "row_no",

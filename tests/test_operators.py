@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from fieldcure.functions import recode as R
+from fieldcure.functions.casts import storage_type, storage_type_column
 from fieldcure.operators import audit as A
 from fieldcure.operators import checks as K
 from fieldcure.operators import hierarchy as H
@@ -45,12 +46,25 @@ def test_mask_bracketed_identifier(spark):
     df = spark.createDataFrame([("[child_name] must not be a number (got: '12')", "12", "child_name"),
                                 ("[weight_kg] must be a number (got: 'x')", "x", "weight_kg")],
                                "issue string, value string, column_name string").withColumn("value_masked", F.lit(False))
-    got = {r["column_name"]: r for r in K.mask_issues(df).collect()}
+    got = {r["column_name"]: r for r in K.mask_issues(df, ["child_name"]).collect()}
     assert got["child_name"]["issue"] == "[child_name] must not be a number (got: '***')"
     assert got["child_name"]["value"] == "***" and got["child_name"]["value_masked"]
     assert got["weight_kg"]["value"] == "x" and not got["weight_kg"]["value_masked"]
 
 
+def test_condition_matches_whole_answers_and_options(spark):
+    cases = [("others", True), (' "Others" ', True), ("well others", True), ("others_too", False), ("", False), (None, False)]
+    df = spark.createDataFrame(cases, "answer string, matches boolean")
+    assert df.filter(V.value_matches(F.col("answer"), "others") != F.col("matches")).count() == 0
+
+
+def test_storage_types(spark):
+    cases = [("INT", "int"), (" smallint ", "smallint"), ("Date", "date"), ("timestamp_ntz", "timestamp_ntz"), ("money", "string")]
+    assert [storage_type(declared) for declared, _ in cases] == [want for _, want in cases]
+    df = spark.createDataFrame(cases, "declared string, want string")
+    assert df.filter(storage_type_column(F.col("declared")) != F.col("want")).count() == 0
+
+
 def test_cycle_labels(spark):
     df = spark.createDataFrame([(1, 1, "c2-x-001"), (1, 2, "B-9"), (2, 1, ""), (2, 2, None), (3, 5, "zz7-1")],
                                "export_id long, row_no int, unique_code string")
@@ -143,10 +157,14 @@ def test_only_empty_appends_read_as_no_table(spark, tmp_path):
     assert store.read_appended("rows") is None
 
 
-def test_decode_falls_back_to_a_shuffle_join_above_the_bound(spark, sf):
+def test_decode_is_the_same_by_broadcast_and_by_shuffle(spark, sf):
     frame = spark.read.parquet(f"{sf}/place_frame.parquet")
     rows = spark.read.parquet(f"{sf}/households.parquet").select("export_id", "row_no", "lgas")
     lookup = L.level_lookup(frame, "lga")
-    small = L.decode(rows, F.col("lgas"), lookup, "lga")
-    bounded_out = L.decode(rows, F.col("lgas"), lookup, "lga", max_rows=0)
-    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, bounded_out.collect()), key=str)
+    small = sorted(map(tuple, L.decode(rows, F.col("lgas"), lookup, "lga").collect()), key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = L.decode(rows, F.col("lgas"), lookup, "lga").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert small == sorted(map(tuple, shuffled), key=str)
