@@ -128,7 +128,8 @@ def star_coverage_load(spark: SparkSession, folder: str, run: Run = Run(), store
     st = _store(spark, "star_coverage_load", store)
     fm = read_spec(spark, folder, "field_map")
     rules = V.rules_from_rows(read_spec(spark, folder, "rule_specs"))
-    hh = _decoded_households(spark, folder)
+    # Written once: the extract, the rules and the clean tables all read the decoded rows.
+    hh = st.write_version(_decoded_households(spark, folder), "decoded_household", run.run_id)
     name, age = R.split_name_age("child_name")
     ch = read_table(spark, folder, "children").withColumns({"child_name_only": name, "age_months": age})
     names = export_names(read_table(spark, folder, "households"), read_table(spark, folder, "place_frame"))
