@@ -50,7 +50,7 @@ def group_labels(hits: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple
         left, right = new_left, new_right
 
 
-def near_duplicates(vectors: DataFrame, similarity: float = 0.9, margin: float = 0.12, sample: int = 20_000, block: int = 4096) -> DataFrame:
+def near_duplicates(vectors: DataFrame, similarity: float = 0.9, margin: float | None = None, sample: int = 20_000, block: int = 4096) -> DataFrame:
     """Groups of vectors linked by cosine: vec_id, n_links (others linked directly), component_id (smallest id of the group), kept.
 
     ``vectors`` has vec_id and embedding; other columns are ignored. Vectors that
@@ -59,11 +59,13 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.9, margin: float =
     they occur; a repeated vec_id counts as one more copy.
 
     Centres are learned from about ``sample`` vectors. A vector visits each cell
-    whose border lies within ``margin``. A pair is missed only if its vectors lie
-    more than twice that apart across a border: at ``margin`` of
-    sqrt(2 - 2 * similarity) / 2 no pair can be missed, the default misses very few
-    and visits fewer cells. Cells over ``block`` vectors are compared in blocks.
+    whose border lies within ``margin``. By default that is half the distance of
+    two vectors at ``similarity``, sqrt(2 - 2 * similarity) / 2, and no pair is
+    missed; a smaller one visits fewer cells and misses pairs across borders.
+    Cells over ``block`` vectors are compared in blocks.
     """
+    if margin is None:
+        margin = max(0.0, 2 - 2 * similarity) ** 0.5 / 2
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("vector"))
     usual = rows.filter("size(vector) > 0").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     real = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
@@ -97,7 +99,7 @@ def compared(distinct: DataFrame, centres: np.ndarray, similarity: float, margin
             near = units(batch["vector"]) @ centres.T
             home = near.argmax(axis=1)
             apart = np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T))
-            visited = near[np.arange(len(near)), home][:, None] - near <= margin * apart
+            visited = near[np.arange(len(near)), home][:, None] - near <= margin * apart + 1e-9
             cells = pa.array([np.flatnonzero(v).astype(np.int32) for v in visited], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch["rep"], batch["copies"], batch["vector"], pa.array(home, pa.int32()), cells],
                                              names=["rep", "copies", "vector", "home", "cells"])

@@ -102,6 +102,14 @@ def test_alike_vectors(spark, sizes):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_no_alike_vectors_are_missed_across_borders(spark):
+    make = np.random.default_rng(9)
+    rows = (make.normal(size=(3000, 3)) @ make.normal(size=(3, 16))).astype(np.float32)
+    unit = rows.astype(np.float64) / np.linalg.norm(rows.astype(np.float64), axis=1, keepdims=True)
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate(((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()))
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(8).sample(range(200), 200)
     links = [*zip(order, order[1:]), (300, 301), (7, 7)]
