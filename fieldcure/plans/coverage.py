@@ -121,7 +121,8 @@ def star_coverage_load(spark: SparkSession, folder: str, run: Run = Run(), store
     4. Unblocked exports give clean tables: approved submissions, locations
        copied to children, the household foreign key rebuilt, cycle inferred,
        types cast leniently from the declared types, identifiers split off;
-       each is merged into the store by key.
+       each is merged into the store by key. A child without a code has no key:
+       it is left out of the clean tables and listed in ``key_issues``.
 
     Returns (table, rows) for every table written.
     """
@@ -168,9 +169,13 @@ def star_coverage_load(spark: SparkSession, folder: str, run: Run = Run(), store
     kids = H.rebuild_parent_key(kids, ok_hh)
     child_map = mappings_from_rows(fm, "child")
     clean_ch = conform_to_mapping(kids, child_map, keep=[*ROW, "root_uuid", "household_fk", "lga", "ward", "state"])
-    clean_ch = clean_ch.withColumn("child_pk", F.concat_ws("_", "household_fk", "child_code"))
+    clean_ch = clean_ch.withColumn("child_pk", F.concat("household_fk", F.lit("_"), "child_code"))
+    missing = [F.when(F.col(c).isNull(), F.lit(c)) for c in ("household_fk", "child_code")]
+    key_issues = st.write_version(clean_ch.filter(F.col("child_pk").isNull())
+                                  .select(F.lit("child").alias("sheet"), *ROW, F.explode(F.array_compact(F.array(*missing))).alias("column")),
+                                  "key_issues", run.run_id)
 
-    written = []
+    written = [key_issues.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("key_issues").alias("table"), "rows")]
     for sheet, df, key, mapping in (("household", clean_hh, "household_pk", mappings_from_rows(fm, "household")),
                                     ("child", clean_ch, "child_pk", child_map)):
         types = {m.target: storage_type(m.db_type) for m in mapping}

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from fieldcure.operators.hierarchy import cascade_approval
 from fieldcure.plans import coverage as P
 from fieldcure.session import Run
 from fieldcure.sinks.store import TableStore
@@ -34,3 +36,18 @@ def test_coverage_load_blocks_on_rules_and_loads_when_asked(spark, sf):
     assert dict(gold.dtypes)["household_size"] == "int"
     kids = store.current("clean_child")
     assert kids.filter(F.col("household_fk").endswith("_")).count() == 0
+
+
+def test_children_without_a_code_are_listed(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="fieldcure-uncoded-")
+    for name in os.listdir(tiny):
+        if name != "children.parquet":
+            os.symlink(os.path.join(tiny, name), os.path.join(folder, name))
+    kids = spark.read.parquet(f"{tiny}/children.parquet")
+    kids.withColumn("child_id", F.when(F.col("row_no") % 3 > 0, F.col("child_id"))).write.parquet(f"{folder}/children.parquet")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="fieldcure-store-"))
+    out = {r["table"]: r["rows"] for r in P.star_coverage_load(spark, folder, Run(), store, block_on_rules=False).collect()}
+    listed = {(r.export_id, r.row_no) for r in store.current("key_issues").filter("column = 'child_code'").collect()}
+    approved = cascade_approval(kids, spark.read.parquet(f"{tiny}/households.parquet")).filter("row_no % 3 = 0")
+    assert listed == {(r.export_id, r.row_no) for r in approved.collect()} and out["key_issues"] >= len(listed) > 0
+    assert store.current("clean_child").filter("child_code is null").count() == 0
