@@ -21,9 +21,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = class_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    A document without an id is compared under a key from its text, in the upper
+    half of the positive numbers, so that documents with ids are kept before it.
+    """
+    from_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), from_text))
+    groups = jaccard_join.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    kept = groups.filter("doc_id = class_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").drop("_key").dropDuplicates(["doc_id", "text"])
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fieldcure.llm import embedding_dedup, jaccard_join, repeated_passages, suffix_dedup
 from fieldcure.llm.components import components
 
@@ -88,6 +89,12 @@ def test_alike_documents(spark, sizes):
     assert found == groups(links, sets)
 
 
+def test_documents_without_ids_stay_unless_repeated(spark):
+    rows = [(None, "one text of its own"), (None, "another text"), (None, "another text"), (7, "a text with an id"), (None, "A text, with an id"), (8, "a text with an id")]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {tuple(r) for r in kept} == {rows[0], rows[1], rows[3]} and len(kept) == 3
+
+
 @pytest.mark.parametrize("sizes", [{}, {"block": 20, "margin": 0.2237}])
 def test_alike_vectors(spark, sizes):
     make, rows = np.random.default_rng(7), []
