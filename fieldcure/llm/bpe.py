@@ -125,8 +125,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, piece_chars: int = 20_000)
 
     ``docs`` has doc_id and text; other columns are ignored. ``tokenizer`` is the
     path of a tokenizers file that every executor can open. A null or empty text
-    has no ids; repeated rows are encoded each for itself, but a repeated doc_id
-    with long texts raises an error, since their pieces could not be told apart.
+    has no ids. Every row has its own result, whether its doc_id is null,
+    repeated or shared by different texts.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     long = F.length("text") > piece_chars
@@ -143,8 +143,9 @@ def encode_documents(docs: DataFrame, tokenizer: str, piece_chars: int = 20_000)
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py()
                 parts = [text[i:i + piece_chars] for i in range(0, len(text), piece_chars)]
-                n = len(parts)
-                yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc] * n, pa.int64()), "piece": pa.array(range(n), pa.int32()), "text": parts})
+                n, whole = len(parts), hashlib.blake2b(text.encode(), digest_size=16).digest()
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc] * n, pa.int64()), "whole": pa.array([whole] * n, pa.binary()),
+                                                  "piece": pa.array(range(n), pa.int32()), "text": parts})
 
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.of(tokenizer)
@@ -155,17 +156,19 @@ def encode_documents(docs: DataFrame, tokenizer: str, piece_chars: int = 20_000)
     def join(group: pa.Table) -> pa.Table:
         codec = Codec.of(tokenizer)
         group = group.sort_by("piece")
-        if group["piece"].to_pylist() != list(range(len(group))):
-            raise ValueError(f"doc_id {group['doc_id'][0]} has several long texts")
         parts = [(t, np.frombuffer(i, dtype="<u4")) for t, i in zip(group["text"].to_pylist(), group["ids"].to_pylist(), strict=True)]
         while len(parts) > 1:
             parts = [codec.join(*parts[i:i + 2]) if i + 1 < len(parts) else parts[i] for i in range(0, len(parts), 2)]
-        return pa.table({"doc_id": group["doc_id"][:1], "ids": pa.array([parts[0][1].tobytes()], pa.binary())})
-
-    pieces = (rows.filter(long).mapInArrow(cut, "doc_id long, piece int, text string")
-              .repartition("doc_id", "piece")
-              .mapInArrow(encode_pieces, "doc_id long, piece int, text string, ids binary"))
-    return rows.filter(~long).mapInArrow(encode, ENCODED).unionAll(pieces.groupBy("doc_id").applyInArrow(join, ENCODED))
+        return pa.table({"doc_id": group["doc_id"][:1], "ids": pa.array([parts[0][1].tobytes()], pa.binary()), "copies": group["copies"][:1]})
+
+    # Equal rows are encoded once and given out as often as they occur.
+    piece = "doc_id long, whole binary, piece int, text string"
+    pieces = (rows.filter(long).mapInArrow(cut, piece)
+              .groupBy("doc_id", "whole", "piece", "text").agg(F.count("*").alias("copies"))
+              .mapInArrow(encode_pieces, f"{piece}, copies long, ids binary"))
+    joined = pieces.groupBy("doc_id", "whole").applyInArrow(join, f"{ENCODED}, copies long")
+    each = joined.select("doc_id", "ids", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc_id", "ids")
+    return rows.filter(~long).mapInArrow(encode, ENCODED).unionAll(each)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
