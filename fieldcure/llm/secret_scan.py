@@ -25,8 +25,9 @@ ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+HEXADECIMAL = re.compile(r"[0-9A-Fa-f]{20,}")
 #: Least bits per character in a window, by the string's character class.
-LEAST_BITS = {"mixed": 3.8, "one case": 3.6}
+LEAST_BITS = {"mixed": 3.8, "one case": 3.6, "hexadecimal": 3.0}
 ALLOWED = ("example", "placeholder", "abcdefghij", "0123456789")
 
 SPANS = "array<struct<start:int,end:int,kind:string>>"
@@ -37,7 +38,7 @@ def entropy_spans(text: str, window: int = 20) -> Iterator[tuple[int, int]]:
     lower, upper = any(c.islower() for c in text), any(c.isupper() for c in text)
     if not any(c.isdigit() for c in text) or not (lower or upper) or len(text) < window:
         return
-    least = LEAST_BITS["mixed" if lower and upper else "one case"]
+    least = LEAST_BITS["hexadecimal" if HEXADECIMAL.fullmatch(text) else "mixed" if lower and upper else "one case"]
     part = [0.0, *(n * math.log2(n) for n in range(1, window + 1))]
     counts: dict[str, int] = {}
     total, begin, end = 0.0, None, 0
@@ -58,6 +59,17 @@ def entropy_spans(text: str, window: int = 20) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
+def random_spans(text: str) -> list[tuple[int, int]]:
+    """Merged spans that look random in ``text`` as a whole or in a hexadecimal stretch of it."""
+    spans = [*entropy_spans(text), *((m.start() + a, m.start() + b) for m in HEXADECIMAL.finditer(text) for a, b in entropy_spans(m[0]))]
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            start, end = out[-1][0], max(end, out.pop()[1])
+        out.append((start, end))
+    return out
+
+
 def find_secrets(text: str, allowed: Sequence[str] = ALLOWED) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and kind; offsets count code points."""
     found = []
@@ -69,7 +81,7 @@ def find_secrets(text: str, allowed: Sequence[str] = ALLOWED) -> list[tuple[int,
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
         if not any(a in m[0].lower() for a in allowed):
-            found += [(m.start() + a, m.start() + b, "entropy") for a, b in entropy_spans(m[0])]
+            found += [(m.start() + a, m.start() + b, "entropy") for a, b in random_spans(m[0])]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
