@@ -141,23 +141,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
     ``most`` sets at the last depth are compared in blocks.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    batch = math.ceil(math.log(1 - recall) / math.log(1 - similarity))
+    # A pair in small nodes only is missed if no run's first step is shared; any other, if no run is shared to the
+    # last depth. The two chances together stay within what recall allows.
+    batch = math.ceil(math.log((1 - recall) / 2) / math.log(1 - similarity))
+    enough = math.ceil(math.log(1 - recall - (1 - similarity) ** batch) / math.log(1 - similarity ** depth))
     # Paths of a second batch of runs are cheap now and save reading the texts again for sets that need it.
     runs, held = range(batch), range(2 * batch)
     signed = saved(walked(docs, size, held, depth))
     sets = signed.filter("k1 is not null").groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("paths").alias("paths"))
     walking = sets = saved(sets)
     ends = leaves(sets, held, runs, depth, most)
-    # Runs go on for sets that ended so deep that a partner may have left them on the way.
-    missed = F.exp(F.sum(F.log(1 - F.pow(F.lit(similarity), F.col("depth")))))
-    while True:
-        deep = ends.groupBy("rep").agg((missed * F.pow(F.lit(1 - similarity), F.lit(runs.stop) - F.count("*"))).alias("missed"))
-        deep = saved(deep.filter(F.col("missed") > 1 - recall).select("rep"))
-        if deep.isEmpty():
-            break
-        runs = range(runs.stop, runs.stop + batch)
+    # Runs go on for all sets that were in a large node: an early end there may mean that a partner was just left.
+    deep = saved(ends.filter("depth > 1").select("rep").distinct())
+    while runs.stop < enough and not deep.isEmpty():
+        runs = range(runs.stop, min(runs.stop + batch, enough))
         if runs.stop > held.stop:
-            held = range(runs.start, runs.start + 2 * batch)
+            held = range(runs.start, min(runs.start + 2 * batch, enough))
             again = docs.join(deep.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi")
             walking = saved(walked(again, size, held, depth).withColumnRenamed("doc_id", "rep").dropDuplicates(["rep"]))
         ends = together([ends, leaves(walking.join(deep, "rep", "left_semi"), held, runs, depth, most)])

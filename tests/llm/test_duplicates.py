@@ -89,6 +89,18 @@ def test_alike_documents(spark, sizes):
     assert found == groups(links, sets)
 
 
+def test_alike_documents_in_a_large_family(spark):
+    pick, made = random.Random(11), []
+    shared = [f"s{n}" for n in range(104)]
+    for pair in range(300):
+        own = [f"p{pair}x{n}" for n in range(40)]
+        made += [" ".join(shared + own + [f"{side}{pair}x{n}" for n in range(17)]) for side in "ab"]
+    order = pick.sample(range(len(made)), len(made))
+    found = jaccard_join.near_duplicates(documents(spark, [made[n] for n in order]), most=30).collect()
+    # Each text has 157 runs of five words and shares 140 with its partner, 100 with any other.
+    assert sum(r.n_links != 1 for r in found) / len(found) <= 0.002
+
+
 def test_documents_without_ids_stay_unless_repeated(spark):
     rows = [(None, "one text of its own"), (None, "another text"), (None, "another text"), (7, "a text with an id"), (None, "A text, with an id"), (8, "a text with an id")]
     kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
