@@ -55,16 +55,15 @@ def rules_from_rows(rows: Iterable) -> list[Rule]:
     return out
 
 
-def _unquote_lower(c: Column) -> Column:
-    return F.lower(F.regexp_replace(strip(c), r'^"+|"+$', ""))
+def fold(answer: Column) -> Column:
+    """Lower-cased, without white space and double quotes around it."""
+    return F.lower(F.btrim(strip(answer), F.lit('"')))
 
 
-def value_matches(x: Column, value: str) -> Column:
-    """``X = v``: equal ignoring case and surrounding quotes, or one of X's chosen options."""
-    a = _unquote_lower(x)
-    e = value.strip().strip('"').lower()
-    choices = F.split(strip(a), r"\s+")
-    return F.coalesce((a == F.lit(e)) | F.array_contains(choices, F.lit(e)), F.lit(False))
+def answers(x: Column) -> Column:
+    """All that a cell says: the whole answer and, for a multi-select, each of its options."""
+    whole = fold(x)
+    return F.array_prepend(F.split(strip(whole), r"\s+"), whole)
 
 
 def _number(x: Column) -> Column:
@@ -72,24 +71,21 @@ def _number(x: Column) -> Column:
     return F.when(s.rlike(DOUBLE_TEXT), s).try_cast("double")
 
 
-def condition(rule: Rule, x: Column) -> Column:
-    """The rule's condition on the value ``x`` of its condition column."""
-    op = rule.cond_op
-    if op == "eq":
-        out = F.lit(False)
-        for v in rule.cond_values:
-            out = out | value_matches(x, v)
-        return out
-    if op == "filled":
+def condition(rule: Rule, x: Column, said: Column) -> Column:
+    """The rule's condition on the value ``x`` of its condition column, which says ``said`` (see :func:`answers`)."""
+    if rule.cond_op == "filled":
         return ~is_blank(x, "rule")
-    n = _number(x)
-    test = {"gt0": n > 0, "eq0": n == 0, "eq1": n == 1}[op]
+    if rule.cond_op == "eq":
+        test = F.arrays_overlap(said, F.array(*[fold(F.lit(v)) for v in rule.cond_values])) if rule.cond_values else F.lit(False)
+    else:
+        n = _number(x)
+        test = {"gt0": n > 0, "eq0": n == 0, "eq1": n == 1}[rule.cond_op]
     return F.coalesce(test, F.lit(False))
 
 
 def _prepared(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict, dict]:
     """Adds, once per row, everything the rules share: the blank flag of each target,
-    and each distinct condition (built from the condition column's normalised text or
+    and each distinct condition (built from what the condition column says or its
     number). Referenced more than once, these stay materialised columns instead of
     being recomputed inside every rule's branch.
     """
@@ -97,12 +93,12 @@ def _prepared(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict, di
     blank = {t: f"_blank_{i}" for i, t in enumerate(targets)}
     digits = {t: f"_digits_{i}" for i, t in enumerate(targets)}
     cond_cols = sorted({r.cond_column for r in rules if r.cond_op and r.cond_column in df.columns})
-    norm = {c: f"_norm_{i}" for i, c in enumerate(cond_cols)}
+    said = {c: f"_said_{i}" for i, c in enumerate(cond_cols)}
     base = df.select("*",
                      *[is_blank(F.col(f"`{t}`"), "rule").alias(blank[t]) for t in targets],
                      *[F.coalesce(strip(F.col(f"`{t}`")).rlike("^[0-9]+$"), F.lit(False)).alias(digits[t])
                        for t in targets],
-                     *[_unquote_lower(F.col(f"`{c}`")).alias(norm[c]) for c in cond_cols])
+                     *[answers(F.col(f"`{c}`")).alias(said[c]) for c in cond_cols])
     conds: dict[tuple, str] = {}
     exprs = []
     for r in rules:
@@ -112,21 +108,8 @@ def _prepared(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict, di
         if key in conds:
             continue
         conds[key] = f"_cond_{len(conds)}"
-        if r.cond_column not in df.columns:
-            exprs.append(condition(r, F.lit("")).alias(conds[key]))
-            continue
-        a = F.col(norm[r.cond_column])
-        if r.cond_op == "eq":
-            choices = F.split(strip(a), r"\s+")
-            test = F.lit(False)
-            for v in r.cond_values:
-                e = v.strip().strip('"').lower()
-                test = test | F.coalesce((a == F.lit(e)) | F.array_contains(choices, F.lit(e)), F.lit(False))
-        elif r.cond_op == "filled":
-            test = ~is_blank(F.col(f"`{r.cond_column}`"), "rule")
-        else:
-            n = _number(F.col(f"`{r.cond_column}`"))
-            test = F.coalesce({"gt0": n > 0, "eq0": n == 0, "eq1": n == 1}[r.cond_op], F.lit(False))
+        held = r.cond_column in df.columns
+        test = condition(r, F.col(f"`{r.cond_column}`"), F.col(said[r.cond_column])) if held else condition(r, F.lit(""), answers(F.lit("")))
         exprs.append(test.alias(conds[key]))
     prepared = base.select("*", *exprs) if exprs else base
     return prepared, {"blank": blank, "digits": digits}, conds

@@ -3,19 +3,20 @@ root-and-repeat coverage load (partner extract, rule report, keyed typed tables)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcure.functions import recode as R
 from fieldcure.functions.casts import storage_type
-from fieldcure.functions.text import clean, household_root_key, is_approved, strip
+from fieldcure.functions.text import clean, household_root_key, is_approved, repeat_root_key
 from fieldcure.operators import audit as A
 from fieldcure.operators import checks as K
 from fieldcure.operators import hierarchy as H
 from fieldcure.operators import lookup as L
 from fieldcure.operators import rules as V
 from fieldcure.operators.casting import cast_table
-from fieldcure.operators.mapping import conform_to_mapping, mappings_from_rows, select_mapped
+from fieldcure.operators.mapping import FieldMapping, apply_transforms, conform_to_mapping, dictionaries_from_rows, mappings_from_rows, select_mapped
 from fieldcure.plans.audit import export_names
 from fieldcure.session import Run, work_dir
 from fieldcure.sinks.store import TableStore
@@ -53,12 +54,15 @@ def stage_and_audit(spark: SparkSession, folder: str, run: Run = Run(), store: T
                               .filter(F.col("household_code").isNotNull()),
                               ["household_code"], ROW, ["hh_state", "hh_lga"])
     staged_mo = conform_to_mapping(mo, mappings_from_rows(fm, "mother"), keep=ROW)
-    staged_mo = H.left_join_keyed(staged_mo, by_code, ["household_code"])
-    linked = H.structural_parent(ch, mo, {"linked_mother_code": clean("unique_code1")})
+    # Hot keys are counted in the raw rows, once for both joins of the children.
+    hot_codes = H.hot_keys(mo.select(clean("household_code").alias("household_code")), ["household_code"])
+    staged_mo = H.left_join_keyed(staged_mo, by_code, ["household_code"], hot_codes)
+    hot = H.hot_keys(ch, H.SUBMISSION)
+    linked = H.structural_parent(ch, mo, {"linked_mother_code": clean("unique_code1")}, hot)
     hh_codes = H.first_per_key(hh.select("export_id", F.col("_uuid").alias("_submission_uuid"), "row_no",
                                          clean("unique_code").alias("linked_household_code")),
                                ["export_id", "_submission_uuid"], ["row_no"], ["linked_household_code"])
-    linked = H.salted_join(linked, hh_codes, ["export_id", "_submission_uuid"], "left")
+    linked = H.salted_join(linked, hh_codes, H.SUBMISSION, "left", hot)
     staged_ch = conform_to_mapping(linked, mappings_from_rows(fm, "child"),
                                    keep=[*ROW, "linked_mother_code", "linked_household_code"])
     staged_ch = staged_ch.withColumns({"mother_code_pull": F.col("mother_code"),
@@ -106,6 +110,17 @@ def _decoded_households(spark: SparkSession, folder: str) -> DataFrame:
             .drop("_by_state", "_by_prefix", "_prefix"))
 
 
+#: Where a clean table's location comes from: target column and decoded column.
+PLACE = {"state": "state_label", "lga": "lga_label", "ward": "ward_label", "community": "settlement_label"}
+
+
+def date_problems(rows: DataFrame, mapping: Sequence[FieldMapping], sheet: str) -> DataFrame:
+    """Rows with a date or time that is none: sheet, export_id, row_no, column."""
+    dated = [m for m in mapping if m.source in rows.columns and m.action != "drop" and storage_type(m.db_type) in ("date", "timestamp_ntz")]
+    bad = [F.when(clean(m.source).isNotNull() & m.recoded(F.col(m.source), {}).isNull(), F.lit(m.source)) for m in dated]
+    return rows.select(F.lit(sheet).alias("sheet"), *ROW, F.explode(F.array_compact(F.array(F.lit(None).cast("string"), *bad))).alias("column"))
+
+
 def star_coverage_load(spark: SparkSession, folder: str, run: Run = Run(), store: TableStore | None = None,
                        block_on_rules: bool = True) -> DataFrame:
     """Root-and-repeat coverage exports to partner extracts, a rule report and keyed typed tables.
@@ -118,29 +133,33 @@ def star_coverage_load(spark: SparkSession, folder: str, run: Run = Run(), store
     3. Rules and flag standardisation run on every household and child row;
        an export with any rule issue is blocked (unless ``block_on_rules`` is
        false, when the report only informs).
-    4. Unblocked exports give clean tables: approved submissions, locations
-       copied to children, the household foreign key rebuilt, cycle inferred,
-       types cast leniently from the declared types, identifiers split off;
-       each is merged into the store by key. A child without a code has no key:
-       it is left out of the clean tables and listed in ``key_issues``.
-
-    Returns (table, rows) for every table written.
+    4. An export with an approved row whose date or time is impossible is
+       refused whole; ``date_issues`` tells why.
+    5. The others give clean tables: approved households by root key, and
+       their children by root key and child code, with location labels, recoded
+       answers and ages, numbers cast leniently, identifiers split off. Of
+       several rows of a key the latest is merged into the store. A child without
+       a code has no key: ``key_issues`` lists it instead.
+
+    Returns (table, rows) for every table written, counted while writing.
     """
     st = _store(spark, "star_coverage_load", store)
     fm = read_spec(spark, folder, "field_map")
+    maps = {sheet: mappings_from_rows(fm, sheet) for sheet in ("household", "child")}
+    dictionaries = dictionaries_from_rows(read_spec(spark, folder, "code_labels"))
     rules = V.rules_from_rows(read_spec(spark, folder, "rule_specs"))
     # Written once: the extract, the rules and the clean tables all read the decoded rows.
-    hh = st.write_version(_decoded_households(spark, folder), "decoded_household", run.run_id)
-    name, age = R.split_name_age("child_name")
-    ch = read_table(spark, folder, "children").withColumns({"child_name_only": name, "age_months": age})
+    hh = st.write_version(_decoded_households(spark, folder).withColumn("root_uuid", household_root_key(blank_uuid_is_null=True)),
+                          "decoded_household", run.run_id)
+    ch = read_table(spark, folder, "children")
     names = export_names(read_table(spark, folder, "households"), read_table(spark, folder, "place_frame"))
 
-    partner = H.flatten_repeat(ch, hh, ["unique_code", "lga_label", "ward_label", "settlement_label",
-                                        "state_label", "_id", "_index"])
-    partner = select_mapped(partner, mappings_from_rows(fm, "child"),
-                            keep=[*ROW, "unique_code", "lga_label", "ward_label", "settlement_label", "state_label"])
+    decoded = ["lga_label", "ward_label", "settlement_label", "state_label"]
+    partner = H.flatten_repeat(ch, hh, ["unique_code", *decoded, "_id", "_index"])
+    partner = select_mapped(partner, maps["child"], keep=[*ROW, "unique_code", *decoded])
     partner = partner.join(names.withColumnsRenamed({"state": "export_state", "cycle": "export_cycle"}), "export_id")
-    partner.write.mode("overwrite").partitionBy("export_state", "export_cycle").parquet(
+    extracted = Observation()
+    partner.observe(extracted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy("export_state", "export_cycle").parquet(
         f"{st.path('partner_extract')}/version={run.run_id}")
 
     report_parts = []
@@ -152,42 +171,39 @@ def star_coverage_load(spark: SparkSession, folder: str, run: Run = Run(), store
                                                           F.lit(None).cast("bigint").alias("rule_id"), "column")
         report_parts += [hits, std]
     rule_report = st.write_version(K.union_issues(report_parts), "rule_report", run.run_id)
-    blocked = rule_report.select("export_id").distinct()
-    if not block_on_rules:
-        blocked = blocked.limit(0)
-
-    ok_hh = hh.join(blocked, "export_id", "left_anti")
-    ok_ch = ch.join(blocked, "export_id", "left_anti")
-    cycles = A.infer_cycle(ok_hh).withColumnRenamed("cycle", "survey_cycle")
-    clean_hh = conform_to_mapping(ok_hh.filter(is_approved()), mappings_from_rows(fm, "household"),
-                                  keep=[*ROW, "_uuid", "_index", "meta_root_uuid"])
-    clean_hh = (clean_hh.withColumn("root_uuid", household_root_key())
-                .withColumn("household_pk", F.concat(strip("_uuid"), F.lit("_"), strip("_index")))
-                .join(cycles, "export_id", "left").drop("meta_root_uuid"))
-    kids = H.cascade_approval(ok_ch, ok_hh)
-    kids = H.inherit_attributes(kids, ok_hh, {"lgas": "lga", "wards": "ward", "states": "state"})
-    kids = H.rebuild_parent_key(kids, ok_hh)
-    child_map = mappings_from_rows(fm, "child")
-    clean_ch = conform_to_mapping(kids, child_map, keep=[*ROW, "root_uuid", "household_fk", "lga", "ward", "state"])
-    clean_ch = clean_ch.withColumn("child_pk", F.concat("household_fk", F.lit("_"), "child_code"))
-    missing = [F.when(F.col(c).isNull(), F.lit(c)) for c in ("household_fk", "child_code")]
-    key_issues = st.write_version(clean_ch.filter(F.col("child_pk").isNull())
-                                  .select(F.lit("child").alias("sheet"), *ROW, F.explode(F.array_compact(F.array(*missing))).alias("column")),
-                                  "key_issues", run.run_id)
-
-    written = [key_issues.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("key_issues").alias("table"), "rows")]
-    for sheet, df, key, mapping in (("household", clean_hh, "household_pk", mappings_from_rows(fm, "household")),
-                                    ("child", clean_ch, "child_pk", child_map)):
-        types = {m.target: storage_type(m.db_type) for m in mapping}
-        identifiers = [m.target for m in mapping if m.identifier and m.target in df.columns]
-        latest = H.first_per_key(df.filter(F.col(key).isNotNull()), [key], ROW,
-                                 [c for c in df.columns if c != key], last=True)
-        typed = cast_table(latest.drop(*identifiers), types, strict=False).withColumn("_run_id", F.lit(run.run_id))
-        restricted = latest.select(key, *identifiers).withColumn("_run_id", F.lit(run.run_id))
-        for table, rows in ((f"clean_{sheet}", typed), (f"restricted_{sheet}", restricted)):
-            out = st.merge(rows, table, run.run_id, [key])
-            written.append(out.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows"))
-    written.append(rule_report.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("rule_report").alias("table"), "rows"))
-    written.append(spark.read.parquet(f"{st.path('partner_extract')}/version={run.run_id}")
-                   .agg(F.count(F.lit(1)).alias("rows")).select(F.lit("partner_extract").alias("table"), "rows"))
-    return K.union_issues(written)
+    dates = K.union_issues([date_problems(hh.filter(is_approved()), maps["household"], "household"),
+                            date_problems(ch.filter(is_approved("_submission_validation_status")), maps["child"], "child")])
+    blocked = st.write_version(dates, "date_issues", run.run_id).select("export_id").distinct()
+    if block_on_rules:
+        blocked = blocked.union(rule_report.select("export_id")).distinct()
+
+    approved = hh.filter(is_approved() & F.col("root_uuid").isNotNull()).join(blocked, "export_id", "left_anti")
+    homes = apply_transforms(approved, maps["household"], dictionaries, keep=[*ROW, "root_uuid", *PLACE.values()])
+    homes = (homes.withColumns({target: F.col(label) for target, label in PLACE.items()}).drop(*PLACE.values())
+             .join(A.infer_cycle(approved).withColumnRenamed("cycle", "survey_cycle"), "export_id", "left"))
+    homes = _load_clean(st, run, "household", homes, ["root_uuid"], maps["household"])
+
+    # Children take the root key of their submission, and the location of the household that was loaded under it.
+    hot_roots = H.hot_keys(ch.select(repeat_root_key().alias("root_uuid")), ["root_uuid"])
+    kids = H.inherit_root_key(ch.join(blocked, "export_id", "left_anti"), hh, H.hot_keys(ch, H.SUBMISSION))
+    kids = apply_transforms(kids, maps["child"], dictionaries, keep=[*ROW, "root_uuid"])
+    kids = H.salted_join(kids, homes.select("root_uuid", *PLACE), ["root_uuid"], "inner", hot_roots)
+    kids = _load_clean(st, run, "child", kids, ["root_uuid", "child_code"], maps["child"])
+
+    rows = {table: n for table, n in st.rows_written(run.run_id).items() if not table.startswith(("decoded_", "incoming_"))}
+    return spark.createDataFrame(sorted({**rows, "partner_extract": extracted.get["rows"]}.items()), "table string, rows bigint")
+
+
+def _load_clean(st: TableStore, run: Run, sheet: str, rows: DataFrame, key: list[str], mapping: Sequence[FieldMapping]) -> DataFrame:
+    """Merges the latest row of each key into the sheet's clean and restricted tables; returns those rows, still as text."""
+    rows = st.write_version(rows, f"incoming_{sheet}", run.run_id)
+    if len(key) > 1:
+        no_code = rows.filter(F.col(key[-1]).isNull()).select(F.lit(sheet).alias("sheet"), *ROW, F.lit(key[-1]).alias("column"))
+        st.write_version(no_code, "key_issues", run.run_id)
+        rows = rows.filter(F.col(key[-1]).isNotNull())
+    latest = H.first_per_key(rows, key, ROW, [c for c in rows.columns if c not in key], last=True)
+    identifiers = [m.target for m in mapping if m.identifier and m.target in rows.columns]
+    types = {m.target: storage_type(m.db_type) for m in mapping if m.target not in key}
+    st.merge(cast_table(latest.drop(*identifiers), types, strict=False).withColumn("_run_id", F.lit(run.run_id)), f"clean_{sheet}", run.run_id, key)
+    st.merge(latest.select(*key, *identifiers).withColumn("_run_id", F.lit(run.run_id)), f"restricted_{sheet}", run.run_id, key)
+    return latest

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldcure.functions.recode import local_timestamp
 from fieldcure.functions.text import clean, household_root_key, is_approved, strip
-from fieldcure.operators.hierarchy import first_per_key
+from fieldcure.operators.hierarchy import first_per_key, hot_keys, salted_join
 from fieldcure.operators.mapping import mappings_from_rows
 from fieldcure.plans import sqltext as Q
 from fieldcure.sources.tables import read_spec, read_table
@@ -160,7 +160,8 @@ def treatment_coverage(spark: SparkSession, folder: str) -> DataFrame:
         *ROW, clean("_submission_uuid").alias("uuid"), clean("child_id").alias("child_code"),
         is_approved("_submission_validation_status").alias("approved"), offered.alias("offered"),
         (offered & F.coalesce(F.lower(strip("swallow")) == "yes", F.lit(False))).alias("swallowed"))
-    rows = kids.filter(F.col("child_code").isNotNull()).join(homes, ["export_id", "uuid"])
+    rows = salted_join(kids.filter(F.col("child_code").isNotNull()), homes, ["export_id", "uuid"], "inner",
+                       hot_keys(kids, ["export_id", "uuid"]))
     latest = first_per_key(rows.withColumn("counts", F.col("approved") & F.col("home_approved")),
                            ["root_uuid", "child_code"], ROW,
                            ["counts", "round_code", "lga_code", "offered", "swallowed"], last=True)

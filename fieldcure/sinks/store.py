@@ -21,7 +21,7 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcure.sinks.merge import upsert
@@ -36,10 +36,20 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets  # of keyed tables; by default from the table's bytes
+        self._counts: dict[tuple[str, str], Observation] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _counted(self, df: DataFrame, table: str, run_id: str) -> DataFrame:
+        """The rows, counted while they are written."""
+        self._counts[table, run_id] = Observation()
+        return df.observe(self._counts[table, run_id], F.count(F.lit(1)).alias("rows"))
+
+    def rows_written(self, run_id: str) -> dict[str, int]:
+        """Rows of every table as this store wrote it in the run, without reading any table again."""
+        return {table: seen.get["rows"] for (table, run), seen in self._counts.items() if run == run_id}
+
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
@@ -118,12 +128,12 @@ class TableStore:
         """
         if not key:
             target = f"{self.path(table)}/version={run_id}"
-            df.write.mode("overwrite").parquet(target)
+            self._counted(df, table, run_id).write.mode("overwrite").parquet(target)
             return self.spark.read.schema(df.schema).parquet(target)
         buckets = buckets or self._bucket_count(None, df)
         target = f"{self.path(table)}/version={run_id}/buckets={buckets}"
         name = self._table_name(target)
-        (df.write.mode("overwrite").bucketBy(buckets, *key).sortBy(*key)
+        (self._counted(df, table, run_id).write.mode("overwrite").bucketBy(buckets, *key).sortBy(*key)
          .option("path", target).saveAsTable(name))
         return self.spark.table(name)
 
@@ -147,7 +157,7 @@ class TableStore:
     def append(self, df: DataFrame, table: str, run_id: str, csv_copy: bool = False) -> DataFrame:
         """Appends the run's rows (replacing any earlier attempt of the same run); returns them."""
         rows = df.withColumn("_run_id", F.lit(run_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self._counted(rows, table, run_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_run_id").parquet(self.path(table)))
         written = self.read_run(table, run_id, rows.schema)
         if csv_copy:

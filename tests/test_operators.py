@@ -55,7 +55,7 @@ def test_mask_bracketed_identifier(spark):
 def test_condition_matches_whole_answers_and_options(spark):
     cases = [("others", True), (' "Others" ', True), ("well others", True), ("others_too", False), ("", False), (None, False)]
     df = spark.createDataFrame(cases, "answer string, matches boolean")
-    assert df.filter(V.value_matches(F.col("answer"), "others") != F.col("matches")).count() == 0
+    assert df.filter(V.condition(V.Rule(1, "x", "blank_if", ("t",), "answer", "eq", ("others",)), F.col("answer"), V.answers(F.col("answer"))) != F.col("matches")).count() == 0
 
 
 def test_storage_types(spark):

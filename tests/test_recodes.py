@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from fieldcure.functions import recode
 from fieldcure.plans import recodes as P
 from tests.oracle import assert_matches_sql
 
@@ -39,3 +40,14 @@ CASES = [
 def test_matches_sql_restatement(spark, data_root, folder, job, sql):
     path = os.path.join(data_root, folder)
     assert_matches_sql(job(spark, path), path, sql)
+
+
+def test_typed_dates_in_several_forms(spark):
+    texts = {"2026-04-30": "2026-04-30", " 2026-4-3 ": "2026-04-03", "30/04/2026": "2026-04-30", "3-4-2026": "2026-04-03", "3.4.2026": "2026-04-03",
+             "3 Apr 2026": "2026-04-03", "3 april 2026": "2026-04-03", "April 3, 2026": "2026-04-03", "May 3, 2026": "2026-05-03",
+             "2026-02-30": None, "31/04/2026": None, "04/30/2026": None, "3 Foo 2026": None, "soon": None, "": None,
+             "2026-04-30T23:42:59.000+01:00": "2026-04-30", "2026-02-30 09:42:59": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", recode.date_only("t", recode.DATE_FORMS).alias("d"), recode.date_only("t").alias("stamped"))
+    found = {r.t: (r.d, r.stamped) for r in rows.collect()}
+    assert {t: d for t, (d, _) in found.items()} == texts
+    assert {t for t, (_, stamped) in found.items() if stamped} == {"2026-04-30T23:42:59.000+01:00"}
