@@ -7,6 +7,7 @@ is near; what leaves a task is counts and group labels, never pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,11 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcure.llm import text_arrays as ta
 from fieldcure.llm.components import components, saved
 
-PLACED = "rep long, copies long, vector array<float>, home int, cells array<int>"
 FOUND = "rep long, links long, label long"
+#: What goes to a cell: its members or its visitors from one slice of vectors, packed into one row.
+DEALT = "cell int, part int, member boolean, reps binary, copies binary, homes binary, visits binary, vectors binary"
 ROWS = 1024
+#: Vectors without an id count under keys from here on, made from their values.
+NO_ID = 1 << 62
 
 
 def units(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -33,7 +38,9 @@ def spherical_centres(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.nd
     centres = vectors[np.random.default_rng(0).permutation(len(vectors))[:cells]]
     for _ in range(rounds):
         sums = np.zeros_like(centres)
-        np.add.at(sums, (vectors @ centres.T).argmax(axis=1), vectors)
+        for start in range(0, len(vectors), ROWS):
+            some = vectors[start:start + ROWS]
+            np.add.at(sums, (some @ centres.T).argmax(axis=1), some)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(length > 0, sums / np.maximum(length, 1e-12), centres)
     return centres
@@ -50,107 +57,136 @@ def group_labels(hits: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple
         left, right = new_left, new_right
 
 
-def near_duplicates(vectors: DataFrame, similarity: float = 0.9, margin: float | None = None, sample: int = 20_000, block: int = 4096) -> DataFrame:
+def near_duplicates(vectors: DataFrame, similarity: float = 0.9, margin: float | None = None, block: int = 4096) -> DataFrame:
     """Groups of vectors linked by cosine: vec_id, n_links (others linked directly), component_id (smallest id of the group), kept.
 
     ``vectors`` has vec_id and embedding; other columns are ignored. Vectors that
-    are null, zero, of another length than most, or hold null or non-finite values
-    link with nothing. Equal vectors are compared once and counted as often as
-    they occur; a repeated vec_id counts as one more copy.
-
-    Centres are learned from about ``sample`` vectors. A vector visits each cell
-    whose border lies within ``margin``. By default that is half the distance of
-    two vectors at ``similarity``, sqrt(2 - 2 * similarity) / 2, and no pair is
-    missed; a smaller one visits fewer cells and misses pairs across borders.
-    Cells over ``block`` vectors are compared in blocks.
+    are null, zero, or hold null or non-finite values link with nothing. Vectors
+    of different lengths never link; each length is compared by itself. Equal
+    vectors are compared once and counted as often as they occur; a repeated
+    vec_id counts as one more copy. A vector without a vec_id links as others do,
+    and is kept only if its group has no id at all (component_id is then null).
+
+    There are about as many cells as the root of the number of vectors, learned
+    from a sample of at least ten vectors each. A vector visits each cell whose
+    border lies within ``margin`` and whose members may be near enough. By default
+    the margin is half the distance of two vectors at ``similarity``,
+    sqrt(2 - 2 * similarity) / 2, and no pair is missed; a smaller one visits fewer
+    cells and misses pairs across borders. A task compares up to ``block`` members
+    of a cell with up to 16 times as many visitors.
     """
     if margin is None:
         margin = max(0.0, 2 - 2 * similarity) ** 0.5 / 2
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("vector"))
-    usual = rows.filter("size(vector) > 0").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     real = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    keyed = rows.withColumn("vector", F.when((F.size("vector") == (usual.n if usual else -1)) & real, F.col("vector")))
-    keyed = keyed.withColumn("k1", F.xxhash64("vector")).withColumn("k2", F.xxhash64(F.lit(1), "vector"))
+    keyed = rows.withColumn("vector", F.when(real, F.col("vector")))
+    keyed = keyed.withColumns({"k1": F.xxhash64("vector"), "k2": F.xxhash64(F.lit(1), "vector")})
+    keyed = keyed.withColumn("key", F.coalesce("vec_id", F.shiftrightunsigned("k1", 2) + F.lit(NO_ID)))
     distinct = saved(keyed.filter("vector is not null").groupBy("k1", "k2")
-                     .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
-    total = distinct.count()
-    if total:
-        picked = distinct.filter(F.pmod(F.xxhash64("rep"), F.lit(1_000_000)) <= int(min(1.0, sample / total) * 1_000_000))
+                     .agg(F.min("key").alias("rep"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+                     .withColumn("size", F.size("vector")))
+    found = distinct.select("rep", F.lit(0).cast("long").alias("links"), F.col("rep").alias("label")).limit(0)
+    for size, total in distinct.groupBy("size").count().orderBy("size").collect():
+        mine = distinct.filter(F.col("size") == size)
+        cells = math.isqrt(total)
+        share = min(1.0, max(20_000, 10 * cells) / total)
+        picked = mine.filter(F.pmod(F.xxhash64("rep"), F.lit(1_000_000)) <= int(share * 1_000_000))
         learned = units(picked.select("vector").orderBy("rep").toArrow()["vector"])
-        centres = spherical_centres(learned, max(1, min(int(total ** 0.5), len(learned) // 10)))
-        found = saved(compared(distinct, centres, similarity, margin, block))
-    else:
-        found = distinct.select("rep", F.lit(0).cast("long").alias("links"), F.col("rep").alias("label"))
+        centres = spherical_centres(learned, max(1, min(cells, len(learned) // 10))) if len(learned) else np.eye(1, size)
+        found = found.unionAll(compared(mine, centres, similarity, margin, block))
+    found = saved(found)
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("rep").alias("a"), F.col("label").alias("b")))
     classes = (distinct.select("k1", "k2", "rep", "copies").join(links, "rep", "left")
                .join(groups.withColumnRenamed("id", "rep"), "rep", "left"))
-    alone = F.coalesce("component", "rep", "vec_id")
-    return (keyed.select("vec_id", F.when(F.col("vector").isNotNull(), F.col("k1")).alias("k1"), "k2").join(classes, ["k1", "k2"], "left")
+    smallest = F.coalesce("component", "rep", "key")
+    return (keyed.select("vec_id", "key", F.when(F.col("vector").isNotNull(), F.col("k1")).alias("k1"), "k2").join(classes, ["k1", "k2"], "left")
             .select("vec_id", (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-                    alone.alias("component_id"), (F.col("vec_id") == alone).alias("kept")))
+                    F.when(smallest < NO_ID, smallest).alias("component_id"), (F.col("key") == smallest).alias("kept")))
 
 
 def compared(distinct: DataFrame, centres: np.ndarray, similarity: float, margin: float, block: int) -> DataFrame:
     """Direct links and a group label per vector and task: rep, links (weighted by copies), label."""
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+    reach = np.full(len(centres), np.pi)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+        """Some vectors, each one's cell, how near it is to that cell's centre, and which cells it visits."""
         for batch in (b.slice(n, ROWS) for b in batches for n in range(0, len(b), ROWS)):
             near = units(batch["vector"]) @ centres.T
             home = near.argmax(axis=1)
-            apart = np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T))
-            visited = near[np.arange(len(near)), home][:, None] - near <= margin * apart + 1e-9
-            cells = pa.array([np.flatnonzero(v).astype(np.int32) for v in visited], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["rep"], batch["copies"], batch["vector"], pa.array(home, pa.int32()), cells],
-                                             names=["rep", "copies", "vector", "home", "cells"])
-
-    placed = saved(distinct.select("rep", "copies", "vector").mapInArrow(place, PLACED))
-    blocks = np.ones(len(centres), dtype=np.int64)
-    for cell, n in placed.groupBy("home").count().toArrow().to_pandas().itertuples(index=False):
-        blocks[cell] = -(-n // block)
+            own = near[np.arange(len(near)), home]
+            visited = (own[:, None] - near <= margin * apart[home] + 1e-9) & (np.arccos(np.clip(near, -1, 1)) <= reach + 1e-6)
+            yield batch, home, own, visited
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, home, own, visited in slices(batches):
+            widest = np.full(len(centres), 1.0)
+            np.minimum.at(widest, home, own)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.arange(len(centres)), np.bincount(home, minlength=len(centres)), visited.sum(axis=0), widest)],
+                                             names=["cell", "members", "visitors", "widest"])
+
+    def counted() -> np.ndarray:
+        """Members, visitors and the cosine of the member farthest from the centre, for every cell."""
+        sums = distinct.mapInArrow(count, "cell long, members long, visitors long, widest double").groupBy("cell")
+        return np.array([r[1:] for r in sums.agg(F.sum("members"), F.sum("visitors"), F.min("widest")).orderBy("cell").collect()])
+
+    # A vector can only be near a member if it is no further from the centre than the farthest one and the angle between them.
+    reach = np.arccos(np.clip(counted()[:, 2], -1, 1)) + np.arccos(min(1.0, max(-1.0, similarity)))
+    sizes = counted()
+    member_parts, visitor_parts = (np.maximum(1, -(-n // b)).astype(int) for n, b in ((sizes[:, 0], block), (sizes[:, 1], 16 * block)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector once as a member of its cell, and once for every block of every cell that it visits."""
-        for batch in batches:
-            home, rep = batch["home"].to_numpy(), batch["rep"].to_numpy()
-            owner = np.repeat(np.arange(len(batch)), [len(c) for c in batch["cells"]])
-            cell = batch["cells"].flatten().to_numpy()
-            owner, cell = np.repeat(owner, blocks[cell]), np.repeat(cell, blocks[cell])
-            part = np.concatenate([[0], 1 + np.flatnonzero((np.diff(owner) != 0) | (np.diff(cell) != 0))]) if len(owner) else np.zeros(0, dtype=np.int64)
-            part = np.arange(len(owner)) - np.repeat(part, np.diff(np.append(part, len(owner))))
-            yield spread(batch, owner, cell, part, False)
-            yield spread(batch, np.arange(len(batch)), home, rep % blocks[home], True)
-
-    def spread(batch: pa.RecordBatch, owner: np.ndarray, cell: np.ndarray, part: np.ndarray, member: bool) -> pa.RecordBatch:
-        taken = batch.take(pa.array(owner))
-        return pa.RecordBatch.from_arrays([pa.array(cell, pa.int32()), pa.array(part, pa.int32()), pa.array([member] * len(owner), pa.bool_()), *taken.columns],
-                                          names=["cell", "part", "member", *batch.schema.names])
+        """Sends members to every part of their cell's visitors, and visitors to every part of a cell's members."""
+        for batch, home, _, visited in slices(batches):
+            reps, copies, homes = batch["rep"].to_numpy(), batch["copies"].to_numpy(), home.astype(np.int32)
+            held, bits = batch["vector"].flatten().to_numpy().reshape(len(batch), -1), np.packbits(visited, axis=1)
+            out = []
+            for cell in np.flatnonzero(visited.any(axis=0)).tolist():
+                m, v = int(member_parts[cell]), int(visitor_parts[cell])
+                for member, some, own, other in ((True, home == cell, m, v), (False, visited[:, cell], v, m)):
+                    some = np.flatnonzero(some)
+                    part = ta.mix(reps[some].view(np.uint64)) % np.uint64(own)
+                    for mine in np.unique(part).tolist():
+                        at = some[part == mine]
+                        packed = [x[at].tobytes() for x in (reps, copies, homes)] + [bits[at].tobytes() if member else b"", held[at].tobytes()]
+                        out += [(cell, mine * v + n if member else n * v + mine, member, *packed) for n in range(other)]
+            types = [pa.int32(), pa.int32(), pa.bool_(), *[pa.binary()] * 5]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)],
+                                             names=["cell", "part", "member", "reps", "copies", "homes", "visits", "vectors"])
 
     def compare(group: pa.Table) -> pa.Table:
-        member = group["member"].to_numpy()
+        def joined(rows: pa.Table, column: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(rows[column].to_pylist()), dtype=kind)
+
+        def normed(held: np.ndarray) -> np.ndarray:
+            held = held.reshape(-1, centres.shape[1]).astype(np.float64)
+            return held / np.linalg.norm(held, axis=1, keepdims=True)
+
+        cell, member = group["cell"][0].as_py(), group["member"].to_numpy()
         members, visitors = group.filter(pa.array(member)), group.filter(pa.array(~member))
-        cell = group["cell"][0].as_py()
-        own, own_rep, own_copies = units(members["vector"]) if len(members) else np.zeros((0, centres.shape[1])), members["rep"].to_numpy(), members["copies"].to_numpy()
+        own, own_rep, own_copies = normed(joined(members, "vectors", np.float32)), joined(members, "reps", np.int64), joined(members, "copies", np.int64)
         # Which cells the members visit: a pair from two cells counts for both vectors where only one visits the other.
-        visits = np.zeros((len(members), len(centres)), dtype=bool)
-        for n, cells in enumerate(members["cells"]):
-            visits[n, cells.values.to_numpy()] = True
-        reps, links, labels = [], [], []
-        for start in range(0, len(visitors) if len(members) else 0, ROWS):
-            some = visitors.slice(start, ROWS)
-            rep, home = some["rep"].to_numpy(), some["home"].to_numpy()
-            hits = (units(some["vector"]) @ own.T >= similarity) & (rep[:, None] != own_rep)
-            left, right = group_labels(hits, rep, own_rep)
-            back = hits & ~visits[:, home].T & (home != cell)[:, None]
-            for ids, found, count, label in ((rep, hits.any(axis=1), hits @ own_copies, left), (own_rep, hits.any(axis=0), some["copies"].to_numpy() @ back, right)):
-                reps.append(ids[found])
-                links.append(count[found])
-                labels.append(label[found])
-        parts = [np.concatenate([np.empty(0, dtype=np.int64), *x]) for x in (reps, links, labels)]
-        return pa.table(dict(zip(("rep", "links", "label"), parts, strict=True)))
-
-    return (placed.mapInArrow(deal, f"cell int, part int, member boolean, {PLACED}")
-            .groupBy("cell", "part").applyInArrow(compare, FOUND))
+        visits = joined(members, "visits", np.uint8).reshape(len(own), -(-len(centres) // 8))
+        rough, out = own.astype(np.float32).T, [np.empty((0, 3), dtype=np.int64)]
+        for n in range(len(visitors) if len(own) else 0):
+            some = visitors.slice(n, 1)
+            vectors, rep, copies, home = (joined(some, c, t) for c, t in (("vectors", np.float32), ("reps", np.int64), ("copies", np.int64), ("homes", np.int32)))
+            vectors = normed(vectors)
+            # Single precision finds the few vectors that may link; double precision decides.
+            maybe = (vectors.astype(np.float32) @ rough >= similarity - 1e-4) & (rep[:, None] != own_rep)
+            i, j = np.flatnonzero(maybe.any(axis=1)), np.flatnonzero(maybe.any(axis=0))
+            hits = (vectors[i] @ own[j].T >= similarity) & (rep[i, None] != own_rep[j])
+            if not hits.any():
+                continue
+            left, right = group_labels(hits, rep[i], own_rep[j])
+            returned = (visits[j][:, home[i] >> 3] >> (7 - (home[i] & 7)) & 1).astype(bool).T
+            back = hits & ~returned & (home[i] != cell)[:, None]
+            out += [np.column_stack([ids, links, label])[found] for ids, links, label, found in
+                    ((rep[i], hits @ own_copies[j], left, hits.any(axis=1)), (own_rep[j], copies[i] @ back, right, hits.any(axis=0)))]
+        return pa.table(dict(zip(("rep", "links", "label"), np.concatenate(out).T, strict=True)))
+
+    return distinct.select("rep", "copies", "vector").mapInArrow(deal, DEALT).groupBy("cell", "part").applyInArrow(compare, FOUND)
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
