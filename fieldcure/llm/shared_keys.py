@@ -39,11 +39,15 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def in_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
-    """doc_id, text and a chunk number for each row, and the number of chunks; a chunk holds about ``chunk_bytes`` of text."""
+    """doc_id, text, a key and a chunk number for each row, and the number of chunks; a chunk holds about ``chunk_bytes`` of text.
+
+    The key is the doc_id; rows without one have larger keys, made from their text.
+    """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, -(-total // chunk_bytes))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int")), n
+    rows = rows.withColumn("key", F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)))
+    return rows.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(n)).cast("int")), n
 
 
 def repeated_elsewhere(rows: DataFrame, chunks: int, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:

@@ -23,8 +23,8 @@ from fieldcure.llm import text_arrays as ta
 
 GRAM = 32
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
-#: What is known of a stretch: its document, the document's row in its chunk, first string and number of strings, gram and hash.
-DOC, ROW, START, COUNT, KEY, HASH = range(6)
+#: What is known of a stretch: its document, the document's row in its chunk, first string and number of strings, gram, and a number that equal stretches of the chunk share.
+DOC, ROW, START, COUNT, KEY, SAME = range(6)
 SPAN = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -91,7 +91,7 @@ def firsts(values: np.ndarray) -> np.ndarray:
 
 
 def in_order(group: pa.Table) -> pa.Table:
-    return group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return group.sort_by([("key", "ascending"), ("text", "ascending")])
 
 
 def remove_seen(docs: DataFrame, size: int = 100, chunk_bytes: int = 8_000_000, batch: int = 100_000, most_indexed: int = 500_000) -> DataFrame:
@@ -100,7 +100,8 @@ def remove_seen(docs: DataFrame, size: int = 100, chunk_bytes: int = 8_000_000,
     ``docs`` has doc_id and text; other columns are ignored. Texts count as UTF-8
     bytes, null as empty, and strings never cross texts. Every byte goes that lies
     in a string of ``size`` bytes (over 39) which also starts earlier: in a smaller
-    doc_id or further left in the same text. Of repeated rows the first stays.
+    doc_id or further left in the same text. Of repeated rows the first stays. Rows
+    without a doc_id come after all others, in an order that their texts decide.
     Tasks hold about ``chunk_bytes`` of text; they index ``most_indexed`` strings
     at a time, in batches of ``batch``.
     """
@@ -112,27 +113,28 @@ def remove_seen(docs: DataFrame, size: int = 100, chunk_bytes: int = 8_000_000,
     def stretches(group: pa.Table, found: pa.Table) -> pa.Table:
         """By part: the stretches whose gram is repeated. A stretch that the chunk already has is only noted as seen."""
         group = in_order(group)
-        doc_ids = group["doc_id"].to_numpy()
+        doc_ids = group["key"].to_numpy()
         blocks = [(t, *least_grams(t, size)) for t in ta.blocks(group["text"])]
         every = np.sort(np.concatenate([np.empty(0, dtype=np.uint64), *(b[2] for b in blocks)]))
         repeated = np.union1d(sk.gathered(found), every[1:][every[1:] == every[:-1]])
-        places, texts, row = [], [], 0
+        places, texts, row, known = [], [], 0, {}
         for block, least, _ in blocks:
             cuts = np.flatnonzero(np.diff(least, prepend=np.uint64(0), append=np.uint64(0)))
             keys = ta.mix(least[cuts[:-1]])
             real = sk.member(keys, repeated) & (keys > 0)
             start, end, keys = cuts[:-1][real], cuts[1:][real], keys[real]
             owner = np.searchsorted(block.offsets, start, side="right") - 1
-            hashed = ta.hash_spans(block.data, start, end + size - 1).view(np.int64)
-            places.append(np.stack([doc_ids[row + owner], row + owner, start - block.offsets[owner], end - start, keys.view(np.int64), hashed], axis=1))
             held = block.data.tobytes()
-            texts += [held[a:b] for a, b in zip(start.tolist(), (end + size - 1).tolist(), strict=True)]
+            some = [held[a:b] for a, b in zip(start.tolist(), (end + size - 1).tolist(), strict=True)]
+            same = np.array([known.setdefault(t, len(known)) for t in some], dtype=np.int64)
+            places.append(np.stack([doc_ids[row + owner], row + owner, start - block.offsets[owner], end - start, keys.view(np.int64), same], axis=1))
+            texts += some
             row += len(block)
         if not texts:
             return pa.table({"part": pa.array([], pa.int32()), "chunk": pa.array([], pa.int32()), "places": pa.array([], pa.binary()), "stretches": pa.array([], pa.list_(pa.binary()))})
         places = np.concatenate(places)
         # Of equal stretches only the first is sent: the others have occurred before.
-        fresh = firsts(places[:, HASH])
+        fresh = firsts(places[:, SAME])
         part = (((places[:, KEY].view(np.uint64) >> np.uint64(32)) * np.uint64(chunks)) >> np.uint64(32)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         groups = np.split(order, np.flatnonzero(np.diff(part[order])) + 1)
@@ -146,10 +148,17 @@ def remove_seen(docs: DataFrame, size: int = 100, chunk_bytes: int = 8_000_000,
         tables = [np.frombuffer(p.as_py(), dtype=np.int64).reshape(-1, 6) for p in group["places"]]
         places = np.concatenate(tables)
         chunk = np.repeat(group["chunk"].to_numpy(), [len(t) for t in tables])
-        texts = [t for s in group["stretches"] for t in s.as_py()]
+        texts, known, same = [], {}, []
+        for table, sent in zip(tables, group["stretches"], strict=True):
+            # Of equal stretches a chunk sends the first; the others share its number.
+            sent, numbers = sent.as_py(), table[:, SAME].tolist()
+            first = {n: known.setdefault(t, len(known)) for n, t in zip(numbers, sent, strict=True) if t}
+            same += map(first.__getitem__, numbers)
+            texts += sent
+        same = np.array(same, dtype=np.int64)
         order = np.lexsort((places[:, START], places[:, ROW], places[:, DOC]))
         fresh = np.zeros(len(order), dtype=bool)
-        fresh[order] = firsts(places[order, HASH])
+        fresh[order] = firsts(same[order])
         out = [np.column_stack([chunk, places[:, [ROW, START, COUNT]]])[~fresh]]
         order = order[fresh[order]]
         # Equal strings have equal grams, so an index need only cover some of the grams at a time.

@@ -129,6 +129,22 @@ def test_no_alike_vectors_are_missed_across_borders(spark):
     assert {r.vec_id: r.n_links for r in found} == dict(enumerate(((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()))
 
 
+def test_vectors_of_two_lengths_and_without_ids(spark):
+    a, b = [1.0, 2.0, 3.0], [1.0, 2.0, 3.0, 4.0, 5.0]
+    rows = [(1, a), (2, a), (3, b), (4, [2.0, 4.0, 6.0]), (5, [1.0, 2.1, 3.0, 4.0, 5.0]), (None, b), (None, [-1.0, 2.0, 0.0]), (None, [-2.0, 4.0, 0.1]), (None, None)]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(tuple(r)[:3] for r in found if r.vec_id) == [(1, 2, 1), (2, 2, 1), (3, 2, 3), (4, 2, 1), (5, 2, 3)]
+    assert Counter(tuple(r)[1:] for r in found if r.vec_id is None) == {(2, 3, False): 1, (1, None, True): 1, (1, None, False): 1, (0, None, True): 1}
+
+
+def test_text_without_ids_counts_as_later(spark):
+    pick = random.Random(12)
+    passage, other = ("".join(pick.choice("abcdefgh ") for _ in range(n)) for n in (300, 120))
+    rows = [(9, "x" + passage), (None, passage[:200] + "tail"), (None, other), (None, other), (None, None), (3, passage[150:])]
+    found = suffix_dedup.remove_seen(spark.createDataFrame(rows, "doc_id long, text string"), chunk_bytes=200).collect()
+    assert Counter((r.doc_id, r.kept.decode()) for r in found) == {(3, passage[150:]): 1, (9, "x" + passage[:150]): 1, (None, "tail"): 1, (None, other): 1, (None, ""): 2}
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(8).sample(range(200), 200)
     links = [*zip(order, order[1:]), (300, 301), (7, 7)]
