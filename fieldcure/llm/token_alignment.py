@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ class Aligner:
 
     _open: dict[tuple[str, str], Aligner] = {}
 
-    def __init__(self, byte_level: str, pieces: str, most_known: int = 100_000):
+    def __init__(self, byte_level: str, pieces: str, most_known: int = 150_000):
         import sentencepiece
         from tokenizers import Tokenizer
 
@@ -65,58 +66,69 @@ class Aligner:
     def align(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
         """Of a blank and the text: A tokens, B tokens, groups, the groups as text, and the linked pairs."""
         stretches = BORDER.split(" " + text) if text else []
-        self.learn(stretches)
-        found = [self.known[s] for s in stretches]
-        for s in stretches:
-            if len(s) > 64:
-                self.known.pop(s, None)
+        long = self.learn(stretches)
+        found = list(map(self.known.__getitem__, stretches))
+        for stretch in long:
+            del self.known[stretch]
         if not found or None in found:
             return 0, 0, 0, "", np.empty(0, dtype="<u8")
         a, b, n, groups, links = zip(*found, strict=True)
         return sum(a), sum(b), sum(n), ";".join(groups), np.frombuffer(b"".join(links), dtype="<u8")
 
-    def learn(self, stretches: list[str]) -> None:
-        """Aligns the stretches that are not known yet."""
+    def learn(self, stretches: list[str]) -> list[str]:
+        """Aligns the stretches that are not known yet; returns those too long to be kept."""
         if len(self.known) > self.most_known:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
-        new = [s for s in dict.fromkeys(stretches) if s not in known]
+        new = set(stretches).difference(known)
         known.update((s, older[s]) for s in new if s in older)
-        new = [s for s in new if s not in known]
+        new = list(new.difference(known))
         if new:
             left = self.a.encode_batch_fast(new, add_special_tokens=False)
             right = self.b.encode([s[1:] for s in new], num_threads=1)
             for stretch, a, b in zip(new, left, right, strict=True):
                 known[stretch] = self.groups(stretch.encode(), a.ids, b)
+        return [s for s in new if len(s) > 64]
 
     def groups(self, text: bytes, a: list[int], b: list[int]) -> tuple[int, int, int, str, bytes] | None:
         """One stretch's alignment, or None where the tokens' bytes are not those of the text."""
-        if b"".join(map(self.a_bytes.__getitem__, a)) != text or b"".join(map(self.b_bytes.__getitem__, b)) != text:
+        a_parts, b_parts = [self.a_bytes[x] for x in a], [self.b_bytes[y] for y in b]
+        if b"".join(a_parts) != text or b"".join(b_parts) != text:
             return None
-        a_ends = {end: n for n, end in enumerate(accumulate(len(self.a_bytes[i]) for i in a), 1)}
-        b_ends = {end: n for n, end in enumerate(accumulate(len(self.b_bytes[i]) for i in b), 1)}
-        out, links, i, j = [], [], 0, 0
+        a_ends = dict(zip(accumulate(map(len, a_parts)), count(1), strict=False))
+        b_ends = dict(zip(accumulate(map(len, b_parts)), count(1), strict=False))
+        out, links, i, j, width = [], [], 0, 0, len(self.b_bytes)
         for end in sorted(a_ends.keys() & b_ends.keys()):
-            left, right = a[i:a_ends[end]], b[j:b_ends[end]]
-            out.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-            links += self.overlapping(left, right)
-            i, j = a_ends[end], b_ends[end]
-        return len(a), len(b), len(out), ";".join(out), np.array(links, dtype="<u8").tobytes()
-
-    def overlapping(self, left: list[int], right: list[int]) -> Iterator[int]:
+            k, m = a_ends[end], b_ends[end]
+            if k - i == m - j == 1:
+                links.append(a[i] * width + b[j])
+                out.append(f"{a[i]}|{b[j]}")
+            else:
+                left, right = a[i:k], b[j:m]
+                links += self.overlapping(left, right)
+                out.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+            i, j = k, m
+        return len(a), len(b), len(out), ";".join(out), array("Q", links).tobytes()
+
+    def overlapping(self, left: list[int], right: list[int]) -> list[int]:
         """The linked pairs of one group, both sides of which cover the same bytes. A pair is A's id times B's vocabulary plus B's id."""
-        i = j = 0
-        ahead = len(self.a_bytes[left[0]]) - len(self.b_bytes[right[0]])
+        width = len(self.b_bytes)
+        if len(left) == 1 or len(right) == 1:
+            return [x * width + y for x in left for y in right]
+        out, i, j = [], 0, 0
+        a_end, b_end = len(self.a_bytes[left[0]]), len(self.b_bytes[right[0]])
         while True:
-            yield left[i] * len(self.b_bytes) + right[j]
-            before = ahead
-            if before <= 0:
+            out.append(left[i] * width + right[j])
+            a_done, b_done = a_end <= b_end, b_end <= a_end
+            if a_done:
                 i += 1
-            if before >= 0:
+                if i == len(left):
+                    return out
+                a_end += len(self.a_bytes[left[i]])
+            if b_done:
                 j += 1
-            if i == len(left) or j == len(right):
-                return
-            ahead += (len(self.a_bytes[left[i]]) if before <= 0 else 0) - (len(self.b_bytes[right[j]]) if before >= 0 else 0)
+                b_end += len(self.b_bytes[right[j]])
+
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, block_bytes: int = 16 << 20) -> DataFrame:
