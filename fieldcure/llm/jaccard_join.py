@@ -130,6 +130,37 @@ def alike(grams: list[np.ndarray], similarity: float, columns: int = 4096) -> np
     return common >= similarity * (sizes[:, None] + sizes - common) - 1e-6
 
 
+def mostly_in(docs: DataFrame, sets: DataFrame, most_bits: int = 1 << 27) -> DataFrame:
+    """The documents that ``sets`` (rep) name and few others, so that hardly any text is shuffled in vain.
+
+    A Bloom filter decides: 16 bits or more for each set up to 16 MB in all. With more sets than that it lets more of the others through.
+    """
+    bits = np.uint64(min(most_bits, 1 << (16 * sets.count()).bit_length()))
+
+    def places(ids: pa.Array) -> np.ndarray:
+        """Three bits for each id."""
+        ids = ids.fill_null(-1).to_numpy(zero_copy_only=False).view(np.uint64)
+        return np.stack([ta.mix(ids + np.uint64(k)) & (bits - np.uint64(1)) for k in (1, 2, 3)])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            taken = np.unique(places(batch["rep"]))
+            words, first = np.unique(taken >> np.uint64(6), return_index=True)
+            values = np.bitwise_or.reduceat(np.uint64(1) << (taken & np.uint64(63)), first) if len(taken) else taken
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(values.view(np.int64))], names=["word", "bits"])
+
+    found = sets.select("rep").mapInArrow(fill, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    held = np.zeros(-(-int(bits) // 64), dtype=np.uint64)
+    held[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = places(batch["doc_id"])
+            yield batch.filter(pa.array((held[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).all(axis=0)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, recall: float = 0.999, most: int = 1000, depth: int = 4) -> DataFrame:
     """Groups of documents with alike n-gram sets: doc_id, n_links (others linked directly), class_id (smallest doc_id of the group).
 
@@ -145,8 +176,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
     # last depth. The two chances together stay within what recall allows.
     batch = math.ceil(math.log((1 - recall) / 2) / math.log(1 - similarity))
     enough = math.ceil(math.log(1 - recall - (1 - similarity) ** batch) / math.log(1 - similarity ** depth))
-    # Paths of a second batch of runs are cheap now and save reading the texts again for sets that need it.
-    runs, held = range(batch), range(2 * batch)
+    # Paths of two more batches of runs are cheap now and save reading the texts again for sets that need them.
+    runs, held = range(batch), range(min(enough, 3 * batch))
     signed = saved(walked(docs, size, held, depth))
     sets = signed.filter("k1 is not null").groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("paths").alias("paths"))
     walking = sets = saved(sets)
@@ -156,8 +187,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
     while runs.stop < enough and not deep.isEmpty():
         runs = range(runs.stop, min(runs.stop + batch, enough))
         if runs.stop > held.stop:
-            held = range(runs.start, min(runs.start + 2 * batch, enough))
-            again = docs.join(deep.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi")
+            held = range(runs.start, min(runs.start + 3 * batch, enough))
+            again = mostly_in(docs, deep).join(deep.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi")
             walking = saved(walked(again, size, held, depth).withColumnRenamed("doc_id", "rep").dropDuplicates(["rep"]))
         ends = together([ends, leaves(walking.join(deep, "rep", "left_semi"), held, runs, depth, most)])
     found = saved(compared(docs, sets, ends, size, similarity, most, runs.stop))
@@ -230,7 +261,7 @@ def compared(docs: DataFrame, sets: DataFrame, ends: DataFrame, size: int, simil
         return pa.table({"rep": out[:, 0], "links": out[:, 1], "label": out[:, 2]})
 
     # The walks grow with the documents, so they are never broadcast.
-    rows = docs.join(walks.select(F.col("rep").alias("doc_id"), "copies", "ends").hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+    rows = mostly_in(docs, walks).join(walks.select(F.col("rep").alias("doc_id"), "copies", "ends").hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     return (rows.mapInArrow(deal, "share int, leaf long, pair long, own int, run int, rep long, copies long, met binary, grams binary")
             .groupBy("share").applyInArrow(compare, FOUND))
 
