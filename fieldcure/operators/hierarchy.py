@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcure.functions.text import clean, household_root_key, is_approved, repeat_root_key, strip
@@ -41,13 +41,17 @@ SALTS = 32
 SUBMISSION = ["export_id", "_submission_uuid"]
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get("fieldcure.hotKeyRows", str(HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[Row]:
     """Keys held by more than ``fieldcure.hotKeyRows`` of the rows, by one aggregate over the key columns.
 
     They number at most all rows divided by that setting. Joins of one table on
     one key share the list: take it from the table's raw rows and pass it on.
     """
-    threshold = int(rows.sparkSession.conf.get("fieldcure.hotKeyRows", str(HOT_KEY_ROWS)))
+    threshold = hot_key_rows(rows.sparkSession)
     counts = rows.select(*on).dropna().groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
     return counts.filter(F.col("_n") > threshold).select(*on).collect()
 
