@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcure.operators.hierarchy import hot_key_rows, salted_join
 from fieldcure.session import shared_dir
 
 
@@ -16,23 +17,31 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_group(rows: DataFrame, keys: list[str], value: Column, least: int = 1) -> DataFrame:
+    """Rows with an aggregate over all that share their keys, if those are ``least`` or more.
+
+    A group over ``fieldcure.hotKeyRows`` rows is spread over several tasks.
+    """
+    groups = rows.groupBy(*keys).agg(value, F.count("*").alias("_rows")).filter(F.col("_rows") >= least)
+    hot = groups.filter(F.col("_rows") > hot_key_rows(rows.sparkSession)).select(*keys).collect()
+    return salted_join(rows, groups.drop("_rows"), keys, "inner", hot)
+
+
 def components(links: DataFrame) -> DataFrame:
     """The component of every id in ``links`` (a, b): id, component (its smallest id).
 
     Ids hang themselves under smaller neighbours, in alternate rounds for larger
     and smaller ones, until every id hangs under the smallest of its component.
-    Minima are aggregated before each join, so an id with very many links is not
-    gathered in one task. Links of an id to itself and repeated links are allowed.
+    Minima are aggregated before each join, and the links of an id with very many
+    are spread over several tasks. Links of an id to itself and repeated links are allowed.
     """
     tree = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
     while not is_flat(tree):
         both = tree.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("m"))
-        tree = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        least = tree.groupBy("a").agg(F.min("b").alias("m"))
+        tree = with_group(both, ["a"], F.least(F.min("b"), "a").alias("m")).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         # The link of an id to its smallest neighbour stays, the others move on to that neighbour.
         moved = F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
-        tree = saved(tree.join(least, "a").select(moved.alias("a"), F.col("m").alias("b")).distinct())
+        tree = saved(with_group(tree, ["a"], F.min("b").alias("m")).select(moved.alias("a"), F.col("m").alias("b")).distinct())
     return tree.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(
         tree.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 

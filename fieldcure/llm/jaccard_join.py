@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fieldcure.llm import shared_keys as sk
 from fieldcure.llm import text_arrays as ta
-from fieldcure.llm.components import components, saved
+from fieldcure.llm.components import components, saved, with_group
 from fieldcure.llm.embedding_dedup import group_labels
 
 FOUND = "rep long, links long, label long"
@@ -95,8 +95,7 @@ def leaves(sets: DataFrame, held: range, runs: range, depth: int, most: int) ->
         here = sets.select("rep", F.posexplode(nodes).alias("run", "leaf")).withColumn("run", F.col("run") + runs.start)
         here = here.join(on, ["rep", "run"]) if on else here
         # Most sets are alone at once and need no more care; one left alone further down may have lost a partner.
-        sizes = here.groupBy("leaf").agg(F.count("*").alias("sets")).filter(F.col("sets") > int(level == 1))
-        here = saved(here.join(sizes, "leaf"))
+        here = saved(with_group(here, ["leaf"], F.count("*").alias("sets"), 1 + int(level == 1)))
         last = F.lit(level == depth) | (F.col("sets") <= most)
         ended.append(here.filter(last).select("rep", "run", "leaf", F.lit(level).alias("depth"), "sets"))
         on = here.filter(~last).select("rep", "run")

@@ -145,6 +145,17 @@ def test_text_without_ids_counts_as_later(spark):
     assert Counter((r.doc_id, r.kept.decode()) for r in found) == {(3, passage[150:]): 1, (9, "x" + passage[:150]): 1, (None, "tail"): 1, (None, other): 1, (None, ""): 2}
 
 
+def test_components_of_stars_whose_links_are_spread(spark):
+    links = [*((500, n) for n in range(400, 480)), (3, 470), *((n, 900) for n in range(600, 640)), (950, 951)]
+    plain = spark.conf.get("fieldcure.hotKeyRows", None)
+    spark.conf.set("fieldcure.hotKeyRows", "10")
+    try:
+        found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    finally:
+        spark.conf.set("fieldcure.hotKeyRows", plain) if plain else spark.conf.unset("fieldcure.hotKeyRows")
+    assert found == {i: c for i, (_, c) in groups(links, {i for link in links for i in link}).items()}
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(8).sample(range(200), 200)
     links = [*zip(order, order[1:]), (300, 301), (7, 7)]
