@@ -11,7 +11,7 @@ labels, never pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -129,8 +129,8 @@ def alike(grams: list[np.ndarray], similarity: float, columns: int = 4096) -> np
     return common >= similarity * (sizes[:, None] + sizes - common) - 1e-6
 
 
-def mostly_in(docs: DataFrame, sets: DataFrame, most_bits: int = 1 << 27) -> DataFrame:
-    """The documents that ``sets`` (rep) name and few others, so that hardly any text is shuffled in vain.
+def parted(docs: DataFrame, sets: DataFrame, key: str = "doc_id", most_bits: int = 1 << 27) -> tuple[DataFrame, DataFrame]:
+    """The documents whose key ``sets`` (rep) name and few others, and the rest; so hardly any text is shuffled in vain.
 
     A Bloom filter decides: 16 bits or more for each set up to 16 MB in all. With more sets than that it lets more of the others through.
     """
@@ -152,12 +152,15 @@ def mostly_in(docs: DataFrame, sets: DataFrame, most_bits: int = 1 << 27) -> Dat
     held = np.zeros(-(-int(bits) // 64), dtype=np.uint64)
     held[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = places(batch["doc_id"])
-            yield batch.filter(pa.array((held[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).all(axis=0)))
+    def keep(named: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = places(batch[key])
+                found = (held[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).all(axis=0)
+                yield batch.filter(pa.array(found == named))
+        return some
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(keep(True), docs.schema), docs.mapInArrow(keep(False), docs.schema)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, recall: float = 0.999, most: int = 1000, depth: int = 4) -> DataFrame:
@@ -187,7 +190,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
         runs = range(runs.stop, min(runs.stop + batch, enough))
         if runs.stop > held.stop:
             held = range(runs.start, min(runs.start + 3 * batch, enough))
-            again = mostly_in(docs, deep).join(deep.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi")
+            again = parted(docs, deep)[0].join(deep.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi")
             walking = saved(walked(again, size, held, depth).withColumnRenamed("doc_id", "rep").dropDuplicates(["rep"]))
         ends = together([ends, leaves(walking.join(deep, "rep", "left_semi"), held, runs, depth, most)])
     found = saved(compared(docs, sets, ends, size, similarity, most, runs.stop))
@@ -260,7 +263,7 @@ def compared(docs: DataFrame, sets: DataFrame, ends: DataFrame, size: int, simil
         return pa.table({"rep": out[:, 0], "links": out[:, 1], "label": out[:, 2]})
 
     # The walks grow with the documents, so they are never broadcast.
-    rows = mostly_in(docs, walks).join(walks.select(F.col("rep").alias("doc_id"), "copies", "ends").hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+    rows = parted(docs, walks)[0].join(walks.select(F.col("rep").alias("doc_id"), "copies", "ends").hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     return (rows.mapInArrow(deal, "share int, leaf long, pair long, own int, run int, rep long, copies long, met binary, grams binary")
             .groupBy("share").applyInArrow(compare, FOUND))
 
