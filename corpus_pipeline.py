@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcure.llm import bpe, decontaminate, jaccard_join, language_id, secret_scan
+from fieldcure.llm.components import saved
 from fieldcure.session import work_dir
 
 
@@ -28,9 +29,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """
     from_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
     keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), from_text))
-    groups = jaccard_join.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    kept = groups.filter("doc_id = class_id").select(F.col("doc_id").alias("_key"))
-    return keyed.join(kept, "_key", "left_semi").drop("_key").dropDuplicates(["doc_id", "text"])
+    groups = jaccard_join.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("rep"))
+    groups = groups.agg(F.max(F.col("doc_id") == F.col("class_id")).alias("stays"), F.count("*").alias("rows"))
+    # Most documents stay and come once: they are passed on without a shuffle of their text.
+    unsure = saved(groups.filter("not stays or rows > 1"))
+    some, others = jaccard_join.parted(keyed, unsure, "_key")
+    gone = unsure.filter("not stays").select(F.col("rep").alias("_key"))
+    return some.join(gone, "_key", "left_anti").dropDuplicates(["doc_id", "text"]).unionByName(others).drop("_key")
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
