@@ -17,13 +17,15 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def with_group(rows: DataFrame, keys: list[str], value: Column, least: int = 1) -> DataFrame:
+def with_group(rows: DataFrame, keys: list[str], value: Column, most_rows: int, least: int = 1) -> DataFrame:
     """Rows with an aggregate over all that share their keys, if those are ``least`` or more.
 
-    A group over ``fieldcure.hotKeyRows`` rows is spread over several tasks.
+    A group over ``fieldcure.hotKeyRows`` rows is spread over several tasks. No
+    group can have over ``most_rows``; where that is less, none is looked for.
     """
+    bound = hot_key_rows(rows.sparkSession)
     groups = rows.groupBy(*keys).agg(value, F.count("*").alias("_rows")).filter(F.col("_rows") >= least)
-    hot = groups.filter(F.col("_rows") > hot_key_rows(rows.sparkSession)).select(*keys).collect()
+    hot = groups.filter(F.col("_rows") > bound).select(*keys).collect() if most_rows > bound else []
     return salted_join(rows, groups.drop("_rows"), keys, "inner", hot)
 
 
@@ -36,12 +38,13 @@ def components(links: DataFrame) -> DataFrame:
     are spread over several tasks. Links of an id to itself and repeated links are allowed.
     """
     tree = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
+    most = tree.count()  # Links never become more.
     while not is_flat(tree):
         both = tree.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        tree = with_group(both, ["a"], F.least(F.min("b"), "a").alias("m")).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        tree = with_group(both, ["a"], F.least(F.min("b"), "a").alias("m"), most).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         # The link of an id to its smallest neighbour stays, the others move on to that neighbour.
         moved = F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
-        tree = saved(with_group(tree, ["a"], F.min("b").alias("m")).select(moved.alias("a"), F.col("m").alias("b")).distinct())
+        tree = saved(with_group(tree, ["a"], F.min("b").alias("m"), most).select(moved.alias("a"), F.col("m").alias("b")).distinct())
     return tree.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(
         tree.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 

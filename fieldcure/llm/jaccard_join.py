@@ -84,21 +84,21 @@ def walked(docs: DataFrame, size: int, runs: range, depth: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, k1 long, k2 long, grams long, paths array<long>")
 
 
-def leaves(sets: DataFrame, held: range, runs: range, depth: int, most: int) -> DataFrame:
+def leaves(sets: DataFrame, total: int, held: range, runs: range, depth: int, most: int) -> DataFrame:
     """Where each set's walks end, if not alone after one step: rep, run, leaf, depth, sets (in the leaf).
 
-    ``sets`` hold the paths of the runs ``held``. A leaf has up to ``most`` sets, or the last depth.
+    ``sets``, ``total`` at most, hold the paths of the runs ``held``. A leaf has up to ``most`` sets, or the last depth.
     """
-    on, ended = None, []
+    paths = F.array(*[F.slice("paths", (run - held.start) * depth + 1, depth) for run in runs])
+    on = sets.select("rep", F.posexplode(paths).alias("run", "nodes")).withColumn("run", F.col("run") + runs.start)
+    ended = []
     for level in range(1, depth + 1):
-        nodes = F.array(*[F.element_at("paths", (run - held.start) * depth + level) for run in runs])
-        here = sets.select("rep", F.posexplode(nodes).alias("run", "leaf")).withColumn("run", F.col("run") + runs.start)
-        here = here.join(on, ["rep", "run"]) if on else here
+        here = on.withColumn("leaf", F.element_at("nodes", level))
         # Most sets are alone at once and need no more care; one left alone further down may have lost a partner.
-        here = saved(with_group(here, ["leaf"], F.count("*").alias("sets"), 1 + int(level == 1)))
+        here = saved(with_group(here, ["leaf"], F.count("*").alias("sets"), total, 1 + int(level == 1)))
         last = F.lit(level == depth) | (F.col("sets") <= most)
         ended.append(here.filter(last).select("rep", "run", "leaf", F.lit(level).alias("depth"), "sets"))
-        on = here.filter(~last).select("rep", "run")
+        on = here.filter(~last).select("rep", "run", "nodes")
         if on.isEmpty():
             break
     return together(ended)
@@ -183,7 +183,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
     signed = saved(walked(docs, size, held, depth))
     sets = signed.filter("k1 is not null").groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("paths").alias("paths"))
     walking = sets = saved(sets)
-    ends = leaves(sets, held, runs, depth, most)
+    total = sets.count()
+    ends = leaves(sets, total, held, runs, depth, most)
     # Runs go on for all sets that were in a large node: an early end there may mean that a partner was just left.
     deep = saved(ends.filter("depth > 1").select("rep").distinct())
     while runs.stop < enough and not deep.isEmpty():
@@ -192,7 +193,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
             held = range(runs.start, min(runs.start + 3 * batch, enough))
             again = parted(docs, deep)[0].join(deep.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi")
             walking = saved(walked(again, size, held, depth).withColumnRenamed("doc_id", "rep").dropDuplicates(["rep"]))
-        ends = together([ends, leaves(walking.join(deep, "rep", "left_semi"), held, runs, depth, most)])
+        ends = together([ends, leaves(walking.join(deep, "rep", "left_semi"), total, held, runs, depth, most)])
     found = saved(compared(docs, sets, ends, size, similarity, most, runs.stop))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("rep").alias("a"), F.col("label").alias("b"))).withColumnRenamed("id", "rep")
