@@ -36,7 +36,7 @@ class Aligner:
 
     _open: dict[tuple[str, str], Aligner] = {}
 
-    def __init__(self, byte_level: str, pieces: str, most_known: int = 150_000):
+    def __init__(self, byte_level: str, pieces: str, most_known: int = 300_000):
         import sentencepiece
         from tokenizers import Tokenizer
 
