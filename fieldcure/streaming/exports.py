@@ -23,9 +23,14 @@ def _tag(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def export_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Export rows read as a stream of landed Parquet files (a folder or a glob)."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def export_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None,
+                  bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Export rows read as a stream of landed Parquet files (a folder or a glob).
+
+    A batch takes files up to ``bytes_per_batch``, one at least, or ``files_per_batch`` if that is given.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
 
 def latest_submissions(rows: DataFrame) -> DataFrame:

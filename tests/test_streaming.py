@@ -40,3 +40,18 @@ def test_restart_from_checkpoint(spark, sf):
     # a third run with nothing new changes nothing
     again = S.run_district_counts(rows, store, f"{base}/ck_district")
     assert rows_of_spark(again) == rows_of_spark(counts)
+
+
+def test_batches_are_bounded_by_bytes(spark, tiny):
+    households = spark.read.parquet(f"{tiny}/households.parquet")
+    landing, base = tempfile.mkdtemp(prefix="fieldcure-landing-"), tempfile.mkdtemp(prefix="fieldcure-stream-")
+    households.repartition(6).write.parquet(f"{landing}/part")
+    sizes = [e.stat().st_size for e in os.scandir(f"{landing}/part") if e.name.endswith(".parquet")]
+    store = TableStore(spark, base)
+    found = []
+    for name, limit in (("all", sum(sizes)), ("each", 1)):
+        rows = S.export_stream(spark, f"{landing}/*", households.schema, bytes_per_batch=limit)
+        found.append(rows_of_spark(S.run_submission_upsert(rows, store, f"{base}/ck_{name}", name)))
+        batches = [d for d in os.listdir(f"{base}/{name}") if d.startswith("_run_id=")]
+        assert len(batches) == (1 if name == "all" else len(sizes))
+    assert found[0] == found[1]
