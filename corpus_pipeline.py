@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcure.llm import bpe, decontaminate, jaccard_join, language_id, secret_scan
-from fieldcure.llm.components import saved
+from fieldcure.operators.components import saved
 from fieldcure.session import work_dir
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcure.llm import text_arrays as ta
-from fieldcure.llm.components import components, saved
+from fieldcure.operators.components import components, saved
 
 FOUND = "rep long, links long, label long"
 #: What goes to a cell: its members or its visitors from one slice of vectors, packed into one row.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fieldcure.llm import shared_keys as sk
 from fieldcure.llm import text_arrays as ta
-from fieldcure.llm.components import saved
+from fieldcure.operators.components import saved
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, block long, pairs binary, times binary"
 #: One blank before a visible character and behind anything but a blank: no token of either kind crosses it.

@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from fieldcure.llm import embedding_dedup, jaccard_join, repeated_passages, suffix_dedup
-from fieldcure.llm.components import components
+from fieldcure.operators.components import components
 
 DOCS = "doc_id long, text string, chunk string, keys string"
 
