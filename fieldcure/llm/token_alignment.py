@@ -82,22 +82,26 @@ class Aligner:
         known, older = self.known, self.older
         new = set(stretches).difference(known)
         known.update((s, older[s]) for s in new if s in older)
-        new = list(new.difference(known))
+        new = new.difference(known)
+        # In the text's order, as only its first and last stretch may have more blanks at that end.
+        new = [s for s in dict.fromkeys(stretches) if s in new]
         if new:
-            left = self.a.encode_batch_fast(new, add_special_tokens=False)
-            right = self.b.encode([s[1:] for s in new], num_threads=1)
-            for stretch, a, b in zip(new, left, right, strict=True):
-                known[stretch] = self.groups(stretch.encode(), a.ids, b)
+            known.update(zip(new, self.groups(new), strict=True))
         return [s for s in new if len(s) > 64]
 
-    def groups(self, text: bytes, a: list[int], b: list[int]) -> tuple[int, int, int, str, bytes] | None:
-        """One stretch's alignment, or None where the tokens' bytes are not those of the text."""
+    def groups(self, stretches: list[str]) -> list[tuple[int, int, int, str, bytes] | None]:
+        """Each stretch's alignment, or None where its tokens' bytes are not its own. All are encoded as one text, which costs less."""
+        text = "".join(stretches)
+        a, b = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.b.encode(text[1:])
         a_parts, b_parts = [self.a_bytes[x] for x in a], [self.b_bytes[y] for y in b]
-        if b"".join(a_parts) != text or b"".join(b_parts) != text:
-            return None
+        if not b"".join(a_parts) == b"".join(b_parts) == text.encode():
+            half = len(stretches) // 2
+            return self.groups(stretches[:half]) + self.groups(stretches[half:]) if half else [None]
         a_ends = dict(zip(accumulate(map(len, a_parts)), count(1), strict=False))
         b_ends = dict(zip(accumulate(map(len, b_parts)), count(1), strict=False))
-        out, links, i, j, width = [], [], 0, 0, len(self.b_bytes)
+        borders = accumulate(len(s.encode()) for s in stretches)
+        found, out, links, i, j, width = [], [], [], 0, 0, len(self.b_bytes)
+        first_a, first_b, border = 0, 0, next(borders)
         for end in sorted(a_ends.keys() & b_ends.keys()):
             k, m = a_ends[end], b_ends[end]
             if k - i == m - j == 1:
@@ -108,7 +112,10 @@ class Aligner:
                 links += self.overlapping(left, right)
                 out.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
             i, j = k, m
-        return len(a), len(b), len(out), ";".join(out), array("Q", links).tobytes()
+            if end == border:
+                found.append((i - first_a, j - first_b, len(out), ";".join(out), array("Q", links).tobytes()))
+                out, links, first_a, first_b, border = [], [], i, j, next(borders, None)
+        return found
 
     def overlapping(self, left: list[int], right: list[int]) -> list[int]:
         """The linked pairs of one group, both sides of which cover the same bytes. A pair is A's id times B's vocabulary plus B's id."""
