@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcure.operators.hierarchy import hot_key_rows, salted_join
+from fieldcure.operators.hierarchy import hot_key_rows, hot_keys, salted_join
 from fieldcure.session import shared_dir
 
 
@@ -23,9 +23,8 @@ def with_group(rows: DataFrame, keys: list[str], value: Column, most_rows: int,
     A group over ``fieldcure.hotKeyRows`` rows is spread over several tasks. No
     group can have over ``most_rows``; where that is less, none is looked for.
     """
-    bound = hot_key_rows(rows.sparkSession)
     groups = rows.groupBy(*keys).agg(value, F.count("*").alias("_rows")).filter(F.col("_rows") >= least)
-    hot = groups.filter(F.col("_rows") > bound).select(*keys).collect() if most_rows > bound else []
+    hot = hot_keys(rows, keys) if most_rows > hot_key_rows(rows.sparkSession) else []
     return salted_join(rows, groups.drop("_rows"), keys, "inner", hot)
 
 

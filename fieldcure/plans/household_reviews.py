@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldcure.functions.recode import local_timestamp, split_name_age, typed_day
 from fieldcure.functions.text import clean, household_root_key, is_approved, is_blank, root_key, strip
 from fieldcure.operators.components import components, saved, with_group
-from fieldcure.operators.hierarchy import first_per_key, hot_keys, salted_join
+from fieldcure.operators.hierarchy import first_per_key, hot_key_rows, hot_keys, salted_join
 from fieldcure.plans import sqltext as Q
 from fieldcure.plans.field_reports import ROW, latest_rows
 from fieldcure.session import Run, work_dir
@@ -77,22 +77,28 @@ def repeated_households(spark: SparkSession, folder: str) -> DataFrame:
     """Approved households of one round that look like one household registered twice or more.
 
     Two are linked by the same household code, or by the same head's name in the same
-    settlement; chains of links make a group. Each household is linked to the smallest
-    of those that share a value, so links never outnumber the values.
+    settlement; chains of links make a group. Households that share a code are first taken
+    together under the smallest of them, so chains are only followed between codes, by the
+    names that several households have.
     """
-    latest = latest_rows(read_table(spark, folder, "households"), ROW, export_id=F.col("export_id"), status=F.col("_validation_status"),
-                         code=F.lower(clean("unique_code")), place=clean("community_name"),
-                         head=F.lower(F.regexp_replace(clean("head_name"), r"(?U)\s+", " ")))
+    counts = is_approved()
+    latest = latest_rows(read_table(spark, folder, "households"), ROW, export_id=F.col("export_id"), counts=counts,
+                         code=F.when(counts, F.lower(clean("unique_code"))), place=F.when(counts, clean("community_name")),
+                         head=F.when(counts, F.lower(F.regexp_replace(clean("head_name"), r"(?U)\s+", " "))))
     rounds = read_table(spark, folder, "survey_exports").select("export_id", "round_code")
-    homes = latest.filter(is_approved("status")).join(rounds, "export_id").filter("round_code IS NOT NULL")
-    marks = F.array(F.struct(F.lit("").alias("place"), F.col("code").alias("mark")), F.struct("place", F.col("head").alias("mark")))
-    marked = saved(homes.select("root_uuid", "round_code", F.inline(marks)).filter("place IS NOT NULL AND mark IS NOT NULL"))
-    rows = marked.count()
-    alike = with_group(marked, ["round_code", "place", "mark"], F.min("root_uuid").alias("first"), rows, least=2)
-    groups = components(alike.select(F.col("root_uuid").alias("a"), F.col("first").alias("b")))
-    sized = with_group(groups, ["component"], F.count("*").alias("households"), rows)
-    return (sized.join(marked.select(F.col("root_uuid").alias("id"), "round_code").distinct(), "id")
-            .select(F.col("id").alias("root_uuid"), "round_code", F.col("component").alias("group_id"), "households"))
+    homes = saved(latest.filter("counts").join(rounds, "export_id").filter("round_code IS NOT NULL").select("root_uuid", "round_code", "code", "place", "head"))
+    rows = homes.count()
+    same_code = F.struct(F.min("root_uuid").alias("first"), F.count("*").alias("sharing")).alias("same")
+    coded = with_group(homes.filter("code IS NOT NULL"), ["round_code", "code"], same_code, rows).select("root_uuid", "round_code", "place", "head", "same.*")
+    homes = saved(coded.unionAll(homes.filter("code IS NULL").select("root_uuid", "round_code", "place", "head", F.col("root_uuid").alias("first"), F.lit(1).cast("long").alias("sharing"))))
+    named = homes.filter("place IS NOT NULL AND head IS NOT NULL").select("round_code", "place", "head", "first")
+    alike = with_group(named, ["round_code", "place", "head"], F.min("first").alias("least"), rows, least=2)
+    chained = components(alike.select(F.col("first").alias("a"), F.col("least").alias("b"))).withColumnRenamed("id", "first")
+    sizes = chained.join(homes.filter("root_uuid = first").select("first", "sharing"), "first")
+    groups = with_group(sizes, ["component"], F.sum("sharing").alias("chained"), rows).select("first", "component", "chained")
+    return (salted_join(homes.select("root_uuid", "round_code", "first", "sharing"), groups, ["first"], "left", None if rows > hot_key_rows(spark) else [])
+            .select("root_uuid", "round_code", F.coalesce("component", "first").alias("group_id"), F.coalesce("chained", "sharing").alias("households"))
+            .filter("households > 1"))
 
 
 # Rows of one export whose versions one task compares at most.

@@ -87,6 +87,19 @@ def test_households_registered_twice(spark, tmp_path, hot_rows):
     assert got == [(f"uuid:{u}", "st1_c1", "uuid:a", 3) for u in "abc"]
 
 
+def test_only_shared_names_are_followed_between_codes(spark, tmp_path, monkeypatch):
+    # Made-up households: 40 under four codes, two of which share one name.
+    rows = [(f"uuid:{n:02}", f"{n:02}", 1, n, OK, f"X{n % 4}", "p", "Ada" if n in (4, 5) else f"N{n}") for n in range(40)]
+    write(spark, tmp_path, "households", "meta_root_uuid string, _uuid string, export_id long, row_no int, _validation_status string, unique_code string, "
+          "community_name string, head_name string", rows)
+    write(spark, tmp_path, "survey_exports", "export_id long, round_code string", [(1, "st1_c1")])
+    links, components = [], R.components
+    monkeypatch.setattr(R, "components", lambda found: links.extend(found.collect()) or components(found))
+    got = rows_of(R.repeated_households(spark, str(tmp_path)))
+    assert got == [(f"uuid:{n:02}", "st1_c1", f"uuid:{(0, 0, 2, 3)[n % 4]:02}", (20, 20, 10, 10)[n % 4]) for n in range(40)]
+    assert len(links) == 2
+
+
 def test_history_keeps_states_that_return(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(R, "HISTORY_BLOCK", 2)
     rows = [(1, 1, "a", ""), (1, 2, "a", None), (1, 3, "a", OK), (1, 4, "a", OK), (1, 4, "a", OK), (3, 1, "a", OK), (4, 1, "b", OK), (6, 1, "a", OK)]

@@ -142,6 +142,16 @@ def test_salted_join_spreads_any_number_of_hot_keys(spark):
         spark.conf.unset("fieldcure.hotKeyRows")
 
 
+def test_hot_keys_among_keys_of_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(H, "KEY_BUCKETS", 2)
+    spark.conf.set("fieldcure.hotKeyRows", "5")
+    try:
+        rows = spark.createDataFrame([(k, n) for k, times in (("a", 6), ("b", 5), ("c", 4), ("d", 9), (None, 20)) for n in range(times)], "k string, n int")
+        assert sorted(r.k for r in H.hot_keys(rows, ["k"])) == ["a", "d"]
+    finally:
+        spark.conf.unset("fieldcure.hotKeyRows")
+
+
 def test_gold_keeps_a_row_approved_before_it_was_put_on_hold(spark):
     rows = spark.createDataFrame([("a", True, 1, 1, "old", "r"), ("a", False, 2, 1, "new", "r"), ("b", False, 1, 2, "x", "r"), ("c", True, 1, 3, "p", "r"), ("c", True, 2, 1, "q", "r")],
                                  "root string, _approved boolean, export_id long, row_no int, answer string, _run_id string")
