@@ -182,18 +182,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
     runs, held = range(batch), range(min(enough, 3 * batch))
     signed = saved(walked(docs, size, held, depth))
     sets = signed.filter("k1 is not null").groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("paths").alias("paths"))
-    walking = sets = saved(sets)
+    sets = saved(sets)
     total = sets.count()
     ends = leaves(sets, total, held, runs, depth, most)
     # Runs go on for all sets that were in a large node: an early end there may mean that a partner was just left.
-    deep = saved(ends.filter("depth > 1").select("rep").distinct())
+    deep, walking = saved(ends.filter("depth > 1").select("rep").distinct()), None
     while runs.stop < enough and not deep.isEmpty():
         runs = range(runs.stop, min(runs.stop + batch, enough))
         if runs.stop > held.stop:
             held = range(runs.start, min(runs.start + 3 * batch, enough))
             again = parted(docs, deep)[0].join(deep.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi")
             walking = saved(walked(again, size, held, depth).withColumnRenamed("doc_id", "rep").dropDuplicates(["rep"]))
-        ends = together([ends, leaves(walking.join(deep, "rep", "left_semi"), total, held, runs, depth, most)])
+        elif walking is None:  # Paths are long: those of the other sets are left out before the shuffle.
+            walking = saved(parted(sets, deep, "rep")[0].join(deep, "rep", "left_semi"))
+        ends = together([ends, leaves(walking, total, held, runs, depth, most)])
     found = saved(compared(docs, sets, ends, size, similarity, most, runs.stop))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("rep").alias("a"), F.col("label").alias("b"))).withColumnRenamed("id", "rep")

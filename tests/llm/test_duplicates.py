@@ -163,6 +163,24 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(200), 0), 300: 300, 301: 300}
 
 
+def test_further_runs_shuffle_only_sets_of_large_nodes(spark, monkeypatch):
+    # Made-up texts: 30 are alike but for one word, 300 share nothing.
+    pick = random.Random(4)
+    base = [f"w{n}" for n in range(60)]
+    texts = [" ".join([*base[:n], "x", *base[n + 1:]]) for n in range(30)] + [" ".join(f"u{pick.random()}" for _ in range(20)) for _ in range(300)]
+    seen, leaves = [], jaccard_join.leaves
+
+    def watched(sets, *rest):
+        seen.append((sets.count(), "Exchange" in sets._jdf.queryExecution().toString()))
+        return leaves(sets, *rest)
+
+    monkeypatch.setattr(jaccard_join, "leaves", watched)
+    found = jaccard_join.near_duplicates(documents(spark, texts), most=5).collect()
+    assert sum(r.n_links > 0 for r in found) == 30
+    assert seen[0][0] == 330 and len(seen) > 1
+    assert all(sets <= 30 and not shuffled for sets, shuffled in seen[1:])
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     assert repeated_passages.remove_repeats(docs).count() == suffix_dedup.remove_seen(docs).count() == jaccard_join.near_duplicates(docs).count() == 0
