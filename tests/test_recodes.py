@@ -51,3 +51,7 @@ def test_typed_dates_in_several_forms(spark):
     found = {r.t: (r.d, r.stamped) for r in rows.collect()}
     assert {t: d for t, (d, _) in found.items()} == texts
     assert {t for t, (_, stamped) in found.items() if stamped} == {"2026-04-30T23:42:59.000+01:00"}
+
+
+def test_timestamps_are_matched_once_for_all_parts():
+    assert str(recode.local_timestamp("start")).count("[0-9]{4}-") == 2  # the test of the text and the replacement
