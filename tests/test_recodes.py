@@ -53,5 +53,5 @@ def test_typed_dates_in_several_forms(spark):
     assert {t for t, (_, stamped) in found.items() if stamped} == {"2026-04-30T23:42:59.000+01:00"}
 
 
-def test_timestamps_are_matched_once_for_all_parts():
+def test_timestamps_are_matched_once_for_all_parts(spark):
     assert str(recode.local_timestamp("start")).count("[0-9]{4}-") == 2  # the test of the text and the replacement
